@@ -114,20 +114,20 @@ def account_status_change(run_requests: DataFrame, accounts: DataFrame, periods:
     flag = F.col("requested_flag")
     blocked = F.coalesce(F.col("balance") != F.lit(0), F.lit(False))
     effect = (
-        F.when(F.col("resolution") != F.lit("FOUND"), F.lit(None).cast("string"))
-        .when(flag == F.lit(ENABLE), F.lit(ENABLE))
+        F.when(flag == F.lit(ENABLE), F.lit(ENABLE))
         .when((flag == F.lit(DISABLE)) & ~blocked, F.lit(DISABLE))
     )
+    # Only resolved requests carry state; unresolved ones (NULL id) are judged
+    # without a window, so they never gather into one window partition.
     earlier = Window.partitionBy("code_combination_id").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_effect = r.withColumn("_effect", effect)
-    state = F.when(
-        F.col("code_combination_id").isNotNull(),
-        F.coalesce(F.last("_effect", ignorenulls=True).over(earlier), F.col("enabled_flag")),
-    )
-    judged = with_effect.withColumn("state_before", state)
+    found = r.where(F.col("code_combination_id").isNotNull()).withColumn("_effect", effect).withColumn(
+        "state_before", F.coalesce(F.last("_effect", ignorenulls=True).over(earlier), F.col("enabled_flag"))
+    ).drop("_effect")
+    unresolved = r.where(F.col("code_combination_id").isNull()).withColumn("state_before", F.lit(None).cast("string"))
+    judged = found.unionByName(unresolved)
     outcome = _judge(F.col("state_before"), flag, F.col("balance"), F.col("resolution"))
     judged = judged.withColumn("outcome", outcome)
-    return judged.withColumn("error_code", error_code(F.col("outcome"), flag)).drop("_effect")
+    return judged.withColumn("error_code", error_code(F.col("outcome"), flag))
 
 
 def account_flag_update(accounts: DataFrame, judged: DataFrame, ctx: RunContext) -> DataFrame:

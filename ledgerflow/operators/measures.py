@@ -234,6 +234,14 @@ def project_cost_total(items: DataFrame, source: str, first_type: str) -> DataFr
     summed per project with partial aggregation, so the hot project is reduced
     map-side before the shuffle.
     """
+    per_item = unique_items(
+        items.select("expenditure_item_id", "project_id", "transaction_source", "expenditure_type", "cost_lines")
+    ).select("project_id", item_cost_amount(source, first_type).alias("_item_total"))
+    return per_item.groupBy("project_id").agg(F.sum("_item_total").cast(MONEY).alias("total"))
+
+
+def item_cost_amount(source: str, first_type: str) -> Column:
+    """The part of one item's cost lines that counts toward ``project_cost_total``."""
     src = F.col("transaction_source")
     other = src.isNotNull() & (src != F.lit(source))
     own = (src == F.lit(source)) & (F.col("expenditure_type") != F.lit(first_type))
@@ -244,7 +252,4 @@ def project_cost_total(items: DataFrame, source: str, first_type: str) -> DataFr
             own | (other & line["transfer_status_code"].isin("V", "A")), F.coalesce(line["amount"], zero_money())
         ).otherwise(zero_money())).cast(WIDE_MONEY),
     )
-    per_item = unique_items(
-        items.select("expenditure_item_id", "project_id", "transaction_source", "expenditure_type", "cost_lines")
-    ).select("project_id", F.coalesce(line_sum, F.lit(Decimal("0.00")).cast(WIDE_MONEY)).alias("_item_total"))
-    return per_item.groupBy("project_id").agg(F.sum("_item_total").cast(MONEY).alias("total"))
+    return F.coalesce(line_sum, F.lit(Decimal("0.00")).cast(WIDE_MONEY))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import MONEY, amount_malformed, blank_as_null, parse_amount, zero_money
 from ledgerflow.functions.numbering import assign_positions
-from ledgerflow.sources.schemas import INTERFACE_ROWS
+from ledgerflow.sources.schemas import INTERFACE_ROWS, ddl_fields
 
 CREATED = "CREATED"
 ERROR = "ERROR"
@@ -37,7 +37,7 @@ RETRY_COLUMNS = [
     "denom_raw_cost", "status", "status_message",
 ]
 
-INTERFACE_COLUMNS = [part.strip().split(" ")[0] for part in INTERFACE_ROWS.split(",")]
+INTERFACE_COLUMNS = [name for name, _ in ddl_fields(INTERFACE_ROWS)]
 OUTBOUND_STATE = ["outbound_txn_interface_id", "outbound_status_code", "outbound_rejection_code"]
 # The outbound table: interface columns without status, message and outbound
 # state, plus its own id.
@@ -56,7 +56,7 @@ def status_is(value: str) -> Column:
 
 def interface_layout(df: DataFrame) -> DataFrame:
     """Columns of ``df`` in interface-table order, missing ones as typed NULLs."""
-    types = dict(part.strip().split(" ", 1) for part in INTERFACE_ROWS.split(","))
+    types = dict(ddl_fields(INTERFACE_ROWS))
     present = set(df.columns)
     return df.select(*[
         F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in INTERFACE_COLUMNS
@@ -249,24 +249,34 @@ def failed_batches(rows: DataFrame) -> DataFrame:
     return per_batch.where(F.col("_has_eligible") & F.col("_has_error")).select(*BATCH_KEY)
 
 
+def batch_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the batch key, treating NULL parts as equal (a batch is a group, NULLs included)."""
+    r = right.select(*[F.col(c).alias(f"_b_{c}") for c in BATCH_KEY], *[c for c in right.columns if c not in BATCH_KEY])
+    cond = None
+    for c in BATCH_KEY:
+        part = left[c].eqNullSafe(r[f"_b_{c}"])
+        cond = part if cond is None else cond & part
+    return left.join(r, cond, how).drop(*[f"_b_{c}" for c in BATCH_KEY])
+
+
 def batch_error_cascade(rows: DataFrame) -> DataFrame:
-    """One ERROR row fails its whole eligible batch; existing messages are kept.
+    """Rows of eligible batches with status ELIGIBLE or ERROR, after one ERROR fails the batch.
 
+    Existing messages are kept; other failed rows get 'Batch sibling failed'.
     The per-batch verdict is a grouped aggregate joined back, not a window, so
     a run's single large batch is pre-aggregated in every task instead of
     being gathered into one.
     """
     per_batch = rows.groupBy(*BATCH_KEY).agg(
         F.max(status_is(ELIGIBLE)).alias("_has_eligible"), F.max(status_is(ERROR)).alias("_has_error")
-    ).where(F.col("_has_eligible"))
-    joined = rows.join(per_batch, BATCH_KEY, "left")
-    in_batch = F.coalesce(F.col("_has_eligible"), F.lit(False))
-    failed = in_batch & F.col("_has_error") & F.col("status").isin(ELIGIBLE, ERROR)
-    return joined.withColumns({
+    ).where(F.col("_has_eligible")).drop("_has_eligible")
+    scoped = batch_join(rows.where(F.col("status").isin(ELIGIBLE, ERROR)), per_batch, "inner")
+    failed = F.col("_has_error")
+    return scoped.withColumns({
         "status": F.when(failed, F.lit(ERROR)).otherwise(F.col("status")),
-        "status_message": F.when(failed, F.coalesce(F.col("status_message"), F.lit(SIBLING_FAILED))).otherwise(F.col("status_message")),
-        "_cascade_scope": in_batch & F.col("status").isin(ELIGIBLE, ERROR),
-    }).drop("_has_eligible", "_has_error")
+        "status_message": F.when(failed, F.coalesce(F.col("status_message"), F.lit(SIBLING_FAILED)))
+        .otherwise(F.col("status_message")),
+    }).drop("_has_error")
 
 
 def outbound_rows(exported: DataFrame) -> DataFrame:
@@ -393,3 +403,65 @@ def outbound_purge(rows: DataFrame, run_requests: DataFrame) -> DataFrame:
     outbound = rows.where(F.col("outbound_txn_interface_id").isNotNull())
     failed = import_verdicts(run_requests).where(~F.col("import_ok")).select(*BATCH_KEY)
     return outbound.join(failed, BATCH_KEY, "left_anti").join(batch_rejections(rows), BATCH_KEY, "left_anti")
+
+
+def staging_batch_status(rows: DataFrame, run_requests: DataFrame) -> DataFrame:
+    """READY rows of batches with an import verdict, after the verdict.
+
+    Failed import: ERROR 'Import failed'. Clean import without any rejected row
+    in the batch: CREATED, code S, no message. Otherwise unchanged; the
+    rejections are applied by ``apply_rejections``.
+    """
+    verdicts = import_verdicts(run_requests).drop("request_id")
+    ready = rows.where(status_is(READY)).join(verdicts, BATCH_KEY)
+    rejected = batch_rejections(rows).withColumn("_rejected", F.lit(True))
+    ready = ready.join(rejected, BATCH_KEY, "left")
+    failed = ~F.col("import_ok")
+    created = F.col("import_ok") & F.col("_rejected").isNull()
+    return ready.withColumns({
+        "status": F.when(failed, F.lit(ERROR)).when(created, F.lit(CREATED)).otherwise(F.col("status")),
+        "transaction_status_code": F.when(created, F.lit("S")).otherwise(F.col("transaction_status_code")),
+        "status_message": F.when(failed, F.lit(IMPORT_FAILED)).when(created, F.lit(None).cast("string"))
+        .otherwise(F.col("status_message")),
+    }).drop("import_ok", "_rejected")
+
+
+def apply_rejections(rows: DataFrame, rejection_text: DataFrame) -> DataFrame:
+    """READY rows still in the outbound table, in batches where the importer rejected a READY row.
+
+    Each becomes ERROR with the outbound status code, rejection code and the
+    readable text of that code. ``rejection_text`` maps
+    ``transaction_rejection_code`` to ``reason``.
+    """
+    ready = rows.where(status_is(READY))
+    batches = ready.where(F.col("outbound_status_code") == F.lit("R")).select(*BATCH_KEY).distinct()
+    left = ready.where(F.col("outbound_txn_interface_id").isNotNull()).join(batches, BATCH_KEY, "left_semi")
+    reasons = rejection_text.select(
+        F.col("transaction_rejection_code").alias("outbound_rejection_code"), F.col("reason").alias("_reason")
+    )
+    return left.join(reasons, "outbound_rejection_code", "left").withColumns({
+        "status": F.lit(ERROR),
+        "transaction_status_code": F.col("outbound_status_code"),
+        "transaction_rejection_code": F.col("outbound_rejection_code"),
+        "status_message": F.col("_reason"),
+    }).drop("_reason")
+
+
+def backfill_posted_ids(rows: DataFrame, run_requests: DataFrame, items: DataFrame) -> DataFrame:
+    """READY rows of cleanly imported batches with the ids of the item the import created.
+
+    Clean: the latest import request succeeded and no row of the batch was
+    rejected. The item matches on source, batch name (attribute9) and the
+    reference as text; of several, the highest item id. NULL when none.
+    """
+    verdicts = import_verdicts(run_requests).where(F.col("import_ok")).select(*BATCH_KEY)
+    ready = (
+        rows.where(status_is(READY)).join(verdicts, BATCH_KEY, "left_semi")
+        .join(batch_rejections(rows), BATCH_KEY, "left_anti")
+        .withColumn("_ref_text", F.col("orig_transaction_reference").cast("string"))
+    )
+    posted = posted_items(items, ready)
+    return ready.join(posted, ["transaction_source", "batch_name", "_ref_text"], "left").select(
+        "orig_transaction_reference", F.col("_expenditure_id").alias("expenditure_id"),
+        F.col("_item_id").alias("expenditure_item_id"),
+    )

@@ -120,14 +120,33 @@ def project_reserve_today(tables: Tables, ctx: RunContext, filters: ProjectFilte
     )
 
 
-def ordered_project_cutoff(today: DataFrame) -> DataFrame:
-    """Stop at the first failure in project id order: later projects are HALTED.
+def halt_after_first(outcomes: DataFrame, failed: Column) -> DataFrame:
+    """Projects after the first one matching ``failed``, in project id order, become HALTED.
 
     The first failed id is a scalar subquery, evaluated once, not a join.
     """
-    first_failure = today.where(F.col("outcome").isin(*FAILURES)).agg(F.min("project_id")).scalar()
+    first_failure = outcomes.where(failed).agg(F.min("project_id")).scalar()
     halted = first_failure.isNotNull() & (F.col("project_id") > first_failure)
-    return today.withColumn("outcome", F.when(halted, F.lit("HALTED")).otherwise(F.col("outcome")))
+    return outcomes.withColumn("outcome", F.when(halted, F.lit("HALTED")).otherwise(F.col("outcome")))
+
+
+def ordered_project_cutoff(today: DataFrame) -> DataFrame:
+    """Stop at the first failure in project id order: later projects are HALTED."""
+    return halt_after_first(today, F.col("outcome").isin(*FAILURES))
+
+
+def apply_skips(outcomes: DataFrame, ctx: RunContext, skip_projects: DataFrame | None,
+                halt_on: Column | None) -> DataFrame:
+    """Replace outcomes of skipped projects, then apply the stop-at-first-failure rule if asked."""
+    if skip_projects is not None:
+        outcomes = outcomes.join(skip_projects.withColumnRenamed("outcome", "_skip"), "project_id", "left").withColumn(
+            "outcome", F.coalesce(F.col("_skip"), F.col("outcome"))
+        ).drop("_skip")
+    if halt_on is None and ctx.halt_on_first_error:
+        halt_on = F.col("outcome").isin(*FAILURES)
+    if halt_on is not None:
+        outcomes = halt_after_first(outcomes, halt_on)
+    return outcomes
 
 
 def provision_formula_text(today: DataFrame) -> DataFrame:
@@ -191,21 +210,17 @@ class ProvisionRun:
 
 
 def warranty_provision_run(tables: Tables, ctx: RunContext, filters: ProjectFilters = ProjectFilters(),
-                           skip_projects: DataFrame | None = None) -> ProvisionRun:
+                           skip_projects: DataFrame | None = None, halt_on: Column | None = None) -> ProvisionRun:
     """Accrue the reserve of every eligible project and stage one posting per POST project.
 
     A project whose posting key has a failed row reuses that row's reference
     (the row is overwritten); others get new references above every existing
     one. ``skip_projects`` (project_id, outcome) replaces the outcome of
-    projects that must not post, e.g. those with pending postings.
+    projects that must not post, e.g. those with pending postings; ``halt_on``
+    (or ``ctx.halt_on_first_error``) halts every project after the first
+    failed one, before anything is staged.
     """
-    today = project_reserve_today(tables, ctx, filters)
-    if skip_projects is not None:
-        today = today.join(skip_projects.withColumnRenamed("outcome", "_skip"), "project_id", "left").withColumn(
-            "outcome", F.coalesce(F.col("_skip"), F.col("outcome"))
-        ).drop("_skip")
-    if ctx.halt_on_first_error:
-        today = ordered_project_cutoff(today)
+    today = apply_skips(project_reserve_today(tables, ctx, filters), ctx, skip_projects, halt_on)
     staged = provision_rows(today, tables.ref_codes, ctx)
     snapshot, actions = staging_upsert(tables.interface_rows, staged, ctx)
     outcomes = today.join(

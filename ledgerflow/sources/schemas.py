@@ -114,3 +114,20 @@ TABLE_SCHEMAS = {
     "gl_accounts": GL_ACCOUNTS,
     "run_requests": RUN_REQUESTS,
 }
+
+
+def ddl_fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a 'name TYPE, ...' schema string; commas inside types are kept."""
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            part = ddl[start:i].strip()
+            if part:
+                name, dtype = part.split(" ", 1)
+                fields.append((name, dtype.strip()))
+            start = i + 1
+    return fields

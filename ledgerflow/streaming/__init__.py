@@ -1 +1 @@
-"""streaming"""
+"""Streaming jobs over arriving fact rows."""
