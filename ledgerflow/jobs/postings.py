@@ -15,7 +15,7 @@ from ledgerflow.plans import cost as C
 from ledgerflow.plans import provision as PV
 from ledgerflow.plans import run as R
 from ledgerflow.operators.staging import staging_upsert as upsert
-from ledgerflow.sinks import write_table
+from ledgerflow.sinks import RunStore, write_table
 
 RESERVE_COLUMNS = (
     "project_id bigint, outcome string, cost_budget decimal(18,2), revenue_budget decimal(18,2), "
@@ -72,9 +72,10 @@ def staging_upsert(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     """Stage the provision rows: retry a failed row of the same key, else insert; writes the snapshot."""
     t = tables(spark, data_dir)
     c = context(**ctx)
-    staged = PV.provision_rows(PV.project_reserve_today(t, c), t.ref_codes, c)
-    snapshot, actions = upsert(t.interface_rows, staged, c)
     folder = run_folder(spark, "staging_upsert")
+    today = write_table(PV.project_reserve_today(t, c), folder, "reserve")
+    staged = PV.provision_rows(today, t.ref_codes, c)
+    snapshot, actions = upsert(t.interface_rows, staged, c)
     write_table(snapshot, folder, "interface_rows")
     return write_table(actions.select("project_id", "action", "orig_transaction_reference"), folder, "actions")
 
@@ -84,8 +85,8 @@ def warranty_provision_run(spark: SparkSession, data_dir: str, project_number: s
     """Accrue and stage the reserve of every eligible project; writes snapshot and diagnostics."""
     t = tables(spark, data_dir)
     c = context(**ctx)
-    run = PV.warranty_provision_run(t, c, _filters(project_number, project_type, unit))
     folder = run_folder(spark, "warranty_provision_run")
+    run = PV.warranty_provision_run(t, c, _filters(project_number, project_type, unit), store=RunStore(folder))
     write_table(run.interface_rows, folder, "interface_rows")
     outcomes = write_table(typed(run.outcomes.withColumn("project_number", F.col("project_number")),
                                  "project_id bigint, project_number string, outcome string, "
@@ -104,7 +105,8 @@ def warranty_provision_run(spark: SparkSession, data_dir: str, project_number: s
 
 def reserve_rerun_check(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     """After a clean import of a provision run, what a second run on the same day would post."""
-    return PV.reserve_rerun_check(tables(spark, data_dir), context(**ctx))
+    store = RunStore(run_folder(spark, "reserve_rerun_check"))
+    return PV.reserve_rerun_check(tables(spark, data_dir), context(**ctx), store=store)
 
 
 def cost_pair_rows(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
@@ -122,8 +124,8 @@ def warranty_cost_run(spark: SparkSession, data_dir: str, project_number: str |
     """Reclassify outstanding warranty cost as balanced pairs and stage them; writes the snapshot."""
     t = tables(spark, data_dir)
     c = context(cost_types=cost_types, **ctx)
-    run = C.warranty_cost_run(t, c, _filters(project_number, project_type, unit))
     folder = run_folder(spark, "warranty_cost_run")
+    run = C.warranty_cost_run(t, c, _filters(project_number, project_type, unit), store=RunStore(folder))
     write_table(run.interface_rows, folder, "interface_rows")
     return write_table(typed(run.outcomes, "project_id bigint, outcome string, leg int, expenditure_type string, "
                                            "amount decimal(18,2), is_retry boolean, "
@@ -134,10 +136,8 @@ def _warranty_run(spark: SparkSession, data_dir: str, source: str, project_numbe
                   halt_on_first_error: bool, **ctx) -> tuple[str, R.WarrantyRun]:
     t = tables(spark, data_dir)
     c = context(halt_on_first_error=halt_on_first_error, **ctx)
-    run = R.warranty_run(t, c, source, _filters(project_number, project_type, unit))
     folder = run_folder(spark, "warranty_run")
-    write_table(run.interface_rows, folder, "interface_rows")
-    write_table(run.outbound, folder, "outbound")
+    run = R.warranty_run(t, c, source, _filters(project_number, project_type, unit), store=RunStore(folder))
     return folder, run
 
 
@@ -164,8 +164,6 @@ def run_diagnostics(spark: SparkSession, data_dir: str, source: str = "Warranty
 def provision_restart(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     """Resume an interrupted provision run: reconcile, then export; stages nothing new."""
     t = tables(spark, data_dir)
-    result = R.provision_restart(t, context(**ctx))
     folder = run_folder(spark, "provision_restart")
-    write_table(result.interface_rows, folder, "interface_rows")
-    write_table(result.outbound, folder, "outbound")
+    result = R.provision_restart(t, context(**ctx), store=RunStore(folder))
     return write_table(result.actions, folder, "actions")

@@ -41,6 +41,15 @@ def latest_baseline(versions: DataFrame) -> DataFrame:
     return baselined.join(top, ["project_id", "budget_type_code", "version_number"], "left_semi")
 
 
+def cost_budget_sums(versions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Cost budget per project that has budget lines on its task in ``tasks`` (project_id, task_id)."""
+    latest = latest_baseline(versions).where(F.col("budget_type_code") == F.lit("AC"))
+    lines = budget_lines(latest).select("project_id", "task_id", "raw_cost")
+    return lines.join(tasks.where(F.col("task_id").isNotNull()), ["project_id", "task_id"], "left_semi").groupBy(
+        "project_id"
+    ).agg(money_sum("raw_cost").alias("cost_budget"))
+
+
 def cost_budget(versions: DataFrame, projects: DataFrame, task_number: str) -> DataFrame:
     """Cost budget on the warranty task, from the latest baselined AC versions.
 
@@ -48,23 +57,24 @@ def cost_budget(versions: DataFrame, projects: DataFrame, task_number: str) -> D
     budget lines.
     """
     tasks = warranty_task(projects, task_number).where(F.col("task_id").isNotNull())
-    latest = latest_baseline(versions).where(F.col("budget_type_code") == F.lit("AC"))
-    lines = budget_lines(latest).select("project_id", "task_id", "raw_cost")
-    sums = lines.join(tasks, ["project_id", "task_id"], "left_semi").groupBy("project_id").agg(
-        money_sum("raw_cost").alias("cost_budget")
-    )
+    sums = cost_budget_sums(versions, tasks)
     return tasks.select("project_id").join(sums, "project_id", "left").select(
         "project_id", F.coalesce("cost_budget", zero_money()).alias("cost_budget")
     )
 
 
+def revenue_budget_sums(versions: DataFrame, budget_type: str = "AR") -> DataFrame:
+    """Header revenue of the latest baselined versions of ``budget_type``, per project that has them."""
+    latest = latest_baseline(versions).where(F.col("budget_type_code") == F.lit(budget_type))
+    return latest.groupBy("project_id").agg(money_sum("revenue").alias("revenue_budget"))
+
+
 def revenue_budget(versions: DataFrame, budget_type: str = "AR") -> DataFrame:
     """Header revenue of the latest baselined versions of ``budget_type``, per project.
 
     One row per project with any budget version; 0 when none is baselined.
     """
-    latest = latest_baseline(versions).where(F.col("budget_type_code") == F.lit(budget_type))
-    sums = latest.groupBy("project_id").agg(money_sum("revenue").alias("revenue_budget"))
+    sums = revenue_budget_sums(versions, budget_type)
     return versions.select("project_id").distinct().join(sums, "project_id", "left").select(
         "project_id", F.coalesce("revenue_budget", zero_money()).alias("revenue_budget")
     )
@@ -90,19 +100,27 @@ def revenue_status(drafts: DataFrame) -> DataFrame:
     return unique_drafts(drafts).select("project_id", "draft_revenue_num", revenue_status_col().alias("status"))
 
 
-def project_revenue(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Revenue to date from drafts whose status means Released or Accepted.
+def project_revenue_sums(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Revenue to date per project that has a draft in a status meaning Released or Accepted.
 
-    One row per project with any draft; 0 when none counts. The status code
-    list has no enabled or date test.
+    The status code list has no enabled or date test. A draft delivered twice
+    counts once.
     """
     counted_status = lookups.where(
         (F.col("lookup_type") == F.lit("INVOICE/REVENUE STATUS")) & F.col("meaning").isin("Released", "Accepted")
     ).select(F.col("lookup_code").alias("status"))
     unique = unique_drafts(drafts).select("project_id", revenue_status_col().alias("status"), "items")
     counted = unique.join(counted_status, "status", "left_semi")
-    sums = counted.select("project_id", F.inline("items")).groupBy("project_id").agg(money_sum("amount").alias("revenue"))
-    return unique.select("project_id").distinct().join(sums, "project_id", "left").select(
+    return counted.select("project_id", F.inline("items")).groupBy("project_id").agg(money_sum("amount").alias("revenue"))
+
+
+def project_revenue(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Revenue to date from drafts whose status means Released or Accepted.
+
+    One row per project with any draft; 0 when none counts.
+    """
+    sums = project_revenue_sums(drafts, lookups)
+    return drafts.select("project_id").distinct().join(sums, "project_id", "left").select(
         "project_id", F.coalesce("revenue", zero_money()).alias("revenue")
     )
 
@@ -154,10 +172,11 @@ def invoice_revenue(invoices: DataFrame, ref_codes: DataFrame, lookups: DataFram
     return countable.groupBy("org_id", "project_number").agg(F.sum(rev).cast(MONEY).alias("revenue"))
 
 
-def subproject_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
-    """Child revenue per project: project and invoice revenue of each linked child.
+def subproject_revenue_sums(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
+    """Child revenue per parent project that has linked children (project_id, child_revenue).
 
-    Each child counts under its own org. One row per project; 0 without children.
+    Each child counts under its own org: its project revenue plus the invoice
+    revenue of its own (org, number).
     """
     links = subproject_links(projects)
     pa = project_rev.select(F.col("project_id").alias("child_project_id"), F.col("revenue").alias("_pa"))
@@ -166,12 +185,20 @@ def subproject_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev:
         F.col("revenue").alias("_ar"),
     )
     per_link = links.join(pa, "child_project_id", "left").join(ar, ["child_org_id", "child_project_number"], "left")
-    sums = per_link.groupBy("parent_project_id").agg(
+    return per_link.groupBy(F.col("parent_project_id").alias("project_id")).agg(
         (money_sum("_pa") + money_sum("_ar")).cast(MONEY).alias("child_revenue")
     )
-    return projects.select("project_id").join(
-        sums.withColumnRenamed("parent_project_id", "project_id"), "project_id", "left"
-    ).select("project_id", F.coalesce("child_revenue", zero_money()).alias("child_revenue"))
+
+
+def subproject_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
+    """Child revenue per project: project and invoice revenue of each linked child.
+
+    Each child counts under its own org. One row per project; 0 without children.
+    """
+    sums = subproject_revenue_sums(projects, project_rev, invoice_rev)
+    return projects.select("project_id").join(sums, "project_id", "left").select(
+        "project_id", F.coalesce("child_revenue", zero_money()).alias("child_revenue")
+    )
 
 
 def manual_reserve_items(items: DataFrame, projects: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from ledgerflow.operators import measures as M
 from ledgerflow.operators.enrichment import with_project_org
 from ledgerflow.operators.projects import eligible_projects, warranty_task
 from ledgerflow.operators.staging import ELIGIBLE, interface_layout, staging_upsert
-from ledgerflow.sources.tables import Tables, project_tasks
+from ledgerflow.sinks import InMemoryPlan
+from ledgerflow.sources.tables import Tables
 
 FAILURES = ("NO_TASK", "NO_COST_BUDGET", "NO_REVENUE_BUDGET", "BAD_HISTORY")
 
@@ -36,19 +37,23 @@ class ProjectFilters:
 
 
 def provision_measures(tables: Tables, ctx: RunContext, filters: ProjectFilters = ProjectFilters()) -> DataFrame:
-    """Every eligible project with its task, the five measures and the raw reserve inputs."""
+    """Every eligible project with its task, the five measures and the raw reserve inputs.
+
+    Each measure joins as a sparse per-key sum (only keys with rows), and a
+    missing sum reads as 0, so no measure needs a dense one-row-per-project
+    table of its own.
+    """
     projects = tables.projects
     eligible = eligible_projects(
         projects, tables.ref_codes, tables.lookups, ctx.provision_lookup_type, ctx,
         filters.project_number, filters.project_type, filters.unit,
     ).select("project_id", "project_number", "project_type", "org_id", "carrying_out_organization_id")
     task = warranty_task(projects, ctx.task_number)
-    task_numbers = project_tasks(projects).select("task_id", "task_number")
-    cost = M.cost_budget(tables.budget_versions, projects, ctx.task_number)
-    revenue_budget = M.revenue_budget(tables.budget_versions)
-    pa = M.project_revenue(tables.draft_revenues, tables.lookups)
+    cost = M.cost_budget_sums(tables.budget_versions, task)
+    revenue_budget = M.revenue_budget_sums(tables.budget_versions)
+    pa = M.project_revenue_sums(tables.draft_revenues, tables.lookups)
     ar = M.invoice_revenue(tables.invoices, tables.ref_codes, tables.lookups, ctx)
-    child = M.subproject_revenue(projects, pa, ar)
+    child = M.subproject_revenue_sums(projects, pa, ar)
     booked = M.accumulated_reserve(tables.interface_rows, tables.expenditure_items, projects).where(
         (F.col("expenditure_type") == F.lit(ctx.provision_type))
         & (F.col("transaction_source") == F.lit(ctx.provision_source))
@@ -57,7 +62,6 @@ def provision_measures(tables: Tables, ctx: RunContext, filters: ProjectFilters
     z = zero_money()
     joined = (
         eligible.join(task, "project_id", "left")
-        .join(task_numbers, "task_id", "left")
         .join(cost, "project_id", "left")
         .join(revenue_budget, "project_id", "left")
         .join(pa.withColumnRenamed("revenue", "_pa"), "project_id", "left")
@@ -67,7 +71,8 @@ def provision_measures(tables: Tables, ctx: RunContext, filters: ProjectFilters
     )
     return joined.select(
         "project_id", "project_number", "project_type", "org_id", "carrying_out_organization_id",
-        "task_id", "task_number",
+        "task_id",
+        F.when(F.col("task_id").isNotNull(), F.lit(ctx.task_number)).alias("task_number"),
         F.coalesce("cost_budget", z).alias("_c"),
         F.coalesce("revenue_budget", z).alias("_b"),
         F.coalesce("_pa", z).alias("_pa"),
@@ -210,7 +215,8 @@ class ProvisionRun:
 
 
 def warranty_provision_run(tables: Tables, ctx: RunContext, filters: ProjectFilters = ProjectFilters(),
-                           skip_projects: DataFrame | None = None, halt_on: Column | None = None) -> ProvisionRun:
+                           skip_projects: DataFrame | None = None, halt_on: Column | None = None,
+                           store=None) -> ProvisionRun:
     """Accrue the reserve of every eligible project and stage one posting per POST project.
 
     A project whose posting key has a failed row reuses that row's reference
@@ -219,8 +225,12 @@ def warranty_provision_run(tables: Tables, ctx: RunContext, filters: ProjectFilt
     projects that must not post, e.g. those with pending postings; ``halt_on``
     (or ``ctx.halt_on_first_error``) halts every project after the first
     failed one, before anything is staged.
+
+    ``store`` keeps the project-grain reserve table (``reserve``) once, so the
+    staged rows, the snapshot and the outcomes all start from it.
     """
-    today = apply_skips(project_reserve_today(tables, ctx, filters), ctx, skip_projects, halt_on)
+    store = store or InMemoryPlan()
+    today = store.keep(apply_skips(project_reserve_today(tables, ctx, filters), ctx, skip_projects, halt_on), "reserve")
     staged = provision_rows(today, tables.ref_codes, ctx)
     snapshot, actions = staging_upsert(tables.interface_rows, staged, ctx)
     outcomes = today.join(
@@ -230,17 +240,19 @@ def warranty_provision_run(tables: Tables, ctx: RunContext, filters: ProjectFilt
     return ProvisionRun(outcomes=outcomes, interface_rows=snapshot, actions=actions)
 
 
-def reserve_rerun_check(tables: Tables, ctx: RunContext) -> DataFrame:
+def reserve_rerun_check(tables: Tables, ctx: RunContext, store=None) -> DataFrame:
     """What a second run on the same day would post after a clean import of the first.
 
     The first run's staged rows are marked CREATED (as a clean import leaves
     them) and the reserve is evaluated again on that snapshot.
     """
-    first = warranty_provision_run(tables, ctx)
+    store = store or InMemoryPlan()
+    first = warranty_provision_run(tables, ctx, store=store)
     posted_refs = first.actions.select("orig_transaction_reference").withColumn("_posted", F.lit(True))
     after_import = first.interface_rows.join(posted_refs, "orig_transaction_reference", "left").withColumn(
         "status", F.when(F.col("_posted"), F.lit("CREATED")).otherwise(F.col("status"))
     ).drop("_posted")
+    after_import = store.keep(after_import, "interface_rows_after_import")
     second = project_reserve_today(tables.replace(interface_rows=after_import), ctx)
     return first.outcomes.select("project_id", _posted_amount().alias("first_reserve")).join(
         second.select("project_id", _posted_amount().alias("second_reserve")), "project_id", "left",

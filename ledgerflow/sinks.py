@@ -33,3 +33,31 @@ def write_lines(lines: DataFrame, folder: str, name: str, order: list[str] | Non
         lines = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     lines.select(*text_col).write.mode("errorifexists").text(path)
     return path
+
+
+class RunStore:
+    """The folder of one run, where it keeps the tables its later steps start from.
+
+    ``keep`` writes a table and returns it read back. Plans call it at their
+    stage boundaries (project-grain measures, the staged snapshot, the
+    transferred snapshot), so each stage is computed once, later stages plan
+    against stored data instead of the whole lineage, and a lost executor
+    costs only the tasks of the current stage.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, self.folder, name)
+
+
+class InMemoryPlan:
+    """A store that keeps nothing: each stage stays part of one lazy plan.
+
+    For composing plans without a run folder, e.g. inside a larger plan or to
+    inspect ``explain()``; the caller decides where the result is written.
+    """
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        return df
