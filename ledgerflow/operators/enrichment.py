@@ -8,13 +8,14 @@ sort-merge them when they are not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import text_or_empty
 from ledgerflow.functions.lookups import active_day, exactly_one, lookup
-from ledgerflow.sources.tables import project_classes, project_tasks, ref_kind
+from ledgerflow.operators.projects import only_match
+from ledgerflow.sources.tables import project_tasks, ref_kind
 
 
 def with_project_org(df: DataFrame, ref_codes: DataFrame, org_col: str = "carrying_out_organization_id",
@@ -56,10 +57,19 @@ def with_po_number(lines: DataFrame, ref_codes: DataFrame, ctx: RunContext, out:
     return lookup(keyed, headers, {"_po_header_id": "code_id"}, {"code": out}).drop("_po_header_id")
 
 
+def project_class_code(category: str) -> Column:
+    """Class code of the project's only class in ``category``, from its own class list; else NULL."""
+    return only_match("classes", lambda c: c["class_category"] == F.lit(category), "class_code")
+
+
 def with_project_class(df: DataFrame, projects: DataFrame, category: str, out: str = "product_line") -> DataFrame:
-    """Class code of the project's only class in ``category``."""
-    classes = project_classes(projects).where(F.col("class_category") == F.lit(category))
-    return lookup(df, classes, {"project_id": "project_id"}, {"class_code": out})
+    """Class code of the project's only class in ``category``.
+
+    Classes are nested in the project's row and project ids are unique, so the
+    class is chosen inside the row and joined once per project.
+    """
+    classes = projects.select(F.col("project_id").alias("_class_project_id"), project_class_code(category).alias(out))
+    return df.join(classes, df["project_id"] == classes["_class_project_id"], "left").drop("_class_project_id")
 
 
 def with_job_name(items: DataFrame, ref_codes: DataFrame, out: str = "job_name") -> DataFrame:

@@ -61,11 +61,24 @@ def eligible_projects(projects: DataFrame, ref_codes: DataFrame, lookups: DataFr
     )
 
 
+def only_match(items: str | Column, predicate, field: str) -> Column:
+    """``field`` of the only element of a nested list matching ``predicate``; NULL for none or several."""
+    matched = F.filter(items, predicate)
+    return F.when(F.size(matched) == F.lit(1), F.try_element_at(matched, F.lit(1))[field])
+
+
+def warranty_task_id(task_number: str) -> Column:
+    """The id of the project's only task numbered ``task_number``, else NULL, from its own task list."""
+    return only_match("tasks", lambda t: t["task_number"] == F.lit(task_number), "task_id")
+
+
 def warranty_task(projects: DataFrame, task_number: str) -> DataFrame:
-    """One row per project: the id of its only task numbered ``task_number``, else NULL."""
-    tasks = project_tasks(projects).where(F.col("task_number") == F.lit(task_number))
-    single = exactly_one(tasks, ["project_id"], ["task_id"])
-    return projects.select("project_id").join(single, "project_id", "left")
+    """One row per project: the id of its only task numbered ``task_number``, else NULL.
+
+    A project's tasks are nested in its own row and project ids are unique, so
+    the test runs inside the row: no explode, shuffle or join.
+    """
+    return projects.select("project_id", warranty_task_id(task_number).alias("task_id"))
 
 
 def subproject_links(projects: DataFrame) -> DataFrame:

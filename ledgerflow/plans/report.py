@@ -92,10 +92,10 @@ def report_child_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange
 def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
     """The 28 report columns of raw report lines (row count unchanged)."""
     projects = tables.projects.select(
-        "project_id", "project_number", "gl_project_segment", "parent_project_number"
+        "project_id", "project_number", "gl_project_segment", "parent_project_number",
+        E.project_class_code(ctx.product_line_category).alias("product_line"),
     )
     df = lines.join(projects, "project_id", "left")
-    df = E.with_project_class(df, tables.projects, ctx.product_line_category, "product_line")
     df = E.with_task_number(df, tables.projects, "task_number")
     df = E.with_job_name(df, tables.ref_codes, "job_name")
     df = E.with_person_name(df, tables.people, "_person")
