@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
@@ -101,14 +101,52 @@ def account_request_outcomes(run_requests: DataFrame, accounts: DataFrame, perio
     return r.withColumn("outcome", outcome)
 
 
-def account_status_change(run_requests: DataFrame, accounts: DataFrame, periods: DataFrame) -> DataFrame:
+# Requests of one account are scanned in request-id ranges of this width, so
+# an account named by very many requests is spread over many window partitions.
+REQUEST_RANGE_WIDTH = 1 << 16
+
+
+def state_before_requests(found: DataFrame, effect: Column, range_width: int = REQUEST_RANGE_WIDTH) -> DataFrame:
+    """Add ``state_before``: the last non-NULL ``effect`` of the account's earlier requests, else its stored flag.
+
+    A running ``last(..., ignorenulls)`` in request order, computed in two
+    levels so no account gathers into one task: the last effect of each
+    (account, id range) is a grouped aggregate; a window over an account's
+    ranges (one row per range) carries the effect into each range; a window
+    within each (account, range) finishes the scan.
+    """
+    keyed = found.withColumns({
+        "_effect": effect,
+        "_range": F.floor(F.col("request_id") / F.lit(range_width)).cast("long"),
+    })
+    per_range = keyed.groupBy("code_combination_id", "_range").agg(
+        F.max(F.when(F.col("_effect").isNotNull(), F.struct("request_id", "_effect"))).alias("_last")
+    )
+    earlier_ranges = Window.partitionBy("code_combination_id").orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = per_range.select(
+        "code_combination_id", "_range",
+        F.last(F.col("_last._effect"), ignorenulls=True).over(earlier_ranges).alias("_carried"),
+    )
+    earlier = Window.partitionBy("code_combination_id", "_range").orderBy("request_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return keyed.join(carried, ["code_combination_id", "_range"]).withColumn(
+        "state_before",
+        F.coalesce(F.last("_effect", ignorenulls=True).over(earlier), F.col("_carried"), F.col("enabled_flag")),
+    ).drop("_effect", "_range", "_carried")
+
+
+def account_status_change(run_requests: DataFrame, accounts: DataFrame, periods: DataFrame,
+                          range_width: int = REQUEST_RANGE_WIDTH) -> DataFrame:
     """Judge requests in request order, each seeing the state left by earlier ones.
 
     Balances do not change between requests, so each request's effect on the
     state is known on its own: Y sets Y; N sets N unless a non-zero balance
     blocks it; anything else changes nothing. The state before a request is the
     last such effect among earlier requests of the account, else the stored
-    flag, a running ``last(..., ignorenulls)`` rather than a loop.
+    flag: a running scan (``state_before_requests``) rather than a loop.
     """
     r = resolved_requests(run_requests, accounts, periods)
     flag = F.col("requested_flag")
@@ -119,10 +157,7 @@ def account_status_change(run_requests: DataFrame, accounts: DataFrame, periods:
     )
     # Only resolved requests carry state; unresolved ones (NULL id) are judged
     # without a window, so they never gather into one window partition.
-    earlier = Window.partitionBy("code_combination_id").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    found = r.where(F.col("code_combination_id").isNotNull()).withColumn("_effect", effect).withColumn(
-        "state_before", F.coalesce(F.last("_effect", ignorenulls=True).over(earlier), F.col("enabled_flag"))
-    ).drop("_effect")
+    found = state_before_requests(r.where(F.col("code_combination_id").isNotNull()), effect, range_width)
     unresolved = r.where(F.col("code_combination_id").isNull()).withColumn("state_before", F.lit(None).cast("string"))
     judged = found.unionByName(unresolved)
     outcome = _judge(F.col("state_before"), flag, F.col("balance"), F.col("resolution"))
