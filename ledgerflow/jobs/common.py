@@ -12,6 +12,8 @@ from ledgerflow.session import new_run_folder
 from ledgerflow.sources.tables import Tables
 
 SQL_DIR = os.path.dirname(__file__)
+# Folders of the library that keep reference SQL beside their queries.
+SQL_DIRS = (SQL_DIR, os.path.join(os.path.dirname(SQL_DIR), "streaming"))
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -28,8 +30,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def sql_text(name: str) -> str:
     """The reference SQL of a job (DuckDB dialect), kept beside the job as ``<name>.sql``."""
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+    for folder in SQL_DIRS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as fh:
+                return fh.read()
+    raise FileNotFoundError(f"no reference SQL for {name!r}")
 
 
 def typed(df: DataFrame, columns: str) -> DataFrame:

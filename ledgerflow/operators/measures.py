@@ -43,11 +43,30 @@ def latest_baseline(versions: DataFrame) -> DataFrame:
 
 def cost_budget_sums(versions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Cost budget per project that has budget lines on its task in ``tasks`` (project_id, task_id)."""
-    latest = latest_baseline(versions).where(F.col("budget_type_code") == F.lit("AC"))
-    lines = budget_lines(latest).select("project_id", "task_id", "raw_cost")
-    return lines.join(tasks.where(F.col("task_id").isNotNull()), ["project_id", "task_id"], "left_semi").groupBy(
-        "project_id"
-    ).agg(money_sum("raw_cost").alias("cost_budget"))
+    return budget_sums(versions, tasks).select("project_id", "cost_budget").where(F.col("cost_budget").isNotNull())
+
+
+def budget_sums(versions: DataFrame, tasks: DataFrame, revenue_type: str = "AR") -> DataFrame:
+    """Both budgets per project in one pass over its latest baselined versions.
+
+    cost_budget sums the lines of AC versions on the project's task in
+    ``tasks`` (project_id, task_id), inside each version's row; revenue_budget
+    sums the header revenue of ``revenue_type`` versions. NULL where the
+    project has no such version.
+    """
+    latest = latest_baseline(versions).where(F.col("budget_type_code").isin("AC", revenue_type))
+    keyed = latest.join(tasks.where(F.col("task_id").isNotNull()), "project_id", "left")
+    on_task = F.aggregate(
+        F.filter("lines", lambda line: line["task_id"] == F.col("task_id")),
+        F.lit(Decimal("0.00")).cast(WIDE_MONEY),
+        lambda acc, line: (acc + F.coalesce(line["raw_cost"], zero_money())).cast(WIDE_MONEY),
+    )
+    is_cost = (F.col("budget_type_code") == F.lit("AC")) & F.col("task_id").isNotNull()
+    is_revenue = F.col("budget_type_code") == F.lit(revenue_type)
+    return keyed.groupBy("project_id").agg(
+        F.sum(F.when(is_cost, on_task)).cast(MONEY).alias("cost_budget"),
+        F.sum(F.when(is_revenue, F.coalesce(F.col("revenue"), zero_money()))).cast(MONEY).alias("revenue_budget"),
+    )
 
 
 def cost_budget(versions: DataFrame, projects: DataFrame, task_number: str) -> DataFrame:
@@ -172,24 +191,40 @@ def invoice_revenue(invoices: DataFrame, ref_codes: DataFrame, lookups: DataFram
     return countable.groupBy("org_id", "project_number").agg(F.sum(rev).cast(MONEY).alias("revenue"))
 
 
-def subproject_revenue_sums(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
+def own_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
+    """Per project with any revenue: its project revenue and the invoice revenue of its own (org, number)."""
+    pa = project_rev.select("project_id", F.col("revenue").alias("_pa"))
+    ar = invoice_rev.select("org_id", "project_number", F.col("revenue").alias("_ar"))
+    return (
+        projects.select("project_id", "org_id", "project_number")
+        .join(pa, "project_id", "left")
+        .join(ar, ["org_id", "project_number"], "left")
+        .where(F.col("_pa").isNotNull() | F.col("_ar").isNotNull())
+        .select("project_id", "_pa", "_ar")
+    )
+
+
+def child_revenue_sums(projects: DataFrame, own: DataFrame) -> DataFrame:
     """Child revenue per parent project that has linked children (project_id, child_revenue).
 
-    Each child counts under its own org: its project revenue plus the invoice
-    revenue of its own (org, number).
+    ``own`` is ``own_revenue``: each child counts under its own org.
     """
-    links = subproject_links(projects)
-    pa = project_rev.select(F.col("project_id").alias("child_project_id"), F.col("revenue").alias("_pa"))
-    ar = invoice_rev.select(
-        F.col("org_id").alias("child_org_id"), F.col("project_number").alias("child_project_number"),
-        F.col("revenue").alias("_ar"),
-    )
-    per_link = links.join(pa, "child_project_id", "left").join(ar, ["child_org_id", "child_project_number"], "left")
+    links = subproject_links(projects).select("parent_project_id", "child_project_id")
+    per_link = links.join(own.withColumnRenamed("project_id", "child_project_id"), "child_project_id", "left")
     return per_link.groupBy(F.col("parent_project_id").alias("project_id")).agg(
         (money_sum("_pa") + money_sum("_ar")).cast(MONEY).alias("child_revenue")
     )
 
 
+def subproject_revenue_sums(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
+    """Child revenue per parent project that has linked children (project_id, child_revenue).
+
+    Each child counts under its own org: its project revenue plus the invoice
+    revenue of its own (org, number).
+    """
+    return child_revenue_sums(projects, own_revenue(projects, project_rev, invoice_rev))
+
+
 def subproject_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
     """Child revenue per project: project and invoice revenue of each linked child.
 
@@ -201,11 +236,17 @@ def subproject_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev:
     )
 
 
-def manual_reserve_items(items: DataFrame, projects: DataFrame) -> DataFrame:
-    """Items not stamped by the posting job: attribute1 (NULL read as 'X') differs from the project number."""
+def manual_reserve_items(items: DataFrame, projects: DataFrame, expenditure_type: str | None = None,
+                         source: str | None = None) -> DataFrame:
+    """Items not stamped by the posting job: attribute1 (NULL read as 'X') differs from the project number.
+
+    ``expenditure_type`` and ``source`` keep only items of that posting type and
+    source; the test reaches the Parquet scan as a pushed filter.
+    """
     numbers = projects.select("project_id", F.col("project_number").alias("_number"))
+    scoped = items.where(_key_filter(expenditure_type, source))
     return (
-        unique_items(items.select(
+        unique_items(scoped.select(
             "expenditure_item_id", "project_id", "org_id", "task_id", "expenditure_type",
             "transaction_source", "raw_cost", "attribute1",
         ))
@@ -216,18 +257,32 @@ def manual_reserve_items(items: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def accumulated_reserve(interface_rows: DataFrame, items: DataFrame, projects: DataFrame) -> DataFrame:
+def _key_filter(expenditure_type: str | None, source: str | None) -> Column:
+    cond = F.lit(True)
+    if expenditure_type is not None:
+        cond = cond & (F.col("expenditure_type") == F.lit(expenditure_type))
+    if source is not None:
+        cond = cond & (F.col("transaction_source") == F.lit(source))
+    return cond
+
+
+def accumulated_reserve(interface_rows: DataFrame, items: DataFrame, projects: DataFrame,
+                        expenditure_type: str | None = None, source: str | None = None) -> DataFrame:
     """Reserve already booked per posting key: created postings plus manual items.
 
     Each part is rounded to cents before adding. A created row whose amount text
     is not a number marks the key ``bad_history`` and leaves ``booked`` NULL, so
     the reserve is not accrued a second time on a misread history.
+    ``expenditure_type`` and ``source`` restrict the keys before either side is
+    read, so a run that needs one posting type never aggregates the others.
     """
-    created = interface_rows.where(F.col("status") == F.lit("CREATED")).groupBy(*POSTING_KEY).agg(
+    created = interface_rows.where(
+        (F.col("status") == F.lit("CREATED")) & _key_filter(expenditure_type, source)
+    ).groupBy(*POSTING_KEY).agg(
         F.round(F.sum(F.coalesce(parse_amount("attribute10"), zero_money())), 2).cast(MONEY).alias("_posted"),
         F.max(amount_malformed("attribute10")).alias("_bad"),
     )
-    manual = manual_reserve_items(items, projects).groupBy(*POSTING_KEY).agg(
+    manual = manual_reserve_items(items, projects, expenditure_type, source).groupBy(*POSTING_KEY).agg(
         F.round(money_sum("raw_cost"), 2).cast(MONEY).alias("_manual")
     )
     both = created.join(manual, POSTING_KEY, "full")

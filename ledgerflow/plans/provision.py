@@ -49,23 +49,20 @@ def provision_measures(tables: Tables, ctx: RunContext, filters: ProjectFilters
         filters.project_number, filters.project_type, filters.unit,
     ).select("project_id", "project_number", "project_type", "org_id", "carrying_out_organization_id")
     task = warranty_task(projects, ctx.task_number)
-    cost = M.cost_budget_sums(tables.budget_versions, task)
-    revenue_budget = M.revenue_budget_sums(tables.budget_versions)
+    budgets = M.budget_sums(tables.budget_versions, task)
     pa = M.project_revenue_sums(tables.draft_revenues, tables.lookups)
     ar = M.invoice_revenue(tables.invoices, tables.ref_codes, tables.lookups, ctx)
-    child = M.subproject_revenue_sums(projects, pa, ar)
-    booked = M.accumulated_reserve(tables.interface_rows, tables.expenditure_items, projects).where(
-        (F.col("expenditure_type") == F.lit(ctx.provision_type))
-        & (F.col("transaction_source") == F.lit(ctx.provision_source))
+    own = M.own_revenue(projects, pa, ar)
+    child = M.child_revenue_sums(projects, own)
+    booked = M.accumulated_reserve(
+        tables.interface_rows, tables.expenditure_items, projects, ctx.provision_type, ctx.provision_source,
     ).select("org_id", "project_id", "task_id", F.col("booked").alias("_booked"), "bad_history")
 
     z = zero_money()
     joined = (
         eligible.join(task, "project_id", "left")
-        .join(cost, "project_id", "left")
-        .join(revenue_budget, "project_id", "left")
-        .join(pa.withColumnRenamed("revenue", "_pa"), "project_id", "left")
-        .join(ar.withColumnRenamed("revenue", "_ar"), ["org_id", "project_number"], "left")
+        .join(budgets, "project_id", "left")
+        .join(own, "project_id", "left")
         .join(child, "project_id", "left")
         .join(booked, ["org_id", "project_id", "task_id"], "left")
     )
