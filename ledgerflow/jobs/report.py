@@ -10,7 +10,7 @@ from ledgerflow.jobs.common import context, run_folder, tables
 from ledgerflow.jobs.items import FIRST_DAY, LAST_DAY
 from ledgerflow.plans import report as RP
 from ledgerflow.plans.provision import ProjectFilters
-from ledgerflow.sinks import write_lines, write_table
+from ledgerflow.sinks import write_document, write_table
 
 LINE_COLUMNS = ["expenditure_item_id", "line_num", "project_id", "amount", "burdened_cost", "vendor_name"]
 
@@ -57,10 +57,16 @@ def expenditure_report(spark: SparkSession, data_dir: str, date_from: dt.date |
     report = _report(spark, data_dir, date_from, date_to, project_number, project_type, unit, **ctx)
     folder = run_folder(spark, "expenditure_report")
     written = write_table(report, folder, "report")
-    write_lines(RP.report_xml_document(written), folder, "report_xml", ["part", "expenditure_item_id"])
+    _write_xml(spark, written, folder)
     return written
 
 
+def _write_xml(spark: SparkSession, written: DataFrame, folder: str) -> str:
+    """The report as one XML document: head, one record line per row, tail (see ``write_document``)."""
+    records = RP.report_xml_records(written).select("record")
+    return write_document(spark, RP.xml_head(), records, RP.xml_tail(), folder, "report_xml")
+
+
 def expenditure_report_xml(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,
                            date_to: dt.date | None = LAST_DAY, project_number: str | None = None,
                            project_type: str | None = None, unit: str | None = None, **ctx) -> DataFrame:
@@ -68,6 +74,5 @@ def expenditure_report_xml(spark: SparkSession, data_dir: str, date_from: dt.dat
     report = _report(spark, data_dir, date_from, date_to, project_number, project_type, unit, **ctx)
     folder = run_folder(spark, "expenditure_report_xml")
     written = write_table(report, folder, "report")
-    document = RP.report_xml_document(written)
-    write_lines(document, folder, "report_xml", ["part", "expenditure_item_id"])
-    return document
+    _write_xml(spark, written, folder)
+    return RP.report_xml_document(written)

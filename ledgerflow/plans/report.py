@@ -150,22 +150,27 @@ def report_xml_records(report: DataFrame, row_tag: str = "WARRANTY_REPORT_RECORD
     return report.select("expenditure_item_id", F.concat(*parts).alias("record"))
 
 
+def xml_head(root_tag: str = "WARRANTY_REPORT") -> str:
+    return f'<?xml version="1.0" encoding="UTF-8" ?><{root_tag}>'
+
+
+def xml_tail(root_tag: str = "WARRANTY_REPORT") -> str:
+    return f"</{root_tag}>"
+
+
 def report_xml_document(report: DataFrame, root_tag: str = "WARRANTY_REPORT",
                         row_tag: str = "WARRANTY_REPORT_RECORD") -> DataFrame:
     """The report as the lines of one XML document: declaration and root open, records, root close.
 
-    ``part`` orders the lines (0 header, 1 records, 2 footer); written range
-    partitioned on (part, expenditure_item_id), the part files in name order
-    concatenate to the document. The root is present even without records.
+    ``part`` orders the lines (0 header, 1 records, 2 footer). The root is
+    present even without records. Records need no order among themselves, as
+    the report is a set of rows.
     """
     spark = report.sparkSession
     records = report_xml_records(report, row_tag).select(
         F.lit(1).alias("part"), "expenditure_item_id", F.col("record").alias("line")
     )
-    frame = spark.range(2).select(
-        F.when(F.col("id") == 0, F.lit(0)).otherwise(F.lit(2)).alias("part"),
-        F.lit(None).cast("long").alias("expenditure_item_id"),
-        F.when(F.col("id") == 0, F.lit(f'<?xml version="1.0" encoding="UTF-8" ?><{root_tag}>'))
-        .otherwise(F.lit(f"</{root_tag}>")).alias("line"),
+    frame = spark.createDataFrame(
+        [(0, None, xml_head(root_tag)), (2, None, xml_tail(root_tag))], "part int, expenditure_item_id long, line string"
     )
     return frame.unionByName(records)
