@@ -146,3 +146,34 @@ def provision_comment(cost_budget: str | Column, revenue_budget: str | Column,
              F.lit(")*"), number_text(revenue), F.lit(")-"), number_text(booked),
              F.lit("] = "), number_text(reserve)]
     return F.concat(*[text_or_empty(p) if i % 2 else p for i, p in enumerate(parts)])
+
+
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
+
+def parse_day_month_year(value) -> "dt.date | None":
+    """A report date parameter as a date.
+
+    Accepts a date or datetime, ISO text (2025-03-06), or day, month name and
+    year text as the report's callers pass it (06-MAR-25, 6-Mar-2025), any
+    case. A two-digit year falls in the current century (25 is 2025). None
+    stays None, which selects no rows.
+    """
+    import datetime as dt
+    import re
+
+    if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return value
+    if isinstance(value, dt.datetime):
+        return value.date()
+    text = str(value).strip()
+    iso = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", text)
+    if iso:
+        return dt.date(int(iso[1]), int(iso[2]), int(iso[3]))
+    named = re.fullmatch(r"(\d{1,2})-([A-Za-z]{3})-(\d{2}|\d{4})", text)
+    if not named or named[2].upper() not in MONTHS:
+        raise ValueError(f"not a day-month-year date: {value!r}")
+    year = int(named[3])
+    if len(named[3]) == 2:
+        year += 2000
+    return dt.date(year, MONTHS.index(named[2].upper()) + 1, int(named[1]))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.functions.columns import parse_day_month_year
 from ledgerflow.jobs.common import context, run_folder, tables
 from ledgerflow.jobs.items import FIRST_DAY, LAST_DAY
 from ledgerflow.plans import report as RP
@@ -16,7 +17,9 @@ LINE_COLUMNS = ["expenditure_item_id", "line_num", "project_id", "amount", "burd
 
 
 def _scope(project_number, project_type, unit, date_from, date_to):
-    return ProjectFilters(project_number, project_type, unit), RP.ReportRange(date_from, date_to)
+    """Filters and range; dates may be given as dates or as text such as 06-MAR-25."""
+    rng = RP.ReportRange(parse_day_month_year(date_from), parse_day_month_year(date_to))
+    return ProjectFilters(project_number, project_type, unit), rng
 
 
 def report_direct_lines(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,

@@ -9,6 +9,11 @@ micro-batch writes the changed project totals (update mode) with
 ``foreachBatch``: they replace the earlier rows of those projects in a
 results table under the run folder, a batch at a time, so the table always
 holds one current total per project.
+
+The de-duplication state holds every item id seen, so it grows with the
+table; unless the session names another provider, the job keeps it in the
+RocksDB state store (on local disk, checkpointed to the run folder) rather
+than on the JVM heap.
 """
 
 from __future__ import annotations
@@ -34,9 +39,15 @@ def cost_total_stream(items: DataFrame, source: str, first_type: str) -> DataFra
     return amounts.groupBy("project_id").agg(F.sum("_item_total").cast(MONEY).alias("total"))
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def streaming_cost_totals(spark: SparkSession, data_dir: str, source: str = "Warranty Cost",
                           first_type: str = "Warranty Charge", max_files_per_trigger: int = 1) -> DataFrame:
     """Run the stream over every file present (available-now trigger) and return the final totals."""
+    if not spark.conf.get(STATE_PROVIDER, None):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     folder = new_run_folder(spark, "streaming_cost_totals")
     results = os.path.join(folder, "totals")
     checkpoint = os.path.join(folder, "checkpoint")

@@ -128,3 +128,20 @@ def test_rounding_is_half_away_from_zero():
     assert exact_reserve(Decimal("1"), Decimal("2"), Decimal("0.01"), Decimal("0")) == Decimal("0.01")
     assert Decimal("0.005").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) == Decimal("0.01")
     assert exact_reserve(Decimal("1"), Decimal("0"), Decimal("1"), Decimal("0")) is None
+
+
+def test_report_date_parameters():
+    from ledgerflow.functions.columns import parse_day_month_year
+
+    assert parse_day_month_year("06-MAR-25") == dt.date(2025, 3, 6)
+    assert parse_day_month_year("6-mar-2025") == dt.date(2025, 3, 6)
+    assert parse_day_month_year("01-JAN-97") == dt.date(2097, 1, 1)
+    assert parse_day_month_year("2024-02-29") == dt.date(2024, 2, 29)
+    assert parse_day_month_year(dt.datetime(2025, 3, 6, 14, 35)) == dt.date(2025, 3, 6)
+    assert parse_day_month_year(None) is None
+    for bad in ("06-XYZ-25", "6/3/2025", ""):
+        try:
+            parse_day_month_year(bad)
+        except ValueError:
+            continue
+        raise AssertionError(bad)
