@@ -123,14 +123,21 @@ def project_revenue_sums(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
     """Revenue to date per project that has a draft in a status meaning Released or Accepted.
 
     The status code list has no enabled or date test. A draft delivered twice
-    counts once.
+    counts once; each draft's items are summed inside its row first, so the
+    de-duplication shuffle carries one amount per draft.
     """
     counted_status = lookups.where(
         (F.col("lookup_type") == F.lit("INVOICE/REVENUE STATUS")) & F.col("meaning").isin("Released", "Accepted")
     ).select(F.col("lookup_code").alias("status"))
-    unique = unique_drafts(drafts).select("project_id", revenue_status_col().alias("status"), "items")
-    counted = unique.join(counted_status, "status", "left_semi")
-    return counted.select("project_id", F.inline("items")).groupBy("project_id").agg(money_sum("amount").alias("revenue"))
+    draft_amount = F.aggregate(
+        "items", F.lit(Decimal("0.00")).cast(WIDE_MONEY),
+        lambda acc, item: (acc + F.coalesce(item["amount"], zero_money())).cast(WIDE_MONEY),
+    )
+    per_draft = unique_drafts(drafts.select(
+        "project_id", "draft_revenue_num", revenue_status_col().alias("status"), draft_amount.alias("_amount")
+    ))
+    counted = per_draft.join(counted_status, "status", "left_semi")
+    return counted.groupBy("project_id").agg(F.sum("_amount").cast(MONEY).alias("revenue"))
 
 
 def project_revenue(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -312,13 +319,14 @@ def project_cost_total(items: DataFrame, source: str, first_type: str) -> DataFr
     offsetting legs, so the sum is what is still to move. Not rounded. One row
     per project with items, 0 when nothing counts.
 
-    Each item's lines are summed inside the row (no explode), then items are
-    summed per project with partial aggregation, so the hot project is reduced
-    map-side before the shuffle.
+    Each item's lines are summed inside the row (no explode) before re-delivered
+    rows are collapsed, so that shuffle carries one number per item instead of
+    its cost lines; items are then summed per project with partial aggregation,
+    so the hot project is reduced map-side before the shuffle.
     """
-    per_item = unique_items(
-        items.select("expenditure_item_id", "project_id", "transaction_source", "expenditure_type", "cost_lines")
-    ).select("project_id", item_cost_amount(source, first_type).alias("_item_total"))
+    per_item = unique_items(items.select(
+        "expenditure_item_id", "project_id", item_cost_amount(source, first_type).alias("_item_total")
+    ))
     return per_item.groupBy("project_id").agg(F.sum("_item_total").cast(MONEY).alias("total"))
 
 

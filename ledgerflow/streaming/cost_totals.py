@@ -4,7 +4,8 @@ Items are read as a stream of Parquet files. Re-delivered item rows are
 dropped by a streaming de-duplication on the item id, kept in the state
 store without a watermark, so a row that arrives late is still counted once
 and never twice. Each item's lines are reduced inside the row to the amount
-that counts, and a streaming aggregate keeps the per-project total. Every
+that counts before the de-duplication, so its state holds an id, a project
+and an amount per item; a streaming aggregate keeps the per-project total. Every
 micro-batch writes the changed project totals (update mode) with
 ``foreachBatch``: they replace the earlier rows of those projects in a
 results table under the run folder, a batch at a time, so the table always
@@ -32,10 +33,9 @@ from ledgerflow.sources.tables import table_path
 
 def cost_total_stream(items: DataFrame, source: str, first_type: str) -> DataFrame:
     """Streaming per-project totals of a streaming item DataFrame."""
-    unique = items.select(
-        "expenditure_item_id", "project_id", "transaction_source", "expenditure_type", "cost_lines"
+    amounts = items.select(
+        "expenditure_item_id", "project_id", item_cost_amount(source, first_type).alias("_item_total")
     ).dropDuplicates(["expenditure_item_id"])
-    amounts = unique.select("project_id", item_cost_amount(source, first_type).alias("_item_total"))
     return amounts.groupBy("project_id").agg(F.sum("_item_total").cast(MONEY).alias("total"))
 
 
