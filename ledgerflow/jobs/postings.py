@@ -88,7 +88,7 @@ def warranty_provision_run(spark: SparkSession, data_dir: str, project_number: s
     folder = run_folder(spark, "warranty_provision_run")
     run = PV.warranty_provision_run(t, c, _filters(project_number, project_type, unit), store=RunStore(folder))
     write_table(run.interface_rows, folder, "interface_rows")
-    outcomes = write_table(typed(run.outcomes.withColumn("project_number", F.col("project_number")),
+    outcomes = write_table(typed(run.outcomes,
                                  "project_id bigint, project_number string, outcome string, "
                                  "cost_budget decimal(18,2), revenue_budget decimal(18,2), "
                                  "revenue_to_date decimal(18,2), booked_reserve decimal(18,2), "

@@ -285,6 +285,16 @@ def outbound_rows(exported: DataFrame) -> DataFrame:
     return exported.withColumns(blank).select(*OUTBOUND_COLUMNS)
 
 
+def outbound_snapshot(rows: DataFrame) -> DataFrame:
+    """The outbound table an interface snapshot implies: each row holding an outbound id, in outbound layout.
+
+    Rows exported earlier and not yet consumed or purged keep their outbound
+    id, so the table is whole after every step without a separate copy.
+    """
+    held = rows.where(F.col("outbound_txn_interface_id").isNotNull())
+    return outbound_rows(held.withColumn("txn_interface_id", F.col("outbound_txn_interface_id")))
+
+
 def outbound_export(rows: DataFrame) -> DataFrame:
     """ELIGIBLE rows of batches without an ERROR row, as outbound rows with new ids.
 

@@ -66,10 +66,12 @@ def test_batch_transfer_matches_brute_force(spark, request, folder):
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
     assert all(r["interface_id"] is None for r in got.values() if r["status"] != "READY")
 
-    outbound = result.outbound.collect()
-    assert sorted(r["txn_interface_id"] for r in outbound) == ids
-    assert all(r[f"attribute{i}"] is None for r in outbound for i in range(3, 8))
+    exported_rows = result.exported.collect()
+    assert sorted(r["txn_interface_id"] for r in exported_rows) == ids
+    assert all(r[f"attribute{i}"] is None for r in exported_rows for i in range(3, 8))
     assert "status" not in result.outbound.columns
+    held = sorted(r["outbound_txn_interface_id"] for r in rows if r["outbound_txn_interface_id"] is not None)
+    assert sorted(r["txn_interface_id"] for r in result.outbound.collect()) == sorted(held + ids)
 
     snapshot = {r["orig_transaction_reference"]: r for r in result.interface_rows.collect()}
     assert set(snapshot) == {r["orig_transaction_reference"] for r in rows}
@@ -145,5 +147,7 @@ def test_import_reconcile_matches_brute_force(spark, request, folder):
     assert expected, "the tables should hold imported batches"
 
     purged = {(r["transaction_source"], r["batch_name"]) for r in result.outbound.collect()}
+    assert len(purged) <= len({(r["transaction_source"], r["batch_name"]) for r in rows_df.collect()
+                               if r["outbound_txn_interface_id"] is not None})
     failed = {(r["transaction_source"], r["batch_name"]) for r in rows_df.collect() if r["outbound_status_code"] == "R"}
     assert not purged & failed

@@ -129,3 +129,28 @@ def test_streaming_totals_equal_the_batch_totals(spark, request, folder):
              for r in project_cost_total(tables(spark, data_dir).expenditure_items, "Warranty Cost",
                                          "Warranty Charge").collect()}
     assert streamed == batch
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_restart_stages_nothing_and_moves_every_pending_row(spark, request, folder):
+    from ledgerflow.plans.run import provision_restart
+
+    t = tables(spark, request.getfixturevalue(folder))
+    before = {r["orig_transaction_reference"]: r.asDict() for r in t.interface_rows.collect()}
+    imported = {(r["argument1"], r["argument2"]) for r in t.run_requests.collect() if r["program"] == "TXN_IMPORT"}
+    result = provision_restart(t, RunContext())
+    after = {r["orig_transaction_reference"]: r.asDict() for r in result.interface_rows.collect()}
+    assert set(after) == set(before)
+    for ref, old in before.items():
+        new = after[ref]
+        if old["status"] == "ELIGIBLE":
+            assert new["status"] in ("READY", "ERROR")
+        elif old["status"] == "READY" and (old["transaction_source"], old["batch_name"]) in imported:
+            assert new["status"] in ("CREATED", "ERROR")
+        elif old["status"] not in ("READY", "ELIGIBLE"):
+            assert new["status"] == old["status"]
+    actions = result.actions.collect()
+    assert {a["orig_transaction_reference"] for a in actions} == {
+        ref for ref, r in before.items() if r["transaction_source"] == "Warranty Provision"}
+    outbound_ids = [r["txn_interface_id"] for r in result.outbound.collect()]
+    assert len(outbound_ids) == len(set(outbound_ids))
