@@ -72,8 +72,16 @@ def child_projects(tables: Tables, filters: ProjectFilters, rng: ReportRange) ->
     return children.join(with_items, "parent_project_number", "left_semi").select("project_id")
 
 
-def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange) -> DataFrame:
-    items = unique_items(_items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS))
+def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange, collapse_copies: bool = True) -> DataFrame:
+    """One row per cost line of the in-range items of ``project_ids``.
+
+    With ``collapse_copies`` re-delivered item rows count once. A caller that
+    makes its rows distinct afterwards anyway can skip that shuffle: copies
+    give identical lines, which the final distinct removes.
+    """
+    items = _items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS)
+    if collapse_copies:
+        items = unique_items(items)
     scoped = items.join(project_ids, "project_id", "left_semi")
     lines = scoped.select(*[c for c in ITEM_COLUMNS if c != "cost_lines"], F.inline("cost_lines"))
     return E.with_supplier_name(lines, tables.ref_codes, "vendor_name")
@@ -124,9 +132,14 @@ def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame
 
 
 def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
-    """The 28-column report, rows equal in all columns once."""
+    """The 28-column report, rows equal in all columns once.
+
+    Re-delivered item rows are not collapsed first: their lines are identical
+    in all 28 columns, so the final distinct removes them, and the items are
+    shuffled once (for the distinct) instead of twice.
+    """
     scope = selected_projects(tables, filters).select("project_id").union(child_projects(tables, filters, rng)).distinct()
-    return enrich_lines(_lines(tables, scope, rng), tables, ctx).distinct()
+    return enrich_lines(_lines(tables, scope, rng, collapse_copies=False), tables, ctx).distinct()
 
 
 def report_union(direct: DataFrame, child: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
