@@ -17,7 +17,7 @@ from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import MONEY, WIDE_MONEY, amount_malformed, parse_amount, zero_money
 from ledgerflow.functions.lookups import active_raw
 from ledgerflow.operators.projects import subproject_links, warranty_task
-from ledgerflow.sources.tables import budget_lines, ref_kind, unique_drafts, unique_items
+from ledgerflow.sources.tables import ref_kind, unique_drafts, unique_items
 
 
 POSTING_KEY = ["org_id", "project_id", "task_id", "expenditure_type", "transaction_source"]

@@ -21,7 +21,8 @@ from ledgerflow.operators import measures as M
 from ledgerflow.operators.enrichment import with_project_org
 from ledgerflow.operators.projects import eligible_projects, warranty_task
 from ledgerflow.operators.staging import ELIGIBLE, interface_layout, staging_upsert
-from ledgerflow.sinks import InMemoryPlan
+from ledgerflow.session import new_run_folder
+from ledgerflow.sinks import RunStore
 from ledgerflow.sources.tables import Tables
 
 FAILURES = ("NO_TASK", "NO_COST_BUDGET", "NO_REVENUE_BUDGET", "BAD_HISTORY")
@@ -223,10 +224,10 @@ def warranty_provision_run(tables: Tables, ctx: RunContext, filters: ProjectFilt
     (or ``ctx.halt_on_first_error``) halts every project after the first
     failed one, before anything is staged.
 
-    ``store`` keeps the project-grain reserve table (``reserve``) once, so the
-    staged rows, the snapshot and the outcomes all start from it.
+    ``store`` (a fresh run folder unless given) keeps the project-grain reserve table (``reserve``)
+    once, so the staged rows, the snapshot and the outcomes all start from it.
     """
-    store = store or InMemoryPlan()
+    store = store or RunStore(new_run_folder(tables.spark, "warranty_provision_run"))
     today = store.keep(apply_skips(project_reserve_today(tables, ctx, filters), ctx, skip_projects, halt_on), "reserve")
     staged = provision_rows(today, tables.ref_codes, ctx)
     snapshot, actions = staging_upsert(tables.interface_rows, staged, ctx)
@@ -243,7 +244,7 @@ def reserve_rerun_check(tables: Tables, ctx: RunContext, store=None) -> DataFram
     The first run's staged rows are marked CREATED (as a clean import leaves
     them) and the reserve is evaluated again on that snapshot.
     """
-    store = store or InMemoryPlan()
+    store = store or RunStore(new_run_folder(tables.spark, "reserve_rerun_check"))
     first = warranty_provision_run(tables, ctx, store=store)
     posted_refs = first.actions.select("orig_transaction_reference").withColumn("_posted", F.lit(True))
     after_import = first.interface_rows.join(posted_refs, "orig_transaction_reference", "left").withColumn(

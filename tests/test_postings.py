@@ -154,3 +154,32 @@ def test_restart_stages_nothing_and_moves_every_pending_row(spark, request, fold
         ref for ref, r in before.items() if r["transaction_source"] == "Warranty Provision"}
     outbound_ids = [r["txn_interface_id"] for r in result.outbound.collect()]
     assert len(outbound_ids) == len(set(outbound_ids))
+
+
+@pytest.mark.parametrize("source", ["Warranty Provision", "Warranty Cost"])
+def test_run_outcomes_and_diagnostics_agree(spark, sf_small, source):
+    from ledgerflow.plans.run import warranty_run
+
+    t = tables(spark, sf_small)
+    run = warranty_run(t, RunContext(), source)
+    outcomes = {r["project_id"]: r.asDict() for r in run.outcomes.collect()}
+    numbers = {r["project_id"]: r["project_number"] for r in t.projects.collect()}
+    pending = {(r["project_id"]) for r in t.interface_rows.collect()
+               if r["status"] in ("ELIGIBLE", "READY") and r["transaction_source"] == source}
+    diagnostics = run.diagnostics.collect()
+    stages = Counter((d["project_id"], d["stage"]) for d in diagnostics)
+    assert max(stages.values()) == 1
+    assert {p for p, s in stages if s == "SELECT"} == set(outcomes)
+    for d in diagnostics:
+        assert numbers[d["project_id"]] in d["message"]
+        if d["stage"] == "SELECT":
+            assert d["outcome"] == outcomes[d["project_id"]]["outcome"]
+    posted = {p for p, o in outcomes.items() if o["outcome"] == "POST"}
+    assert {p for p, s in stages if s == "POST"} == posted
+    for p, o in outcomes.items():
+        if p in pending:
+            assert o["outcome"] == "PENDING"
+        if o["outcome"] == "POST":
+            assert o["transfer_status"] in ("READY", "ERROR") and o["amount"] is not None
+        else:
+            assert o["amount"] is None and o["transfer_status"] is None
