@@ -34,6 +34,15 @@ def project_reserve_today(spark: SparkSession, data_dir: str, project_number: st
     return typed(today, RESERVE_COLUMNS)
 
 
+def reserve_by_product_line(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
+    """Today's reserve per operating unit and product line, for review before posting."""
+    t = tables(spark, data_dir)
+    c = context(**ctx)
+    summary = PV.reserve_by_product_line(PV.project_reserve_today(t, c), t.projects, t.ref_codes, c)
+    return typed(summary, "unit_short_name string, product_line string, n_projects bigint, n_post bigint, "
+                          "reserve_to_post decimal(18,2)")
+
+
 def provision_outcomes(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     """Why each eligible project posts a reserve or not."""
     return PV.project_reserve_today(tables(spark, data_dir), context(**ctx)).select("project_id", "outcome")

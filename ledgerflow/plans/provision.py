@@ -18,8 +18,8 @@ from ledgerflow.functions.columns import (
     MONEY, number_text, period_label, provision_comment, reserve_amount, text_or_empty, week_ending, zero_money,
 )
 from ledgerflow.operators import measures as M
-from ledgerflow.operators.enrichment import with_project_org
-from ledgerflow.operators.projects import eligible_projects, warranty_task
+from ledgerflow.operators.enrichment import project_class_code, with_project_org
+from ledgerflow.operators.projects import eligible_projects, operating_units, warranty_task
 from ledgerflow.operators.staging import ELIGIBLE, interface_layout, staging_upsert
 from ledgerflow.session import new_run_folder
 from ledgerflow.sinks import RunStore
@@ -123,6 +123,23 @@ def project_reserve_today(tables: Tables, ctx: RunContext, filters: ProjectFilte
     )
 
 
+def reserve_by_product_line(today: DataFrame, projects: DataFrame, ref_codes: DataFrame, ctx: RunContext) -> DataFrame:
+    """Today's reserve per operating unit and product line class, for review before a run posts it.
+
+    One row per (unit, product line) holding eligible projects; projects
+    without a single class of the category group under a NULL product line.
+    reserve_to_post sums the reserve of POST projects (0.00 when none posts).
+    """
+    classes = projects.select("project_id", project_class_code(ctx.product_line_category).alias("product_line"))
+    scoped = today.join(classes, "project_id", "left").join(operating_units(ref_codes), "org_id", "left")
+    posts = F.col("outcome") == F.lit("POST")
+    return scoped.groupBy("unit_short_name", "product_line").agg(
+        F.count(F.lit(1)).alias("n_projects"),
+        F.count_if(posts).alias("n_post"),
+        F.coalesce(F.sum(F.when(posts, F.col("reserve"))), zero_money()).cast(MONEY).alias("reserve_to_post"),
+    )
+
+
 def halt_after_first(outcomes: DataFrame, failed: Column) -> DataFrame:
     """Projects after the first one matching ``failed``, in project id order, become HALTED.
 
