@@ -77,6 +77,11 @@ def booked_reserve_by_period(spark: SparkSession, data_dir: str, source: str = "
     return M.booked_reserve_by_period(tables(spark, data_dir).interface_rows, source)
 
 
+def cost_reclass_history(spark: SparkSession, data_dir: str, source: str = "Warranty Cost") -> DataFrame:
+    """Warranty cost already moved by created cost postings, per project and accounting period."""
+    return M.cost_reclass_history(tables(spark, data_dir).interface_rows, source)
+
+
 def project_cost_total(spark: SparkSession, data_dir: str, source: str = "Warranty Cost",
                        first_type: str = "Warranty Charge") -> DataFrame:
     """Project cost not yet reclassified by the cost job."""

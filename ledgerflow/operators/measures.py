@@ -311,6 +311,27 @@ def booked_reserve_by_period(interface_rows: DataFrame, source: str = "Warranty
     )
 
 
+def cost_reclass_history(interface_rows: DataFrame, source: str = "Warranty Cost",
+                         first_type: str = "Warranty Charge", second_type: str = "Warranty Offset") -> DataFrame:
+    """Warranty cost already moved by created cost postings, per project and period label.
+
+    ``charged`` sums the first-type legs, ``offset`` the second-type legs and
+    ``net`` both (0 when every pair balanced); rows of other types are left
+    out. A grouped aggregate with partial aggregation before the shuffle.
+    """
+    created = interface_rows.where(
+        (F.col("status") == F.lit("CREATED")) & (F.col("transaction_source") == F.lit(source))
+        & F.col("expenditure_type").isin(first_type, second_type)
+    )
+    first = F.col("expenditure_type") == F.lit(first_type)
+    return created.groupBy("project_id", F.col("attribute8").alias("period")).agg(
+        money_sum(F.when(first, F.col("raw_cost"))).alias("charged"),
+        money_sum(F.when(~first, F.col("raw_cost"))).alias("offset"),
+        money_sum("raw_cost").alias("net"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
 def project_cost_total(items: DataFrame, source: str, first_type: str) -> DataFrame:
     """Project cost not yet reclassified by the cost job.
 
