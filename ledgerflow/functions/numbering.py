@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checkpoint_root
+from ledgerflow.session import new_run_folder
 
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -25,12 +25,12 @@ def assign_positions(df: DataFrame, order: Sequence[str | Column], position: str
     """Add ``position``: the 1-based rank of each row in ``order`` (ascending, NULLs first).
 
     ``order`` must be a total order (end it with a unique column) for the
-    result not to depend on partitioning. The numbered rows are checkpointed
-    to the shared checkpoint folder, so the range bounds and the per-partition
-    numbering are fixed once and survive a lost executor.
+    result not to depend on partitioning. The rows with their partition and
+    in-partition index are written as Parquet under the shared checkpoint
+    folder and read back, so the range bounds and the per-partition numbering
+    are fixed once and survive a lost executor.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_cols = [c.asc_nulls_first() for c in order_cols]
     numbered = (
@@ -38,8 +38,10 @@ def assign_positions(df: DataFrame, order: Sequence[str | Column], position: str
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(_PARTITION_SHIFT))
-        .checkpoint(eager=True)
     )
+    path = new_run_folder(spark, "positions")
+    numbered.write.parquet(path)
+    numbered = spark.read.parquet(path)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
