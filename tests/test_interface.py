@@ -151,3 +151,26 @@ def test_import_reconcile_matches_brute_force(spark, request, folder):
                                if r["outbound_txn_interface_id"] is not None})
     failed = {(r["transaction_source"], r["batch_name"]) for r in rows_df.collect() if r["outbound_status_code"] == "R"}
     assert not purged & failed
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_outbound_export_matches_brute_force(spark, request, folder):
+    from ledgerflow.operators.staging import OUTBOUND_COLUMNS, outbound_export
+
+    rows_df = read_table(spark, request.getfixturevalue(folder), "interface_rows")
+    rows = [r.asDict() for r in rows_df.collect()]
+    failed = {(r["transaction_source"], r["batch_name"]) for r in rows if r["status"] == "ERROR"}
+    expected = sorted((r for r in rows if r["status"] == "ELIGIBLE"
+                       and (r["transaction_source"], r["batch_name"]) not in failed), key=_sort_key)
+    start = max([0] + [r[c] for r in rows for c in ("outbound_txn_interface_id", "interface_id") if r[c] is not None])
+    out = {r["orig_transaction_reference"]: r.asDict() for r in outbound_export(rows_df).collect()}
+    assert list(outbound_export(rows_df).columns) == OUTBOUND_COLUMNS
+    assert set(out) == {r["orig_transaction_reference"] for r in expected}
+    ids = [out[r["orig_transaction_reference"]]["txn_interface_id"] for r in expected]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids) and all(i > start for i in ids)
+    for r in expected:
+        row = out[r["orig_transaction_reference"]]
+        for c in OUTBOUND_COLUMNS:
+            if c == "txn_interface_id":
+                continue
+            assert row[c] == (None if c in {f"attribute{i}" for i in range(3, 8)} else r[c]), c
