@@ -11,7 +11,7 @@ from ledgerflow.operators import enrichment as E
 from ledgerflow.operators import staging as S
 from ledgerflow.plans.reconcile import import_reconcile as reconcile
 from ledgerflow.plans.transfer import batch_transfer as transfer
-from ledgerflow.sinks import write_table
+from ledgerflow.sinks import RunStore, write_table
 
 
 def retry_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +149,9 @@ def batch_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_reconcile(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     """Fold import results into the interface rows; writes the snapshot and the purged outbound table."""
     t = tables(spark, data_dir)
-    result = reconcile(t.interface_rows, t.run_requests, t.expenditure_items, t.lookups, context(**ctx))
     folder = run_folder(spark, "import_reconcile")
-    write_table(result.interface_rows, folder, "interface_rows")
+    result = reconcile(t.interface_rows, t.run_requests, t.expenditure_items, t.lookups, context(**ctx),
+                       store=RunStore(folder))
     write_table(result.outbound, folder, "outbound")
     return write_table(typed(result.results, "orig_transaction_reference bigint, batch_name string, status string, "
                                              "transaction_status_code string, transaction_rejection_code string, "
