@@ -86,3 +86,19 @@ def test_reserve_scans_are_pruned_and_filtered(spark, sf_small):
         read = re.search(r"ReadSchema: struct<(.*)>", block).group(1)
         assert "cost_lines" not in read and "expenditure_comment" not in read
         assert "EqualTo(expenditure_type,Reserve)" in block
+
+
+@pytest.mark.parametrize("name", ["reserve", "cost_total", "accounts"])
+def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
+    from collections import Counter
+
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            df = plans(spark, odd_dir)[name]
+            results.append(Counter(tuple(r) for r in df.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and sum(results[0].values()) > 0
