@@ -49,19 +49,20 @@ def cost_budget_sums(versions: DataFrame, tasks: DataFrame) -> DataFrame:
 def budget_sums(versions: DataFrame, tasks: DataFrame, revenue_type: str = "AR") -> DataFrame:
     """Both budgets per project in one pass over its latest baselined versions.
 
-    cost_budget sums the lines of AC versions on the project's task in
-    ``tasks`` (project_id, task_id), inside each version's row; revenue_budget
-    sums the header revenue of ``revenue_type`` versions. NULL where the
-    project has no such version.
+    Only projects with a task in ``tasks`` (project_id, task_id) are
+    measured, so the versions of other projects are dropped before the
+    aggregation. cost_budget sums the lines of AC versions on that task,
+    inside each version's row; revenue_budget sums the header revenue of
+    ``revenue_type`` versions. NULL where the project has no such version.
     """
     latest = latest_baseline(versions).where(F.col("budget_type_code").isin("AC", revenue_type))
-    keyed = latest.join(tasks.where(F.col("task_id").isNotNull()), "project_id", "left")
+    keyed = latest.join(tasks.where(F.col("task_id").isNotNull()), "project_id")
     on_task = F.aggregate(
         F.filter("lines", lambda line: line["task_id"] == F.col("task_id")),
         F.lit(Decimal("0.00")).cast(WIDE_MONEY),
         lambda acc, line: (acc + F.coalesce(line["raw_cost"], zero_money())).cast(WIDE_MONEY),
     )
-    is_cost = (F.col("budget_type_code") == F.lit("AC")) & F.col("task_id").isNotNull()
+    is_cost = F.col("budget_type_code") == F.lit("AC")
     is_revenue = F.col("budget_type_code") == F.lit(revenue_type)
     return keyed.groupBy("project_id").agg(
         F.sum(F.when(is_cost, on_task)).cast(MONEY).alias("cost_budget"),

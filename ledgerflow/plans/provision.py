@@ -19,7 +19,7 @@ from ledgerflow.functions.columns import (
 )
 from ledgerflow.operators import measures as M
 from ledgerflow.operators.enrichment import project_class_code, with_project_org
-from ledgerflow.operators.projects import eligible_projects, operating_units, warranty_task
+from ledgerflow.operators.projects import eligible_projects, operating_units, warranty_task_id
 from ledgerflow.operators.staging import ELIGIBLE, interface_layout, staging_upsert
 from ledgerflow.session import new_run_folder
 from ledgerflow.sinks import RunStore
@@ -48,9 +48,11 @@ def provision_measures(tables: Tables, ctx: RunContext, filters: ProjectFilters
     eligible = eligible_projects(
         projects, tables.ref_codes, tables.lookups, ctx.provision_lookup_type, ctx,
         filters.project_number, filters.project_type, filters.unit,
-    ).select("project_id", "project_number", "project_type", "org_id", "carrying_out_organization_id")
-    task = warranty_task(projects, ctx.task_number)
-    budgets = M.budget_sums(tables.budget_versions, task)
+    ).select(
+        "project_id", "project_number", "project_type", "org_id", "carrying_out_organization_id",
+        warranty_task_id(ctx.task_number).alias("task_id"),
+    )
+    budgets = M.budget_sums(tables.budget_versions, eligible.select("project_id", "task_id"))
     pa = M.project_revenue_sums(tables.draft_revenues, tables.lookups)
     ar = M.invoice_revenue(tables.invoices, tables.ref_codes, tables.lookups, ctx)
     own = M.own_revenue(projects, pa, ar)
@@ -61,8 +63,7 @@ def provision_measures(tables: Tables, ctx: RunContext, filters: ProjectFilters
 
     z = zero_money()
     joined = (
-        eligible.join(task, "project_id", "left")
-        .join(budgets, "project_id", "left")
+        eligible.join(budgets, "project_id", "left")
         .join(own, "project_id", "left")
         .join(child, "project_id", "left")
         .join(booked, ["org_id", "project_id", "task_id"], "left")
