@@ -50,6 +50,7 @@ def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_job_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job name of each expenditure item (NULL when the job id names no single job)."""
     t = tables(spark, data_dir)
     return E.with_job_name(_items(spark, data_dir, "expenditure_item_id", "job_id"), t.ref_codes).select(
         "expenditure_item_id", "job_name"
@@ -57,12 +58,14 @@ def item_job_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_error_description(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
+    """Description of each item's cost distribution rejection code, from codes active on the run day."""
     t = tables(spark, data_dir)
     items = _items(spark, data_dir, "expenditure_item_id", "cost_dist_rejection_code")
     return E.with_cost_error(items, t.lookups, context(**ctx)).select("expenditure_item_id", "cost_error")
 
 
 def item_task_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task number of each expenditure item, looked up over every project's tasks."""
     t = tables(spark, data_dir)
     return E.with_task_number(_items(spark, data_dir, "expenditure_item_id", "task_id"), t.projects).select(
         "expenditure_item_id", "task_number"
@@ -70,30 +73,35 @@ def item_task_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_number_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory item number of each expenditure item, by item and the item's operating unit."""
     t = tables(spark, data_dir)
     items = _items(spark, data_dir, "expenditure_item_id", "inventory_item_id", "org_id")
     return E.with_item_number(items, t.ref_codes).select("expenditure_item_id", "item_number")
 
 
 def item_wip_resource(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work-in-process resource code of each expenditure item."""
     t = tables(spark, data_dir)
     items = _items(spark, data_dir, "expenditure_item_id", "wip_resource_id")
     return E.with_wip_resource(items, t.ref_codes).select("expenditure_item_id", "wip_resource")
 
 
 def item_po_line_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase order line number of each expenditure item, as text."""
     t = tables(spark, data_dir)
     items = _items(spark, data_dir, "expenditure_item_id", "po_line_id")
     return E.with_po_line_number(items, t.ref_codes).select("expenditure_item_id", "po_line_number")
 
 
 def incurred_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full name of the person who incurred each item (NULL when the person has several rows)."""
     t = tables(spark, data_dir)
     items = _items(spark, data_dir, "expenditure_item_id", "incurred_by_person_id")
     return E.with_person_name(items, t.people).select("expenditure_item_id", "person_name")
 
 
 def item_party_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person (linkage ST, OT, PJ) or supplier named on each expenditure item."""
     t = tables(spark, data_dir)
     items = _items(spark, data_dir, "expenditure_item_id", "incurred_by_person_id", "vendor_id",
                    "system_linkage_function")
