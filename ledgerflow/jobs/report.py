@@ -70,6 +70,14 @@ def _write_xml(spark: SparkSession, written: DataFrame, folder: str) -> str:
     return write_document(spark, RP.xml_head(), records, RP.xml_tail(), folder, "report_xml")
 
 
+def report_totals(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,
+                  date_to: dt.date | None = LAST_DAY, project_number: str | None = None,
+                  project_type: str | None = None, unit: str | None = None, **ctx) -> DataFrame:
+    """Per project and currency, the number of distinct report rows and their summed cost amount."""
+    report = _report(spark, data_dir, date_from, date_to, project_number, project_type, unit, **ctx)
+    return RP.report_totals(report)
+
+
 def expenditure_report_xml(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,
                            date_to: dt.date | None = LAST_DAY, project_number: str | None = None,
                            project_type: str | None = None, unit: str | None = None, **ctx) -> DataFrame:

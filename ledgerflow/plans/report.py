@@ -142,6 +142,19 @@ def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters,
     return enrich_lines(_lines(tables, scope, rng, collapse_copies=False), tables, ctx).distinct()
 
 
+def report_totals(report: DataFrame) -> DataFrame:
+    """Per project and line currency: the report's distinct rows and their summed cost amount.
+
+    The footer a reader checks the XML against. A grouped aggregate with
+    partial aggregation, so a project with most of the lines is reduced in
+    every task before the shuffle.
+    """
+    return report.groupBy("project_number", "currency").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("cost_amount").cast("decimal(18,2)").alias("cost_amount"),
+    )
+
+
 def report_union(direct: DataFrame, child: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
     """Distinct union of enriched direct and child lines over the 28 output columns."""
     return enrich_lines(direct.unionByName(child), tables, ctx).distinct()
