@@ -87,23 +87,24 @@ def is_plain_number(c: str | Column) -> Column:
 
 
 def parse_amount(c: str | Column) -> Column:
-    """Amount text as decimal(18,2): NULL or blank reads as 0, malformed as NULL.
+    """Amount text as decimal(18,2): NULL reads as 0, malformed text as NULL.
 
     The text is read exactly and rounded once to cents, halves away from zero.
     """
-    t = blank_as_null(c)
-    parsed = t.try_cast("decimal(38,12)")
-    return (
-        F.when(t.isNull(), F.lit(Decimal("0.00")).cast(MONEY))
-        .when(t.rlike(PLAIN_NUMBER), F.round(parsed, 2).cast(MONEY))
-        .otherwise(F.lit(None).cast(MONEY))
-    )
+    return F.round(exact_amount(c), 2).try_cast(MONEY)
+
+
+def exact_amount(c: str | Column) -> Column:
+    """Amount text with all its decimals, for sums that are rounded afterwards: NULL reads as 0, malformed text as NULL."""
+    t = F.trim(col_(c))
+    parsed = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("decimal(28,10)"))
+    fits = F.round(parsed, 2).try_cast(MONEY).isNotNull()
+    return F.when(t.isNull(), F.lit(0).cast("decimal(28,10)")).when(fits, parsed)
 
 
 def amount_malformed(c: str | Column) -> Column:
-    """True when amount text is present but is not a plain decimal number."""
-    t = blank_as_null(c)
-    return t.isNotNull() & ~F.coalesce(t.rlike(PLAIN_NUMBER), F.lit(False))
+    """True when amount text is present but is not a plain decimal number, as empty text, or too large for money."""
+    return exact_amount(c).isNull()
 
 
 def normalise_code(c: str | Column, default: str = "X") -> Column:

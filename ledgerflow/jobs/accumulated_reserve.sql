@@ -1,10 +1,10 @@
 -- Created postings plus manual items per posting key, each part rounded to cents.
 WITH created AS (
   SELECT org_id, project_id, task_id, expenditure_type, transaction_source,
-    round(sum(CASE WHEN nullif(trim(attribute10), '') IS NULL THEN 0
+    round(sum(CASE WHEN attribute10 IS NULL THEN 0
                    WHEN regexp_full_match(trim(attribute10), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                   THEN round(CAST(trim(attribute10) AS DECIMAL(38,12)), 2) ELSE 0 END), 2) AS posted,
-    bool_or(nullif(trim(attribute10), '') IS NOT NULL
+                   THEN CAST(trim(attribute10) AS DECIMAL(28,10)) ELSE 0 END), 2) AS posted,
+    bool_or(attribute10 IS NOT NULL
             AND NOT regexp_full_match(trim(attribute10), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) AS bad
   FROM interface_rows WHERE status = 'CREATED'
   GROUP BY ALL),

@@ -1,7 +1,7 @@
 -- The 28-column report of selected projects and their children, items dated 2023-01-01 to 2025-03-06,
 -- rows equal in all 28 columns once.
 WITH unit AS (
-  SELECT code_id AS org_id, CASE WHEN count(*) = 1 THEN max(code) END AS unit_short_name
+  SELECT code_id AS org_id, min(code) AS unit_short_name
   FROM ref_codes WHERE kind = 'OPERATING_UNIT' GROUP BY code_id),
 items AS (
   SELECT * FROM expenditure_items

@@ -72,11 +72,15 @@ def batch_error_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbound_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible postings of batches without a failed row, as outbound rows; appends them."""
-    t = tables(spark, data_dir)
-    out = S.outbound_export(t.interface_rows)
+    """Eligible postings of batches without a failed row, as outbound rows.
+
+    Writes the whole outbound table, the rows held before and the new ones, and
+    returns the new ones.
+    """
+    rows = tables(spark, data_dir).interface_rows
     folder = run_folder(spark, "outbound_export")
-    written = write_table(out, folder, "outbound")
+    written = write_table(S.outbound_export(rows), folder, "exported")
+    write_table(S.outbound_snapshot(rows).unionByName(written), folder, "outbound")
     return written.select("orig_transaction_reference", "batch_name", "attribute3", "txn_interface_id")
 
 
@@ -139,8 +143,8 @@ def apply_rejections(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
 
 def batch_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export eligible rows all or nothing per batch; writes outbound and the new snapshot."""
-    result = transfer(tables(spark, data_dir).interface_rows)
     folder = run_folder(spark, "batch_transfer")
+    result = transfer(tables(spark, data_dir).interface_rows, RunStore(folder))
     write_table(result.interface_rows, folder, "interface_rows")
     write_table(result.outbound, folder, "outbound")
     return write_table(result.results.drop("project_id"), folder, "results")

@@ -13,10 +13,9 @@ from ledgerflow.operators import items as I
 from ledgerflow.sinks import write_table
 from ledgerflow.sources.tables import item_cost_lines, unique_items
 
-# The span of the item data by default: every item from the first day of the
-# ledger to the run date.
-FIRST_DAY = dt.date(2023, 1, 1)
-LAST_DAY = dt.date(2025, 3, 6)
+# Without dates from the caller, every item is in range.
+FIRST_DAY = dt.date.min
+LAST_DAY = dt.date.max - dt.timedelta(days=1)  # the range ends before the day after
 
 
 def _items(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

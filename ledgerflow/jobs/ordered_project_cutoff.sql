@@ -1,6 +1,6 @@
 -- Outcomes with every project after the first failed one (in id order) halted.
 WITH unit AS (
-  SELECT code_id AS org_id, CASE WHEN count(*) = 1 THEN max(code) END AS unit_short_name
+  SELECT code_id AS org_id, min(code) AS unit_short_name
   FROM ref_codes WHERE kind = 'OPERATING_UNIT' GROUP BY code_id),
 eligible AS (
   SELECT p.project_id, p.project_number, p.org_id, p.tasks
@@ -51,10 +51,10 @@ ar AS (
   GROUP BY i.org_id, i.project_number),
 created AS (
   SELECT org_id, project_id, task_id,
-    round(sum(CASE WHEN nullif(trim(attribute10), '') IS NULL THEN 0
+    round(sum(CASE WHEN attribute10 IS NULL THEN 0
                    WHEN regexp_full_match(trim(attribute10), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                   THEN round(CAST(trim(attribute10) AS DECIMAL(38,12)), 2) ELSE 0 END), 2) AS posted,
-    bool_or(nullif(trim(attribute10), '') IS NOT NULL
+                   THEN CAST(trim(attribute10) AS DECIMAL(28,10)) ELSE 0 END), 2) AS posted,
+    bool_or(attribute10 IS NOT NULL
             AND NOT regexp_full_match(trim(attribute10), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) AS bad
   FROM interface_rows
   WHERE status = 'CREATED' AND expenditure_type = 'Reserve' AND transaction_source = 'Warranty Provision'

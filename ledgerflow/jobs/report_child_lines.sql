@@ -1,6 +1,6 @@
 -- Cost lines of child projects whose selected parent has an item in 2023-01-01 to 2025-03-06.
 WITH unit AS (
-  SELECT code_id AS org_id, CASE WHEN count(*) = 1 THEN max(code) END AS unit_short_name
+  SELECT code_id AS org_id, min(code) AS unit_short_name
   FROM ref_codes WHERE kind = 'OPERATING_UNIT' GROUP BY code_id),
 supplier AS (
   SELECT code_id, CASE WHEN count(*) = 1 THEN max(name) END AS name

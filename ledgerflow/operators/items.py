@@ -40,8 +40,8 @@ def date_in_range(c: str, date_from: dt.date | None, date_to: dt.date | None):
     """
     if date_from is None or date_to is None:
         return F.lit(False)
-    lo = F.lit(date_from.strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz")
-    hi = F.lit((date_to + dt.timedelta(days=1)).strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz")
+    lo = F.lit(f"{date_from.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(date_to + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     return (F.col(c) >= lo) & (F.col(c) < hi)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
-from ledgerflow.functions.columns import MONEY, WIDE_MONEY, amount_malformed, parse_amount, zero_money
+from ledgerflow.functions.columns import MONEY, WIDE_MONEY, amount_malformed, exact_amount, zero_money
 from ledgerflow.functions.lookups import active_raw
 from ledgerflow.operators.projects import subproject_links, warranty_task
 from ledgerflow.sources.tables import ref_kind, unique_drafts, unique_items
@@ -287,7 +287,7 @@ def accumulated_reserve(interface_rows: DataFrame, items: DataFrame, projects: D
     created = interface_rows.where(
         (F.col("status") == F.lit("CREATED")) & _key_filter(expenditure_type, source)
     ).groupBy(*POSTING_KEY).agg(
-        F.round(F.sum(F.coalesce(parse_amount("attribute10"), zero_money())), 2).cast(MONEY).alias("_posted"),
+        F.coalesce(F.round(F.sum(exact_amount("attribute10")), 2), F.lit(0)).cast(MONEY).alias("_posted"),
         F.max(amount_malformed("attribute10")).alias("_bad"),
     )
     manual = manual_reserve_items(items, projects, expenditure_type, source).groupBy(*POSTING_KEY).agg(
@@ -307,7 +307,7 @@ def booked_reserve_by_period(interface_rows: DataFrame, source: str = "Warranty
     """Booked reserve per project and period label from created postings of ``source``."""
     created = interface_rows.where((F.col("status") == F.lit("CREATED")) & (F.col("transaction_source") == F.lit(source)))
     return created.groupBy("project_id", F.col("attribute8").alias("period")).agg(
-        F.round(F.sum(F.coalesce(parse_amount("attribute10"), zero_money())), 2).cast(MONEY).alias("booked"),
+        F.coalesce(F.round(F.sum(exact_amount("attribute10")), 2), F.lit(0)).cast(MONEY).alias("booked"),
         F.count_if(amount_malformed("attribute10")).alias("bad_rows"),
     )
 

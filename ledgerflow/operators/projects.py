@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import code_token
-from ledgerflow.functions.lookups import active_raw, exactly_one
+from ledgerflow.functions.lookups import active_raw
 from ledgerflow.sources.tables import project_tasks, ref_kind
 
 
@@ -21,9 +21,18 @@ def optional_equal(c: str, value: str | None) -> Column:
 
 
 def operating_units(ref_codes: DataFrame) -> DataFrame:
-    """org_id -> unit short name, for orgs named by exactly one unit row."""
-    units = ref_kind(ref_codes, "OPERATING_UNIT").select(F.col("code_id").alias("org_id"), F.col("code").alias("unit_short_name"))
-    return exactly_one(units, ["org_id"], ["unit_short_name"])
+    """One row per org: its unit short name (the first, if rows differ) and all its names.
+
+    The reference codes may repeat a unit's row, with the same or another name.
+    """
+    units = ref_kind(ref_codes, "OPERATING_UNIT").where(F.col("code").isNotNull())
+    return units.groupBy(F.col("code_id").alias("org_id")).agg(
+        F.min("code").alias("unit_short_name"), F.collect_set("code").alias("unit_names"))
+
+
+def of_unit(unit: str | None) -> Column:
+    """Whether one of an org's unit names is ``unit``; any will do when that is None."""
+    return F.lit(True) if unit is None else F.array_contains("unit_names", F.lit(unit))
 
 
 def project_selection(projects: DataFrame, ref_codes: DataFrame, project_number: str | None = None,
@@ -33,7 +42,7 @@ def project_selection(projects: DataFrame, ref_codes: DataFrame, project_number:
     return (
         projects.where(optional_equal("project_number", project_number) & optional_equal("project_type", project_type))
         .join(units, "org_id")
-        .where(optional_equal("unit_short_name", unit))
+        .where(of_unit(unit))
     )
 
 
@@ -50,14 +59,16 @@ def eligible_projects(projects: DataFrame, ref_codes: DataFrame, lookups: DataFr
     types = ref_kind(ref_codes, "PROJECT_TYPE").select(F.col("code").alias("project_type"), "org_id")
     listed = lookups.where(
         (F.col("lookup_type") == F.lit(lookup_type)) & (F.col("enabled_flag") == F.lit("Y")) & active_raw(ctx)
-    ).select(F.col("meaning").alias("project_type"), code_token("lookup_code", 1).alias("unit_short_name"))
+    ).select(F.col("meaning").alias("project_type"), code_token("lookup_code", 1).alias("listed_unit"))
     selected = project_selection(
         projects.where((F.col("project_status_code") == F.lit("APPROVED")) & (F.col("template_flag") == F.lit("N"))),
         ref_codes, project_number, project_type, unit,
     )
     return (
         selected.join(types, ["project_type", "org_id"], "left_semi")
-        .join(listed, ["project_type", "unit_short_name"], "left_semi")
+        .join(listed.withColumnRenamed("project_type", "listed_type"),
+              (F.col("project_type") == F.col("listed_type")) & F.expr("array_contains(unit_names, listed_unit)"), "left_semi")
+        .drop("unit_names")
     )
 
 

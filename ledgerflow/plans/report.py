@@ -20,7 +20,7 @@ from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import report_date_label
 from ledgerflow.operators import enrichment as E
 from ledgerflow.operators.items import date_in_range
-from ledgerflow.operators.projects import operating_units, optional_equal, project_selection
+from ledgerflow.operators.projects import of_unit, operating_units, project_selection
 from ledgerflow.plans.provision import ProjectFilters
 from ledgerflow.sources.tables import Tables, unique_items
 
@@ -68,7 +68,7 @@ def child_projects(tables: Tables, filters: ProjectFilters, rng: ReportRange) ->
         _items_in_range(tables.expenditure_items, rng).select("project_id"), "project_id", "left_semi"
     ).select(F.col("project_number").alias("parent_project_number"))
     units = operating_units(tables.ref_codes)
-    children = tables.projects.join(units, "org_id").where(optional_equal("unit_short_name", filters.unit))
+    children = tables.projects.join(units, "org_id").where(of_unit(filters.unit))
     return children.join(with_items, "parent_project_number", "left_semi").select("project_id")
 
 

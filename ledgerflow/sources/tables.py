@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.schemas import TABLE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str, exists=os.path.exists) -> str:
     """``<root>/<name>.parquet`` if present, else ``<root>/<name>``."""
     candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    return candidate if exists(candidate) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one input table with its fixed schema, on any file system Spark reads."""
+
+    def exists(path: str) -> bool:
+        jvm = spark.sparkContext._jvm
+        found = jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name, exists))
 
 
 class Tables:

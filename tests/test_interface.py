@@ -70,7 +70,10 @@ def test_batch_transfer_matches_brute_force(spark, request, folder):
     assert sorted(r["txn_interface_id"] for r in exported_rows) == ids
     assert all(r[f"attribute{i}"] is None for r in exported_rows for i in range(3, 8))
     assert "status" not in result.outbound.columns
-    held = sorted(r["outbound_txn_interface_id"] for r in rows if r["outbound_txn_interface_id"] is not None)
+    batch = lambda r: (r["transaction_source"], r["batch_name"])
+    failed = {batch(r) for r in rows if expected.get(r["orig_transaction_reference"], ("",))[0] == "ERROR"}
+    held = sorted(r["outbound_txn_interface_id"] for r in rows
+                  if r["outbound_txn_interface_id"] is not None and batch(r) not in failed)
     assert sorted(r["txn_interface_id"] for r in result.outbound.collect()) == sorted(held + ids)
 
     snapshot = {r["orig_transaction_reference"]: r for r in result.interface_rows.collect()}
@@ -149,7 +152,8 @@ def test_import_reconcile_matches_brute_force(spark, request, folder):
     purged = {(r["transaction_source"], r["batch_name"]) for r in result.outbound.collect()}
     assert len(purged) <= len({(r["transaction_source"], r["batch_name"]) for r in rows_df.collect()
                                if r["outbound_txn_interface_id"] is not None})
-    failed = {(r["transaction_source"], r["batch_name"]) for r in rows_df.collect() if r["outbound_status_code"] == "R"}
+    imported = {(r["argument1"], r["argument2"]) for r in requests_df.collect() if r["program"] == "TXN_IMPORT"}
+    failed = {(r["transaction_source"], r["batch_name"]) for r in rows_df.collect() if r["outbound_status_code"] == "R"} & imported
     assert not purged & failed
 
 
