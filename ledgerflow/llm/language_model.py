@@ -22,7 +22,7 @@ from ledgerflow.llm.common import in_fold, read_table, stored
 from ledgerflow.llm.pitman_yor import CONTEXT_MASK, CONTEXTS, Totals, WordRange
 from ledgerflow.llm.words import text_slices, word_hashes
 
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 1_500_000
 SWEEPS, KEPT = 3, 2  # Gibbs sweeps, and how many of the last ones predictions are averaged over
 END = np.uint64(0x5DEECE66D5DEECC0)  # stands for the end of a text
 FOLDS, HELD_OUT = 7, 2

@@ -9,6 +9,7 @@ the passages are compared shingle by shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 AGREEING = 3  # hash functions, of 6, whose windows must overlap
+SLICE_BYTES = 1 << 20
 ROUND = 64  # passages are fetched in multiples of so many shingles, so that copies ask for the same ones
 GAP = 3 * SHINGLE_WORDS  # unshared shingles in a row that end a passage
 
@@ -36,7 +38,7 @@ def _windows(documents: DataFrame, width: int, ranges: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 hashes, first = shingle_hashes(*word_hashes(part.column("text")), SHINGLE_WORDS)
                 found = compact_windows(hashes, first, part.column("doc_id").to_numpy(), width)
                 found = found[np.argsort(found["key"])]
@@ -55,8 +57,11 @@ def _partners(windows: np.ndarray, width: int) -> list[int]:
     never needed as a partner, so few stay to be looked through.
     """
     out, reach, key = [], [], None
-    columns = (windows["key"], windows["doc"], np.minimum(windows["left"], width), np.minimum(windows["right"], width))
-    for i, (now, doc, left, right) in enumerate(zip(*(c.tolist() for c in columns))):
+    parts = (windows[at : at + 20_000] for at in range(0, len(windows), 20_000))  # as Python numbers they take much memory
+    rows = chain.from_iterable(
+        zip(w["key"].tolist(), w["doc"].tolist(), np.minimum(w["left"], width).tolist(), np.minimum(w["right"], width).tolist())
+        for w in parts)
+    for i, (now, doc, left, right) in enumerate(rows):
         if now != key:
             key, reach = now, []
         partner, needed = -1, True
@@ -170,7 +175,8 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
     """
     width = min_words - SHINGLE_WORDS + 1
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # set with the size of the data
+    # the partition count is set with the size of the data; a task takes several ranges, one after the other
+    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = _windows(texts, width, ranges).groupBy("range").applyInArrow(_links(width), LINK)
     ordered = links.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "start")
     spans = ordered.mapInArrow(overlaps(width, AGREEING), SPANS)
@@ -188,8 +194,9 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
         for batch in batches:
             for part in text_slices(batch):
                 hashes, first = shingle_hashes(*word_hashes(part.column("text")), SHINGLE_WORDS)
+                short = hashes.astype(np.uint32)  # enough to compare two passages
                 rows = [
-                    (doc, s["start"], s["end"], hashes[a:b][s["start"] : s["end"]].tobytes())
+                    (doc, s["start"], s["end"], short[a:b][s["start"] : s["end"]].tobytes())
                     for doc, spans, a, b in zip(part.column("doc_id").to_pylist(), part.column("spans").to_pylist(), first, first[1:])
                     for s in spans
                 ]
@@ -209,7 +216,7 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
             rows = [
                 (doc, other, start + a, b - a + SHINGLE_WORDS - 1, share)
                 for doc, other, start, x, y in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source_id", "start", "shingles", "source_shingles")))
-                for a, b, share in shared_passages(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), width, similarity)
+                for a, b, share in shared_passages(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), width, similarity)
             ]
             if rows:
                 yield pa.RecordBatch.from_arrays(
