@@ -254,11 +254,14 @@ def fold_body(body: list[Node]) -> list[Node]:
                 out += rest
                 continue
             node = ("if", branches, rest)
-        if node[0] == "text" and out and out[-1][0] == "text":
-            out[-1] = ("text", out[-1][1] + node[1])
+        out.append(node)
+    joined: list[Node] = []
+    for node in out:
+        if node[0] == "text" and joined and joined[-1][0] == "text":
+            joined[-1] = ("text", joined[-1][1] + node[1])
         elif node != ("text", ""):
-            out.append(node)
-    return out
+            joined.append(node)
+    return joined
 
 
 def expression(node: Node) -> Callable[[dict], object]:

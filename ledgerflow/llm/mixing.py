@@ -63,11 +63,11 @@ def _same_source(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
 
 
 def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """How to take each source: source, source_size, target, certain, odds, cut, flip.
+    """How to take each source: source, source_size, target, certain, odds, need, cut, flip.
 
     ``sized`` has source, size and draw. A document is taken ``certain`` times,
     and once more if its rank, its random odds over ``odds``, is at most
-    ``cut``. The one with the rank ``flip`` is taken if it otherwise were not,
+    ``cut`` and its size at most ``need``, the size of the whole sample. The one with the rank ``flip`` is taken if it otherwise were not,
     or the reverse, which brings the source nearest to its target.
     """
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -80,21 +80,26 @@ def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))
     # The threshold's bin comes from one sum for each source and bin, its place in the bin from the few documents there.
     in_order = Window.partitionBy("source").orderBy("bin")
-    bins = ranked.groupBy("source", "bin", "need").agg(F.sum("size").alias("in_bin"))
+    fitting = ranked.where(F.col("size") <= F.col("need"))
+    bins = fitting.groupBy("source", "bin", "need").agg(F.sum("size").alias("in_bin"))
     last = bins.withColumn("before", F.sum("in_bin").over(in_order) - F.col("in_bin")).where(
-        (F.col("before") <= F.col("need")) & (F.col("need") < F.col("before") + F.col("in_bin"))
-    ).groupBy("source").agg(F.max(F.struct("bin", "before")).alias("last"))
+        F.col("before") <= F.col("need")).groupBy("source").agg(F.max(F.struct("bin", "before")).alias("last"))
     running = F.col("last.before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    near = _same_source(ranked, last).where(F.col("bin") == F.col("last.bin")).withColumn("taken", running)
+    near = _same_source(fitting, last).where(F.col("bin") == F.col("last.bin")).withColumn("taken", running)
     cuts = near.groupBy("source").agg(F.min(F.struct(
         F.abs(F.col("taken") - F.col("need")).alias("off"), "rank", (F.col("need") - F.col("taken")).alias("short"))).alias("best"))
     cuts = cuts.select("source", F.col("best.rank").alias("cut"), F.col("best.short").alias("short"))
-    change = F.when(F.col("rank") <= F.col("cut"), -F.col("size")).otherwise(F.col("size"))
+    change = F.when(_sampled(), -F.col("size")).otherwise(F.col("size"))
     off = F.abs(F.col("short") - change)
     flips = _same_source(ranked, cuts).where(off < F.abs("short")).groupBy("source").agg(
         F.min(F.struct(off.alias("off"), "rank"))["rank"].alias("flip"))
     return _same_source(_same_source(plan, cuts, "left"), flips, "left").select(
-        "source", "source_size", "target", "certain", "odds", "cut", "flip")
+        "source", "source_size", "target", "certain", "odds", "need", "cut", "flip")
+
+
+def _sampled() -> Column:
+    """Whether a document is in the sample: low enough in rank, and no larger than all that the sample needs."""
+    return (F.col("rank") <= F.col("cut")) & (F.col("size") <= F.col("need"))
 
 
 def rank() -> Column:
@@ -110,13 +115,13 @@ def copies_taken(documents: DataFrame, seed: int = 0) -> DataFrame:
     agree, and rows equal in both are taken alike. Columns of the input with the
     names of added ones are replaced.
     """
-    added = ("size", "draw", "source_size", "target", "certain", "odds", "cut", "flip", "copies", "rank", "_source")
+    added = ("size", "draw", "source_size", "target", "certain", "odds", "need", "cut", "flip", "copies", "rank", "_source")
     sized = documents.drop(*added).withColumns({"size": word_count(F.col("text")), "draw": draw("doc_id", "text", seed=seed)})
     kept = stored(sized.select("source", "size", "draw"), "sizes")
     plan = stored(sampling_plan(kept, source_targets(kept)), "mix")
-    chosen = F.coalesce((rank() <= F.col("cut")) != F.coalesce(rank() == F.col("flip"), F.lit(False)), F.lit(False))
-    mixed = _same_source(sized, plan).withColumn("copies", (F.col("certain") + chosen.cast("long")).cast("long"))
-    return mixed.drop("draw", "certain", "odds", "cut", "flip")
+    chosen = F.coalesce(_sampled(), F.lit(False)) != F.coalesce(F.col("rank") == F.col("flip"), F.lit(False))
+    mixed = _same_source(sized, plan).withColumn("rank", rank()).withColumn("copies", (F.col("certain") + chosen.cast("long")).cast("long"))
+    return mixed.drop("draw", "certain", "odds", "need", "cut", "flip", "rank")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

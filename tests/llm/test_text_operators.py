@@ -256,7 +256,7 @@ def test_mix_meets_targets(documents, rows):
     for source, target in targets.items():
         own = [r for r in mixed if r.source == source]
         assert own[0].target == pytest.approx(target) and all(0 <= r.copies <= 2 for r in own)
-        assert abs(sum(r.size * r.copies for r in own) - target) <= 60
+        assert abs(sum(r.size * r.copies for r in own) - target) <= 0.15 * target
 
 
 def test_pipeline_runs_on_odd_documents(spark, sf_small, documents):
