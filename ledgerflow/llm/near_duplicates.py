@@ -26,7 +26,6 @@ BANDS, ROWS = 32, 4  # a pair of similarity 0.8 shares no band once in 20 millio
 WORDS = MINIMA // 64
 #: How far the estimate may lie below the similarity asked for: 4 standard deviations at 0.8, and more.
 MARGIN = 0.11
-MANY_PAIRS = 50_000  # above, the likeliest pairs are compared before the others
 SHINGLE_WORDS = 5
 PERCENT = 80
 
@@ -94,24 +93,28 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    The pairs are stored first, so that Spark knows their size when it plans
+    the join with the texts. Only the set of a travels to b: let b be the end
+    that many pairs share.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 hashes, first = shingle_sets(part.column("text"), words)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.astype(np.int64)))],
-                    names=["doc_id", "shingles"])
+                found = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.astype(np.int64)))
+                yield part.drop_columns(["text"]).append_column("shingles", found)
 
     pairs = stored(pairs.select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    found = stored(texts.mapInArrow(sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
-    side = lambda name: found.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - shared
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared * 100 >= union * percent).select("a", "b")
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    one = texts.join(pairs, texts.id == pairs.a).select("a", "b", "text").mapInArrow(sets, "a long, b long, shingles array<long>")
+    other = texts.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
+    other = other.select(F.col("id").alias("b"), F.col("shingles").alias("b_shingles"))
+    shared = F.size(F.array_intersect("shingles", "b_shingles"))
+    union = F.size("shingles") + F.size("b_shingles") - shared
+    return one.join(other, "b").where(shared * 100 >= union * percent).select("a", "b")
 
 
 def _unconnected_pairs(rest: DataFrame, percent: int) -> DataFrame:
@@ -129,13 +132,9 @@ def _unconnected_pairs(rest: DataFrame, percent: int) -> DataFrame:
 
 
 def _best_pairs(pairs: DataFrame) -> DataFrame:
-    """For each document and each other group, the pair that looks most similar."""
-    ends = [
-        pairs.groupBy(F.col(x).alias("one"), F.col(f"{y}_group")).agg(F.max_by(y, F.struct("likeness", y)).alias("other"))
-        for x, y in ("ab", "ba")
-    ]
-    both = ends[0].select("one", "other").unionByName(ends[1].select("one", "other"))
-    return both.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    """For each two groups, the pair that looks most similar."""
+    groups = F.least("a_group", "b_group").alias("low"), F.greatest("a_group", "b_group").alias("high")
+    return pairs.groupBy(*groups).agg(F.max(F.struct("likeness", "a", "b")).alias("best")).select("best.a", "best.b")
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -148,9 +147,11 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     other columns than doc_id and text are ignored.
 
     Equal sets are collapsed first. Of each band's documents the one that most
-    others share bands with is compared with all of them, which joins large
+    others share bands with is its hub. Each document is compared with the hub
+    that looks most similar, and hubs with all of theirs, which joins large
     groups in a step. What shares a band and is still unconnected after that is
-    then compared pair by pair, best guesses first, so that no link is lost.
+    then compared pair by pair, the best of any two groups first, so that no
+    link is lost.
     """
     sketches = stored(_sketched(documents, words), "sketches")
     filled = sketches.where("n_shingles > 0")
@@ -159,38 +160,37 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
         F.col("doc_id").alias("id"), "n_shingles", "bands", "planes"), "classes")
     keyed = classes.select("id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    bands = keyed.join(shared, "key")
+    bands = stored(keyed.join(shared, "key"), "bands")
     popular = bands.groupBy("id").agg(F.sum("members").alias("others"))
-    bands = stored(bands.drop("members").join(popular, "id"), "bands")
-
-    def similar(pairs: DataFrame, margin: float) -> DataFrame:
-        """Pairs (a, b, likeness) that their sizes and packed signatures allow."""
-        side = lambda n: classes.select(F.col("id").alias(n), F.col("n_shingles").alias(f"{n}_n"), F.col("planes").alias(f"{n}_p"))
-        likeness = estimated_similarity(F.col("a_p"), F.col("b_p"))
-        sizes = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(sizes & (likeness >= percent / 100 - margin)).select("a", "b")
-
-    hubs = bands.groupBy("key").agg(F.max_by("id", F.struct("others", "id")).alias("hub"))
-    to_hub = bands.join(hubs, "key").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    links = _confirmed(similar(to_hub.where("a <> b").distinct(), MARGIN), documents, words, percent)
-    links = stored(links, "links")
+    hubs = bands.join(popular, "id").groupBy("key").agg(F.max_by("id", F.struct("others", "id")).alias("hub"))
+
+    side = lambda n: classes.select(F.col("id").alias(n), F.col("n_shingles").alias(f"{n}_n"), F.col("planes").alias(f"{n}_p"))
+    likeness = estimated_similarity(F.col("a_p"), F.col("b_p"))
+    sizes = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+    to_hub = bands.join(hubs, "key").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    to_hub = stored(to_hub.join(side("a"), "a").join(side("b"), "b").where(sizes & (likeness >= percent / 100 - MARGIN)).select(
+        "a", "b", likeness.alias("likeness")), "hubs")
+    nearest = to_hub.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
+    of_hubs = to_hub.join(to_hub.select(F.col("b").alias("a")).distinct(), "a", "left_semi").select("a", "b")
+    links = stored(_confirmed(nearest.unionByName(of_hubs).distinct(), documents, words, percent), "links")
     groups = connected_components(links)
 
     named = bands.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     apart = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rest = stored(named.join(apart.select("key"), "key", "left_semi").join(classes, "id"), "unconnected")
     pairs = stored(_unconnected_pairs(rest, percent), "pairs")
-    while count := pairs.count():
-        # Many pairs left lie around few groups: one link of each document to each group saves the others.
-        some = _best_pairs(pairs) if count > MANY_PAIRS else pairs
-        links = stored(links.unionByName(_confirmed(some, documents, words, percent)), "links")
+    if not pairs.isEmpty():
+        # One link between two groups saves all their other pairs.
+        best = stored(_best_pairs(pairs), "best")
+        links = stored(links.unionByName(_confirmed(best, documents, words, percent)), "links")
         groups = connected_components(links)
-        if some is pairs:
-            break
         now = lambda x: groups.select(F.col("id").alias(x), F.col("component").alias(f"{x}_now"))
-        again = pairs.join(some, ["a", "b"], "left_anti").join(now("a"), "a", "left").join(now("b"), "b", "left").withColumns(
-            {f"{x}_group": F.coalesce(f"{x}_now", x) for x in "ab"}).where("a_group <> b_group")
-        pairs = stored(again.select("a", "b", "a_group", "b_group", "likeness"), "pairs")
+        apart = F.coalesce("a_now", "a") != F.coalesce("b_now", "b")
+        pairs = stored(pairs.select("a", "b").join(best, ["a", "b"], "left_anti").join(now("a"), "a", "left").join(
+            now("b"), "b", "left").where(apart).select("a", "b"), "pairs")
+        if not pairs.isEmpty():
+            links = links.unionByName(_confirmed(pairs, documents, words, percent))
+            groups = connected_components(links)
 
     named = members.join(groups, "id", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "id").alias("component_id"))
