@@ -188,7 +188,8 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
 
     own = candidates.select("doc_id", "start", "end")
     other = candidates.select(F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), F.col("source_end").alias("end"))
-    wanted = own.unionByName(other).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # stored, so that Spark knows its size when it plans the join with the texts
+    wanted = stored(own.unionByName(other).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "wanted")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
