@@ -16,6 +16,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,12 @@ class TextEncoder:
         return out
 
 
+@cache
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder of this process: the next tasks of a Python worker find the words of earlier ones."""
+    return TextEncoder(path)
+
+
 def write_tokens(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Encode all texts into a new token store in the run folder and return it read back.
 
@@ -115,7 +122,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        encoder, shard, done = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, shard, done = shared_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch):
