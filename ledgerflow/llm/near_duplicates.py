@@ -155,7 +155,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     """
     sketches = stored(_sketched(documents, words), "sketches")
     filled = sketches.where("n_shingles > 0")
-    members = filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"))
+    members = stored(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "members")
     classes = stored(filled.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("id"), "n_shingles", "bands", "planes"), "classes")
     keyed = classes.select("id", F.explode("bands").alias("key"))
