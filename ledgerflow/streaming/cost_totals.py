@@ -44,15 +44,20 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def streaming_cost_totals(spark: SparkSession, data_dir: str, source: str = "Warranty Cost",
-                          first_type: str = "Warranty Charge", max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the stream over every file present (available-now trigger) and return the final totals."""
+                          first_type: str = "Warranty Charge", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream over every file present (available-now trigger) and return the final totals.
+
+    All files make one micro-batch, unless ``max_files_per_trigger`` limits it.
+    """
     if not spark.conf.get(STATE_PROVIDER, None):
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     folder = new_run_folder(spark, "streaming_cost_totals")
     results = os.path.join(folder, "totals")
     checkpoint = os.path.join(folder, "checkpoint")
     stream_dir, pattern = _stream_source(data_dir, "expenditure_items")
-    reader = spark.readStream.schema(EXPENDITURE_ITEMS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(EXPENDITURE_ITEMS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if pattern is not None:
         reader = reader.option("pathGlobFilter", pattern)
     stream = reader.parquet(stream_dir)
