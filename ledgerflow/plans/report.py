@@ -65,7 +65,7 @@ def child_projects(tables: Tables, filters: ProjectFilters, rng: ReportRange) ->
     """Projects whose parent is selected and has an item in range; children are filtered by unit only."""
     selected = selected_projects(tables, filters)
     with_items = selected.join(
-        _items_in_range(tables.expenditure_items, rng).select("project_id"), "project_id", "left_semi"
+        _items_in_range(tables.expenditure_items, rng).select("project_id").distinct(), "project_id", "left_semi"
     ).select(F.col("project_number").alias("parent_project_number"))
     units = operating_units(tables.ref_codes)
     children = tables.projects.join(units, "org_id").where(of_unit(filters.unit))
