@@ -245,23 +245,24 @@ def subproject_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev:
 
 
 def manual_reserve_items(items: DataFrame, projects: DataFrame, expenditure_type: str | None = None,
-                         source: str | None = None) -> DataFrame:
+                         source: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Items not stamped by the posting job: attribute1 (NULL read as 'X') differs from the project number.
 
     ``expenditure_type`` and ``source`` keep only items of that posting type and
-    source; the test reaches the Parquet scan as a pushed filter.
+    source; the test reaches the Parquet scan as a pushed filter. ``extra``
+    names further item columns to return.
     """
     numbers = projects.select("project_id", F.col("project_number").alias("_number"))
     scoped = items.where(_key_filter(expenditure_type, source))
     return (
         unique_items(scoped.select(
             "expenditure_item_id", "project_id", "org_id", "task_id", "expenditure_type",
-            "transaction_source", "raw_cost", "attribute1",
+            "transaction_source", "raw_cost", "attribute1", *extra,
         ))
         .join(numbers, "project_id")
         .where(F.coalesce(F.col("attribute1"), F.lit("X")) != F.col("_number"))
         .select("expenditure_item_id", "project_id", "org_id", "task_id", "expenditure_type",
-                "transaction_source", "raw_cost")
+                "transaction_source", "raw_cost", *extra)
     )
 
 
