@@ -30,6 +30,26 @@ FOLDS, HELD_OUT = 7, 2
 CHUNKS = "chunk long, range int, keys binary, counts binary, doc_id array<long>, held_out array<boolean>, size array<long>, words binary"
 
 
+def by_place(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones and so on: Spark's compression then finds the zeros of high bytes."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_places(data: bytes, kind: type) -> np.ndarray:
+    """The values that ``by_place`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def steps(ascending: np.ndarray) -> bytes:
+    """Ascending unsigned values as their differences, by place."""
+    return by_place(np.diff(ascending, prepend=ascending.dtype.type(0)))
+
+
+def from_steps(data: bytes, kind: type) -> np.ndarray:
+    """The values that ``steps`` wrote."""
+    return np.cumsum(from_places(data, kind), dtype=kind)
+
+
 def _chunks(ranges: int):
     """Cut texts into chunks: a row of keys and training counts for each hash range, and one with each text's words."""
 
@@ -42,12 +62,12 @@ def _chunks(ranges: int):
         edges = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
         cuts = [0, *edges.tolist(), len(keys)]
         rows = [
-            {"chunk": chunk, "range": i, "keys": keys[a:b].tobytes(), "counts": counts[a:b].tobytes()}
+            {"chunk": chunk, "range": i, "keys": steps(keys[a:b]), "counts": by_place(counts[a:b])}
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
         ]
         rows.append({
             "chunk": chunk, "doc_id": doc_id.tolist(), "held_out": held_out.tolist(), "size": size.tolist(),
-            "words": words.astype(np.uint32).tobytes()})
+            "words": by_place(words.astype(np.uint32))})
         ids = pa.array([[None if i == NO_ID else i for i in r.pop("doc_id")] if "doc_id" in r else None for r in rows], pa.list_(pa.int64()))
         table = pa.RecordBatch.from_pylist(rows, pa.schema([
             ("chunk", pa.int64()), ("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
@@ -78,20 +98,20 @@ NO_ID = -(1 << 63)  # marks a null doc_id inside a chunk
 
 def _merge_range(table: pa.Table) -> pa.Table:
     """All chunks' keys of one range as one list with summed counts, and each chunk's places in it."""
-    chunks, keys = table.column("chunk").to_pylist(), [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+    chunks, keys = table.column("chunk").to_pylist(), [from_steps(x, np.uint64) for x in table.column("keys").to_pylist()]
+    counts = np.concatenate([from_places(x, np.uint32) for x in table.column("counts").to_pylist()])
     merged, at = np.unique(np.concatenate(keys), return_inverse=True)
     size = np.cumsum([0, *map(len, keys)])
     return pa.table({
-        "range": table.column("range")[:1], "keys": pa.array([merged.tobytes()]),
-        "counts": pa.array([np.bincount(at, counts, len(merged)).astype(np.int64).tobytes()]),
+        "range": table.column("range")[:1], "keys": pa.array([steps(merged)]),
+        "counts": pa.array([by_place(np.bincount(at, counts, len(merged)).astype(np.int64))]),
         "chunks": pa.array([chunks], pa.list_(pa.int64())),
-        "places": pa.array([[at[a:b].astype(np.uint32).tobytes() for a, b in zip(size, size[1:])]], pa.list_(pa.binary())),
+        "places": pa.array([[steps(at[a:b].astype(np.uint32)) for a, b in zip(size, size[1:])]], pa.list_(pa.binary())),
     })
 
 
 def _words(row: dict) -> WordRange:
-    return WordRange(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64))
+    return WordRange(from_steps(row["keys"], np.uint64), from_places(row["counts"], np.int64))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -144,18 +164,18 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
             score = np.log10(np.maximum(chance, 1e-300)).astype(np.float32)
             count = words.count[words.word_of_key].astype(np.uint32)
             for chunk, places in zip(row["chunks"], row["places"]):
-                at = np.frombuffer(places, np.uint32)
+                at = from_steps(places, np.uint32)
                 yield pa.RecordBatch.from_pydict({
                     "chunk": [chunk], "range": pa.array([row["range"]], pa.int32()),
-                    "keys": [score[at].tobytes()], "counts": [count[at].tobytes()]})
+                    "keys": [by_place(score[at])], "counts": [by_place(count[at])]})
 
     def add_up(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         text = next(r for r in rows if r["words"] is not None)
         answers = sorted((r for r in rows if r["words"] is None), key=lambda r: r["range"])
-        score = np.frombuffer(b"".join(r["keys"] for r in answers), np.float32)
-        count = np.frombuffer(b"".join(r["counts"] for r in answers), np.uint32)
-        words, size = np.frombuffer(text["words"], np.uint32), np.array(text["size"])
+        score = np.concatenate([from_places(r["keys"], np.float32) for r in answers])
+        count = np.concatenate([from_places(r["counts"], np.uint32) for r in answers])
+        words, size = from_places(text["words"], np.uint32), np.array(text["size"])
         first = np.cumsum(size) - size
         add = lambda values: np.add.reduceat(values[words], first)
         base = np.log10((count + 1.0) / (tokens + types + 1))
