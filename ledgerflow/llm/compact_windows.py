@@ -36,8 +36,8 @@ def _neighbours(values: list[int]) -> tuple[list[int], list[int]]:
     return before, after
 
 
-def compact_windows(hashes: np.ndarray, first: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
-    """Windows of several texts, given their element hashes end to end.
+def compact_windows(hashes: np.ndarray, first: np.ndarray, docs: np.ndarray, width: int, functions: int = FUNCTIONS) -> np.ndarray:
+    """Windows of several texts for the first ``functions`` hash functions, given their element hashes end to end.
 
     ``key`` is the minimum's hash with the number of the hash function in the
     lowest bits, ``place`` its position in the text, ``left`` and ``right`` how
@@ -53,7 +53,7 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray, docs: np.ndarray, wid
     owner = np.repeat(np.arange(len(size)), size)
     whole = owner[whole] == owner[whole + width - 1]
     edges = np.unique(first)
-    for number, factor in enumerate(_FACTORS):
+    for number, factor in enumerate(_FACTORS[:functions]):
         values = hashes * factor & ~low | place  # equal hashes: the first is the smaller
         least = _run_minima(values, width)[whole]
         at = np.unique((least[np.concatenate([[True], least[1:] != least[:-1]])] & low).astype(np.int64))

@@ -3,7 +3,8 @@
 Elements are word shingles. Windows of two documents with the same key hold
 subsequences that share a minimum hash. Each window is joined to the first
 earlier one that shares enough with it; where the joined intervals of enough hash functions overlap,
-the passages are compared shingle by shingle.
+the passages are compared shingle by shingle. Exact copies do not depend on
+that choice: every run of words that an earlier document has is found apart.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import read_table, stored
 from ledgerflow.llm.compact_windows import WINDOW, compact_windows
+from ledgerflow.llm.copied_runs import copied_runs
 from ledgerflow.llm.words import shingle_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 AGREEING = 3  # hash functions, of 6, whose windows must overlap
+COPIED = 8  # stands for a hash function where an exact copy is known
 SLICE_BYTES = 1 << 20
 ROUND = 64  # passages are fetched in multiples of so many shingles, so that copies ask for the same ones
 GAP = 3 * SHINGLE_WORDS  # unshared shingles in a row that end a passage
@@ -117,25 +120,27 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def overlaps(width: int, agreeing: int):
-    """Join the intervals of all hash functions: where those of ``agreeing`` ones overlap for ``width`` elements."""
+    """Join the intervals of all hash functions: where those of ``agreeing`` ones overlap for ``width`` elements, or a copy is known."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_documents(batches):
             doc, source, number, start, end, shift = (table.column(i).to_numpy().astype(np.int64) for i in range(6))
             pair = np.cumsum(np.concatenate([[0], (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])])) << 32
             start, end = start + pair, end + pair
-            opened, closed = [], []
+            opened, closed, votes = [], [], []
             for n in np.unique(number):
                 s, e = start[number == n], np.maximum.accumulate(end[number == n])
                 new = np.concatenate([[True], s[1:] > e[:-1]])
                 opened.append(s[new])
                 closed.append(e[np.concatenate([new[1:], [True]])])
-            opened, closed = np.concatenate(opened), np.concatenate(closed)
-            events, change = np.concatenate([opened, closed]), np.repeat([1, -1], [len(opened), len(closed)])
+                votes.append(np.full(len(closed[-1]), agreeing if n == COPIED else 1))
+            votes = np.concatenate(votes)
+            events, change = np.concatenate([*opened, *closed]), np.concatenate([votes, -votes])
             order = np.lexsort((change, events))
             events, change = events[order], change[order]
             depth = np.cumsum(change)
-            a, b = events[(depth == agreeing) & (change == 1)], events[(depth == agreeing - 1) & (change == -1)]
+            enough, before = depth >= agreeing, depth - change >= agreeing
+            a, b = events[enough & ~before], events[before & ~enough]
             a, b = a[b - a >= width], b[b - a >= width]
             at = np.searchsorted(start, a, side="right") - 1
             low, high, move = a - pair[at], b - pair[at], shift[at]
@@ -171,14 +176,16 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
     passage in many documents, each names one earlier document, not all. Rows
     with a null doc_id and empty or null texts are passed over; doc_ids must be
     unique, and other columns are ignored. A passage at similarity 0.8 is missed
-    by chance once in 60, an exact copy never.
+    by chance once in 60, and more often if several earlier documents hold
+    parts of it; an exact copy never.
     """
     width = min_words - SHINGLE_WORDS + 1
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     # the partition count is set with the size of the data; a task takes several ranges, one after the other
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = _windows(texts, width, ranges).groupBy("range").applyInArrow(_links(width), LINK)
-    ordered = links.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "start")
+    copies = copied_runs(texts, min_words, ranges).withColumns({"number": F.lit(COPIED), "end": F.col("end") - (SHINGLE_WORDS - 1)})
+    ordered = links.unionByName(copies).repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "start")
     spans = ordered.mapInArrow(overlaps(width, AGREEING), SPANS)
     down = lambda c, slack: F.greatest(F.lit(0), F.floor((F.col(c) - slack) / ROUND) * ROUND).cast("int")
     up = lambda c, slack: (F.ceil((F.col(c) + slack) / ROUND) * ROUND).cast("int")

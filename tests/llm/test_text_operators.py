@@ -200,6 +200,28 @@ def test_repeated_passages(documents, rows):
     assert not unrelated & {r.doc_id for r in found}
 
 
+def passage_places(spark, texts: list[list[str]]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """The passages found in texts with the doc_ids 0, 1 and so on, by document and source."""
+    found = {}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in repeated_passages.find_repeated_passages(table).collect():
+        found.setdefault((r.doc_id, r.source_id), []).append((r.first_word, r.first_word + r.n_words))
+    return found
+
+
+def test_exact_copies_behind_fragments(spark):
+    texts = []
+    for i in range(30):
+        new = lambda n: [f"w{i}x{len(texts)}x{k}" for k in range(n)]
+        passage = [f"p{i}x{k}" for k in range(60)]
+        for part in (passage[:40], passage[-40:], passage, passage):
+            texts.append(new(80) + part + [f"e{len(texts)}x{k}" for k in range(80)])
+    found = passage_places(spark, texts)
+    for at in range(3, len(texts), 4):
+        assert found.pop((at, at - 1)) == [(80, 140)]
+    assert not found
+
+
 def test_near_duplicates_match_all_pairs(documents, rows):
     sets = {i: {tuple(w[k : k + 2]) for k in range(max(1, len(w) - 1))} if (w := words(t)) else set() for i, t, *_ in rows}
     group = {i: i for i in sets}
