@@ -142,10 +142,20 @@ def overlaps(width: int, agreeing: int):
             enough, before = depth >= agreeing, depth - change >= agreeing
             a, b = events[enough & ~before], events[before & ~enough]
             a, b = a[b - a >= width], b[b - a >= width]
-            at = np.searchsorted(start, a, side="right") - 1
-            low, high, move = a - pair[at], b - pair[at], shift[at]
+            # each place in the source that links of a span point to is looked at, over the whole span
+            low, high = np.searchsorted(b, start, side="right"), np.searchsorted(a, end, side="left")
+            count = np.maximum(high - low, 0)
+            link = np.repeat(np.arange(len(start)), count)
+            span = np.arange(len(link)) - np.repeat(np.cumsum(count) - count - low, count)
+            order = np.lexsort((shift[link], span))
+            link, span = link[order], span[order]
+            moves = shift[link]
+            new = np.ones(len(link), bool)
+            new[1:] = (span[1:] != span[:-1]) | (moves[1:] - moves[:-1] > ROUND)
+            at, least, most = link[new], moves[new], moves[np.concatenate([new[1:], [True]])[: len(new)]]
+            low, high = a[span[new]] - pair[at], b[span[new]] - pair[at]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x).cast(k) for x, k in zip((doc[at], source[at], low, high, low + move, high + move), (pa.int64(),) * 2 + (pa.int32(),) * 4)],
+                [pa.array(x).cast(k) for x, k in zip((doc[at], source[at], low, high, low + least, high + most), (pa.int64(),) * 2 + (pa.int32(),) * 4)],
                 names=["doc_id", "source_id", "start", "end", "source_start", "source_end"])
 
     return sweep

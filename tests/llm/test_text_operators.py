@@ -222,6 +222,15 @@ def test_exact_copies_behind_fragments(spark):
     assert not found
 
 
+def test_passages_adjacent_here_and_apart_in_the_source(spark):
+    run = lambda name, n: [f"{name}x{k}" for k in range(n)]
+    one, two = run("one", 80), run("two", 80)
+    edited = [*two[:30], "edit", *two[31:]]
+    for later in (one + two, two + one, one + edited):
+        texts = [one + run("between", 400) + two, run("before", 90) + later + run("after", 90)]
+        assert sorted(passage_places(spark, texts)[1, 0]) == [(90, 170), (170, 250)]
+
+
 def test_near_duplicates_match_all_pairs(documents, rows):
     sets = {i: {tuple(w[k : k + 2]) for k in range(max(1, len(w) - 1))} if (w := words(t)) else set() for i, t, *_ in rows}
     group = {i: i for i in sets}
