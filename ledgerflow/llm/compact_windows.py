@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-FUNCTIONS = 6
+FUNCTIONS = 8  # their numbers take three bits of a key
 WINDOW = np.dtype([("key", "<u8"), ("doc", "<i8"), ("place", "<u4"), ("left", "<u4"), ("right", "<u4")])
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -231,6 +231,18 @@ def test_passages_adjacent_here_and_apart_in_the_source(spark):
         assert sorted(passage_places(spark, texts)[1, 0]) == [(90, 170), (170, 250)]
 
 
+def test_edited_passages_are_rarely_missed(spark):
+    rng, texts = random.Random(2), []
+    for i in range(300):
+        passage = [f"p{i}x{k}" for k in range(50)]
+        edited, at = passage[:], rng.randint(5, 40)
+        edited[at] = edited[at + 4] = "edit"  # 9 of 46 shingles differ
+        texts += [[f"{len(texts) + j}a{k}" for k in range(100)] + part + [f"{len(texts) + j}b{k}" for k in range(100)]
+                  for j, part in enumerate((passage, edited))]
+    found = passage_places(spark, texts)
+    assert sum(found.get((i, i - 1)) == [(100, 150)] for i in range(1, 600, 2)) >= 297
+
+
 def test_near_duplicates_match_all_pairs(documents, rows):
     sets = {i: {tuple(w[k : k + 2]) for k in range(max(1, len(w) - 1))} if (w := words(t)) else set() for i, t, *_ in rows}
     group = {i: i for i in sets}
