@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.session import new_run_folder
 from ledgerflow.sinks import write_table
 
+ROW_KEY = "_row_key"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder, on any file system Spark reads."""
@@ -23,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_run_folder(df.sparkSession, name), name)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` stored with a number of its own for each row, the same at every read."""
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+
+
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether a row belongs to one of ``folds`` folds, by the CRC-32 of its key as text; a null key does not."""
     return F.coalesce(F.crc32(key.cast("string")) % F.lit(folds) == F.lit(fold), F.lit(False))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table
+from ledgerflow.llm.common import ROW_KEY, read_table, with_row_key
 from ledgerflow.llm.words import text_slices
 
 ERROR_RATE = 0.08  # edits allowed per character of an item
@@ -150,9 +150,10 @@ def find_leaks(
 
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no test item. Documents with a null doc_id stay only if no such one contains any."""
-    leaks = find_leaks(documents, items).select(F.col("doc_id").alias("_leak")).distinct()
-    return documents.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that contain no test item. A doc_id may be null or repeated."""
+    rows = with_row_key(documents)
+    leaks = find_leaks(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(leaks, ROW_KEY, "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

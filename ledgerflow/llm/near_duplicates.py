@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_table, stored
+from ledgerflow.llm.common import ROW_KEY, read_table, stored, with_row_key
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
@@ -205,6 +205,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies of a kept one."""
-    kept = near_duplicate_groups(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """The documents without near copies of a kept one; those without words all stay. A doc_id may be null or repeated."""
+    rows = with_row_key(documents)
+    groups = near_duplicate_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(kept, ROW_KEY, "left_semi").select(*documents.columns)

@@ -302,6 +302,18 @@ def test_mix_meets_targets(documents, rows):
         assert abs(sum(r.size * r.copies for r in own) - target) <= 0.15 * target
 
 
+def test_stages_keep_clean_rows_with_null_and_repeated_ids(spark):
+    item = "which of these rivers flows through the largest number of countries on its way to the sea"
+    clean, other = ("".join(f"{w}{i} " for i in range(30)) for w in "ab")
+    table = spark.createDataFrame(
+        [(None, clean), (None, clean), (None, other), (None, f"x {item}"), (5, "c d e f g h"), (5, f"{item} {other}b"), (6, None)], "doc_id long, text string")
+    kept = near_duplicates.one_of_each_group(table)
+    texts = lambda rows: sorted((r.doc_id or 0, r.text or "") for r in rows.collect())
+    assert texts(kept) == sorted([(0, clean), (0, other), (0, f"x {item}"), (5, "c d e f g h"), (5, f"{item} {other}b"), (6, "")])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert texts(decontamination.without_leaks(kept, items)) == sorted([(0, clean), (0, other), (5, "c d e f g h"), (6, "")])
+
+
 def test_pipeline_runs_on_odd_documents(spark, sf_small, documents):
     docs = documents
     for name, stage in corpus_pipeline.STAGES[1:4]:
