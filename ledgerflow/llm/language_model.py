@@ -1,10 +1,10 @@
 """Score texts with a hierarchical Pitman-Yor language model of words in context.
 
-A word's context is the class of the word before it, one of ``CONTEXTS`` by
-hash. Texts are cut into chunks of a few million words. A chunk sends each
+A word's context is the word before it. Texts are cut into chunks of a few million words. A chunk sends each
 distinct pair of word and context once, to the task of the word's hash range;
 the model is counted, sampled and asked there, and the answers go back to the
-chunk. So the words of the corpus are shared out over the tasks, and what is
+chunk. What a context has in all ranges together is added up in the task of the
+context's own hash range and sent back after each sweep. So the words of the corpus are shared out over the tasks, and what is
 sent grows with distinct words, not with all.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import in_fold, read_table, stored
-from ledgerflow.llm.pitman_yor import CONTEXT_MASK, CONTEXTS, Totals, WordRange
+from ledgerflow.llm.pitman_yor import Totals, WordRange
 from ledgerflow.llm.words import text_slices, word_hashes
 
 CHUNK_WORDS = 1_500_000
@@ -27,7 +27,7 @@ SWEEPS, KEPT = 3, 2  # Gibbs sweeps, and how many of the last ones predictions a
 END = np.uint64(0x5DEECE66D5DEECC0)  # stands for the end of a text
 FOLDS, HELD_OUT = 7, 2
 
-CHUNKS = "chunk long, range int, keys binary, counts binary, doc_id array<long>, held_out array<boolean>, size array<long>, words binary"
+CHUNKS = "chunk long, range int, keys binary, contexts binary, counts binary, doc_id array<long>, held_out array<boolean>, size array<long>, words binary"
 
 
 def by_place(values: np.ndarray) -> bytes:
@@ -50,19 +50,34 @@ def from_steps(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(from_places(data, kind), dtype=kind)
 
 
+def _distinct(words: np.ndarray, contexts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """The distinct pairs of word and context, sorted, and each pair's place among them."""
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])
+    at = np.empty(len(order), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return (words[new], contexts[new]), at
+
+
+def _cuts(ascending: np.ndarray, ranges: int) -> list[int]:
+    """Where each of ``ranges`` equal ranges of 64-bit values starts, and the end."""
+    edges = np.searchsorted(ascending, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+    return [0, *edges.tolist(), len(ascending)]
+
+
 def _chunks(ranges: int):
     """Cut texts into chunks: a row of keys and training counts for each hash range, and one with each text's words."""
 
     def flush(chunk: int, texts: list[tuple]) -> pa.RecordBatch:
         doc_id, held_out, size, tokens = (np.concatenate(x) for x in zip(*texts))
         before = np.concatenate([[END], tokens[:-1]])  # a text starts after an end
-        keys = (tokens & ~CONTEXT_MASK) | (before >> np.uint64(20) & CONTEXT_MASK)
-        keys, words = np.unique(keys, return_inverse=True)
+        (keys, contexts), words = _distinct(tokens, before)
         counts = np.bincount(words, np.repeat(~held_out, size), len(keys)).astype(np.uint32)
-        edges = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
-        cuts = [0, *edges.tolist(), len(keys)]
+        cuts = _cuts(keys, ranges)
         rows = [
-            {"chunk": chunk, "range": i, "keys": steps(keys[a:b]), "counts": by_place(counts[a:b])}
+            {"chunk": chunk, "range": i, "keys": steps(keys[a:b]), "contexts": by_place(contexts[a:b]), "counts": by_place(counts[a:b])}
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
         ]
         rows.append({
@@ -70,10 +85,10 @@ def _chunks(ranges: int):
             "words": by_place(words.astype(np.uint32))})
         ids = pa.array([[None if i == NO_ID else i for i in r.pop("doc_id")] if "doc_id" in r else None for r in rows], pa.list_(pa.int64()))
         table = pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("chunk", pa.int64()), ("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
+            ("chunk", pa.int64()), ("range", pa.int32()), ("keys", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary()),
             ("held_out", pa.list_(pa.bool_())), ("size", pa.list_(pa.int64())), ("words", pa.binary())]))
-        return pa.RecordBatch.from_arrays([*table.columns[:4], ids, *table.columns[4:]], names=[
-            "chunk", "range", "keys", "counts", "doc_id", "held_out", "size", "words"])
+        return pa.RecordBatch.from_arrays([*table.columns[:5], ids, *table.columns[5:]], names=[
+            "chunk", "range", "keys", "contexts", "counts", "doc_id", "held_out", "size", "words"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held, total = TaskContext.get().partitionId() << 32, [], 0
@@ -100,38 +115,82 @@ def _merge_range(table: pa.Table) -> pa.Table:
     """All chunks' keys of one range as one list with summed counts, and each chunk's places in it."""
     chunks, keys = table.column("chunk").to_pylist(), [from_steps(x, np.uint64) for x in table.column("keys").to_pylist()]
     counts = np.concatenate([from_places(x, np.uint32) for x in table.column("counts").to_pylist()])
-    merged, at = np.unique(np.concatenate(keys), return_inverse=True)
+    before = np.concatenate([from_places(x, np.uint64) for x in table.column("contexts").to_pylist()])
+    (merged, before), at = _distinct(np.concatenate(keys), before)
+    contexts, context = np.unique(before, return_inverse=True)
     size = np.cumsum([0, *map(len, keys)])
     return pa.table({
-        "range": table.column("range")[:1], "keys": pa.array([steps(merged)]),
-        "counts": pa.array([by_place(np.bincount(at, counts, len(merged)).astype(np.int64))]),
+        "range": table.column("range")[:1], "keys": pa.array([steps(merged)]), "context": pa.array([by_place(context.astype(np.uint32))]),
+        "contexts": pa.array([steps(contexts)]), "counts": pa.array([by_place(np.bincount(at, counts, len(merged)).astype(np.int64))]),
         "chunks": pa.array([chunks], pa.list_(pa.int64())),
         "places": pa.array([[steps(at[a:b].astype(np.uint32)) for a, b in zip(size, size[1:])]], pa.list_(pa.binary())),
     })
 
 
 def _words(row: dict) -> WordRange:
-    return WordRange(from_steps(row["keys"], np.uint64), from_places(row["counts"], np.int64))
+    return WordRange(from_steps(row["keys"], np.uint64), from_places(row["context"], np.uint32), from_places(row["counts"], np.int64),
+                     len(row["contexts"]) // 8)
+
+
+def _seated(row: dict) -> tuple[np.ndarray | None, list[np.ndarray]]:
+    """The corpus's customers for each context of a range, and its tables after each sweep so far."""
+    found: dict[int, list[dict]] = {}
+    for x in sorted(row.get("totals") or [], key=lambda x: (x["sweep"], x["part"])):
+        found.setdefault(x["sweep"], []).append(x)
+    join = lambda sweep, name: np.concatenate([from_places(x[name], np.int64) for x in found[sweep]])
+    return (join(0, "customers") if found else None), [join(i, "tables") for i in sorted(found)]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
 
 
-def _totals(ranges: DataFrame, history: list[Totals]) -> Totals:
-    """Sum the totals after the sweeps of ``history``; one short row for each range comes to the driver."""
+SUMS = "part int, range int, contexts binary, customers binary, tables binary, sums array<double>"
+
+
+def _sweep(word_ranges: DataFrame, history: list[Totals], ranges: int) -> tuple[Totals, DataFrame]:
+    """The totals after the sweeps of ``history``, and those of each range's contexts.
+
+    One short row for each range comes to the driver; contexts are added up by Spark.
+    """
+    sweep = len(history)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words = _words(row)
-            yield pa.RecordBatch.from_pylist([{k: v.tolist() for k, v in words.sums(*words.sample(history)[:2]).items()}])
+            words, contexts = _words(row), from_steps(row["contexts"], np.uint64)
+            tables, parent, _ = words.sample(history, *_seated(row))
+            customers, seated = (words.by_context(x).astype(np.int64) for x in (words.customers, tables))
+            cuts = _cuts(contexts, ranges)
+            out = [
+                {"part": i, "range": row["range"], "contexts": steps(contexts[a:b]), "customers": None if sweep else by_place(customers[a:b]),
+                 "tables": by_place(seated[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield pa.RecordBatch.from_pylist([*out, {"sums": words.sums(tables, parent)}], pa.schema([
+                ("part", pa.int32()), ("range", pa.int32()), ("contexts", pa.binary()), ("customers", pa.binary()),
+                ("tables", pa.binary()), ("sums", pa.list_(pa.float64()))]))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        contexts = [from_steps(x, np.uint64) for x in table.column("contexts").to_pylist()]
+        size = np.cumsum([0, *map(len, contexts)])
+        _, at = np.unique(np.concatenate(contexts), return_inverse=True)
+
+        def summed(name: str) -> pa.Array:
+            if table.column(name).null_count:
+                return pa.nulls(len(contexts), pa.binary())
+            total = np.bincount(at, np.concatenate([from_places(x, np.int64) for x in table.column(name).to_pylist()])).astype(np.int64)
+            return pa.array([by_place(total[at[a:b]]) for a, b in zip(size, size[1:])], pa.binary())
+
+        return pa.table({
+            "range": table.column("range"), "part": table.column("part"), "sweep": pa.array([sweep] * len(contexts), pa.int32()),
+            "customers": summed("customers"), "tables": summed("tables")})
 
-    found = ranges.select("keys", "counts").mapInArrow(sums, "customers array<double>, tables array<double>, other array<double>").collect()
-    add = lambda name, width: np.sum([r[name] for r in found], axis=0) if found else np.zeros(width)
-    parent_tables, types, ones, twos, parent_ones, parent_twos = add("other", 6)
+    found = stored(word_ranges.mapInArrow(sums, SUMS), "sums")
+    rows = [r.sums for r in found.where("sums is not null").select("sums").collect()]
+    customers, tables, parent_tables, types, ones, twos, parent_ones, parent_twos = np.sum(rows, axis=0).tolist() if rows else [0.0] * 8
     discount = lambda one, two: min(0.95, max(0.05, one / max(1.0, one + 2 * two)))  # from how many occur once and twice
-    return Totals(add("customers", CONTEXTS), add("tables", CONTEXTS), parent_tables, types, discount(ones, twos),
-                  history[-1].parent_discount if len(history) > 1 else discount(parent_ones, parent_twos))
+    now = Totals(customers, tables, parent_tables, types, discount(ones, twos),
+                 history[-1].parent_discount if len(history) > 1 else discount(parent_ones, parent_twos))
+    return now, stored(found.where("sums is null").drop("sums").groupBy("part").applyInArrow(
+        add_up, "range int, part int, sweep int, customers binary, tables binary"), "contexts")
 
 
 def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) -> DataFrame:
@@ -148,19 +207,25 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))  # set with the size of the data
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     chunks = stored(texts.mapInArrow(_chunks(ranges), CHUNKS), "chunks")
-    keyed = chunks.where("range is not null").select("chunk", "range", "keys", "counts")
+    keyed = chunks.where("range is not null").select("chunk", "range", "keys", "contexts", "counts")
     merged = stored(keyed.groupBy("range").applyInArrow(
-        _merge_range, "range int, keys binary, counts binary, chunks array<long>, places array<binary>"), "word_ranges")
+        _merge_range, "range int, keys binary, context binary, contexts binary, counts binary, chunks array<long>, places array<binary>"), "word_ranges")
 
     history: list[Totals] = []
+    pairs = seated = merged.drop("chunks", "places")
+    totals = None
     for _ in range(sweeps + 1):
-        history.append(_totals(merged, history))
-    types, tokens = history[0].types, float(history[0].customers.sum())
+        now, found = _sweep(seated, history, ranges)
+        history.append(now)
+        totals = totals.unionByName(found) if totals else found
+        by_range = totals.groupBy("range").agg(F.collect_list(F.struct("sweep", "part", "customers", "tables")).alias("totals"))
+        seated = pairs.join(by_range, "range")
+    types, tokens = history[0].types, history[0].customers
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             words = _words(row)
-            chance = words.sample(history, min(KEPT, sweeps))[2]
+            chance = words.sample(history, *_seated(row), min(KEPT, sweeps))[2]
             score = np.log10(np.maximum(chance, 1e-300)).astype(np.float32)
             count = words.count[words.word_of_key].astype(np.uint32)
             for chunk, places in zip(row["chunks"], row["places"]):
@@ -185,8 +250,8 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
             "base_score": add(base), "score": add(score.astype(np.float64)) if tokens else np.zeros(len(size)),
         })
 
-    answers = merged.mapInArrow(answer, "chunk long, range int, keys binary, counts binary")
-    texts = chunks.where("range is null").drop("range", "keys", "counts")
+    answers = merged.join(by_range, "range").mapInArrow(answer, "chunk long, range int, keys binary, counts binary")
+    texts = chunks.where("range is null").drop("range", "keys", "contexts", "counts")
     return answers.unionByName(texts, allowMissingColumns=True).groupBy("chunk").applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -12,17 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CONTEXTS = 64
-CONTEXT_MASK = np.uint64(CONTEXTS - 1)
 STRENGTH = 1.0
 
 
 @dataclass
 class Totals:
-    """Sums over all words: customers and tables by context, tables of the parent, types, and the two discounts."""
+    """Sums over all words and contexts: customers, their tables, tables of the parent, types, and the two discounts."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    customers: float
+    tables: float
     parent_tables: float
     types: float
     discount: float
@@ -58,44 +56,48 @@ def sample_tables(customers: np.ndarray, odds: np.ndarray, discount: float, rng:
 class WordRange:
     """The words of one hash range: for each seen pair of word and context its customers.
 
-    ``keys`` are sorted word hashes whose lowest bits hold the context.
+    ``keys`` are sorted word hashes, ``context`` the number of each pair's
+    context among the ``contexts`` ones that occur with these words.
     """
 
-    def __init__(self, keys: np.ndarray, customers: np.ndarray):
+    def __init__(self, keys: np.ndarray, context: np.ndarray, customers: np.ndarray, contexts: int):
         self.seen = customers > 0
-        seen_keys = keys[self.seen]
         self.customers = customers[self.seen].astype(np.float64)
-        self.context = (keys & CONTEXT_MASK).astype(np.int64)
-        words = keys >> np.uint64(6)
-        self.word_of_key = np.cumsum(np.concatenate([[0], words[1:] != words[:-1]])) if len(keys) else np.empty(0, np.int64)
+        self.context, self.contexts = context.astype(np.int64), contexts
+        self.word_of_key = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
         self.words = int(self.word_of_key[-1]) + 1 if len(keys) else 0
         self.word, self.place = self.word_of_key[self.seen], self.context[self.seen]
         self.count = np.bincount(self.word, self.customers, self.words)
-        self.seed = int(seen_keys[0] & np.uint64(0xFFFFFFFF)) if len(seen_keys) else 0
+        self.seed = int(keys[0] & np.uint64(0xFFFFFFFF)) if len(keys) else 0
 
-    def sums(self, tables: np.ndarray, parent: np.ndarray) -> dict[str, np.ndarray]:
-        """This range's part of the totals; ``ones`` and ``twos`` count pairs and words with so many customers."""
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        """Sums of the seen pairs' values for each context."""
+        return np.bincount(self.place, values, self.contexts)
+
+    def sums(self, tables: np.ndarray, parent: np.ndarray) -> list[float]:
+        """This range's part of the totals; the last four count pairs and words with one and with two customers."""
         arrivals = np.bincount(self.word, tables, self.words)
-        return {
-            "customers": np.bincount(self.place, self.customers, CONTEXTS), "tables": np.bincount(self.place, tables, CONTEXTS),
-            "other": np.array([
-                parent.sum(), (self.count > 0).sum(), (self.customers == 1).sum(), (self.customers == 2).sum(),
-                (arrivals == 1).sum(), (arrivals == 2).sum()], np.float64),
-        }
+        return [float(x) for x in (
+            self.customers.sum(), tables.sum(), parent.sum(), (self.count > 0).sum(), (self.customers == 1).sum(),
+            (self.customers == 2).sum(), (arrivals == 1).sum(), (arrivals == 2).sum())]
 
     def parent_chance(self, tables: np.ndarray, parent: np.ndarray, now: Totals) -> np.ndarray:
         """Probability of each word in the parent restaurant."""
         arrivals = np.bincount(self.word, tables, self.words)
-        all_arrivals = now.tables.sum() + STRENGTH
+        all_arrivals = now.tables + STRENGTH
         new = (STRENGTH + now.parent_discount * now.parent_tables) / all_arrivals
         return (arrivals - now.parent_discount * parent) / all_arrivals + new / (now.types + 1)
 
-    def sample(self, history: list[Totals], keep: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def sample(
+        self, history: list[Totals], customers: np.ndarray | None, seated: list[np.ndarray], keep: int = 0,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tables by pair and by word after one Gibbs sweep for each entry of ``history`` (but the last, if ``keep``).
 
-        Entry i holds the totals after i sweeps, so each sweep sees those of the
-        one before. The third result is the chance of each key in its context,
-        averaged over the last ``keep`` sweeps.
+        Entry i holds the totals after i sweeps, and ``seated[i]`` each
+        context's tables in the whole corpus then, so each sweep sees those of
+        the one before; ``customers`` are each context's in the corpus. The
+        third result is the chance of each key in its context, averaged over
+        the last ``keep`` sweeps.
         """
         tables, parent = np.ones(len(self.customers)), (self.count > 0).astype(np.float64)
         chance = np.zeros(len(self.context))
@@ -103,15 +105,15 @@ class WordRange:
         for i, now in enumerate(history[:sweeps]):
             rng = np.random.default_rng([self.seed, i])
             parent_chance = self.parent_chance(tables, parent, now)
-            odds = (STRENGTH + now.discount * now.tables[self.place]) * parent_chance[self.word]
+            odds = (STRENGTH + now.discount * seated[i][self.place]) * parent_chance[self.word]
             tables = sample_tables(self.customers, odds, now.discount, rng)
             odds = np.full(self.words, (STRENGTH + now.parent_discount * now.parent_tables) / (now.types + 1))
             parent = sample_tables(np.bincount(self.word, tables, self.words), odds, now.parent_discount, rng)
             if keep and i >= sweeps - keep:
                 after = history[i + 1]
-                size = after.customers[self.context] + STRENGTH
+                size = customers[self.context] + STRENGTH
                 own = np.zeros(len(self.context))
                 own[self.seen] = self.customers - after.discount * tables
-                new = (STRENGTH + after.discount * after.tables[self.context]) / size
+                new = (STRENGTH + after.discount * seated[i + 1][self.context]) / size
                 chance += (own / size + new * self.parent_chance(tables, parent, after)[self.word_of_key]) / keep
         return tables, parent, chance

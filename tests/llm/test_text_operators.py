@@ -269,6 +269,17 @@ def test_scores(documents, rows):
     assert 0 > sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_each_word_is_a_context_of_its_own(spark):
+    rng, n = random.Random(3), 400
+    pair = lambda i: f"first{i} second{i}"
+    texts = [" ".join(pair(rng.randrange(n)) for _ in range(200)) for _ in range(100)]
+    table = spark.createDataFrame([*enumerate(texts), (100, pair(1)), (101, "first1 second2")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") >= 100).collect()}
+    by_pair = [found[i] / 200 for i in range(100)]
+    assert min(by_pair) > -1.1 * math.log10(n)  # a pair's first word is one of n, its second one nearly certain
+    assert found[100] > found[101] + 3
+
+
 def test_fingerprints_estimate_and_merge(documents, rows):
     shingles = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t, *_ in rows}
     own = documents.select("doc_id", fingerprints.sketch(F.col("text")).alias("s"))
