@@ -56,11 +56,11 @@ class LanguageModel:
 def training_windows(labelled: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> list:
     """Short pieces of a bounded sample of labelled documents, for the driver: (lang, piece), in a fixed order.
 
-    About ``per_language`` documents of each language are chosen by the hash of
-    their text, with ``WINDOWS`` pieces from anywhere in each.
+    About ``per_language`` distinct texts of each language are chosen by their
+    hash, with ``WINDOWS`` pieces from anywhere in each. Copies count once.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}  # one row a language
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("text_key"))
+    counts = {r.lang: r["count"] for r in usable.select("lang", "text_key").distinct().groupBy("lang").count().collect()}  # one row a language
     if not counts:
         return []
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
@@ -70,7 +70,8 @@ def training_windows(labelled: DataFrame, per_language: int = SAMPLE_DOCUMENTS)
         for k in range(WINDOWS)
     ]
     chosen = usable.where(draw(0) < F.try_element_at(share, "lang"))
-    return sorted(tuple(r) for r in chosen.select("lang", F.explode(F.array(*pieces)).alias("piece")).collect())
+    texts = chosen.select("lang", "text_key", F.array(*pieces).alias("pieces")).distinct()
+    return sorted(tuple(r) for r in texts.select("lang", F.explode("pieces").alias("piece")).collect())
 
 
 def fit_language_model(labelled: DataFrame, units: int = 12, steps: int = STEPS) -> LanguageModel:

@@ -94,6 +94,14 @@ def test_languages_of_held_out_texts(documents, rows):
     assert {r.lang_pred for r in language.predict_language(documents, empty).collect()} == {"und"}
 
 
+def test_copies_count_once_in_the_training_sample(spark):
+    texts = [f"copy {i % 5}" for i in range(3000)] + [f"text {i}" for i in range(95)]
+    table = spark.createDataFrame([("aa", t) for t in texts], "lang string, text string")
+    found = language.training_windows(table, per_language=50)
+    assert 35 * language.WINDOWS <= len(found) <= 65 * language.WINDOWS
+    assert len(language.training_windows(table, per_language=100)) == 100 * language.WINDOWS
+
+
 def test_benchmark_items_with_edits(spark, documents):
     item = "the quick brown fox jumps over the lazy dog and then sleeps under an old oak tree until the evening"
     changed = item.replace("quick", "qick").replace("old oak", "olde oak")
