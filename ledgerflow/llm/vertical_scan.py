@@ -39,16 +39,18 @@ class Block:
         ends = anchor[order] * self.lowest[order], anchor[order] * self.highest[order]
         gain = np.concatenate([np.cumsum(np.maximum(*ends)[::-1])[::-1], [0]])
         loss = np.concatenate([np.cumsum(np.minimum(*ends)[::-1])[::-1], [0]])
-        score = np.zeros(len(rows))
+        values, score = self.values, np.zeros(len(self.ids))
+        near = np.zeros(len(self.ids), bool)
+        near[rows] = True
+        rows = np.arange(len(self.ids))
         for start in range(0, max(size, 1), DIMENSIONS_AT_ONCE):
+            if 4 * np.count_nonzero(near) < len(near):  # so few are left that copying their columns saves time
+                rows, score, values, near = rows[near], score[near], values[:, near], near[near]
             part = order[start : start + DIMENSIONS_AT_ONCE]
-            columns = self.values[part]
-            score += anchor[part] @ (columns if len(rows) == len(self.ids) else columns[:, rows])
+            score += anchor[part] @ values[part]
             done = start + len(part)
-            near = (score + gain[done] >= low) & (score + loss[done] <= high)
-            if not near.all():
-                rows, score = rows[near], score[near]
-        return rows, score
+            near &= (score + gain[done] >= low) & (score + loss[done] <= high)
+        return rows[near], score[near]
 
 
 class Best:
