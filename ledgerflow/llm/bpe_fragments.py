@@ -27,7 +27,7 @@ from ledgerflow.llm.common import read_table
 from ledgerflow.llm.words import text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED = 700_000  # words, and pieces of words, remembered by a Python worker
+CACHED = 500_000  # words, and pieces of words, remembered by a Python worker
 CACHED_BYTES = 64  # longer ones are not remembered
 PART_BYTES = 1 << 20  # a longer text is encoded in parts of about this size
 _SPACE = re.compile(rb"[ \t-\r]")
