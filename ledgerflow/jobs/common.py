@@ -16,8 +16,9 @@ SQL_DIR = os.path.dirname(__file__)
 SQL_DIRS = (SQL_DIR, os.path.join(os.path.dirname(SQL_DIR), "streaming"))
 
 
-def tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+def tables(spark: SparkSession, data: str | Tables) -> Tables:
+    """The tables of a data folder; tables given as such, e.g. from a catalog or an earlier run, are used as they are."""
+    return data if isinstance(data, Tables) else Tables(spark, data)
 
 
 def context(as_of: dt.datetime = DEFAULT_AS_OF, **settings) -> RunContext:

@@ -14,8 +14,11 @@ from ledgerflow.jobs.common import context, run_folder, tables, typed
 from ledgerflow.plans import cost as C
 from ledgerflow.plans import provision as PV
 from ledgerflow.plans import run as R
+from ledgerflow.plans.cycle import posting_cycle as cycle
 from ledgerflow.operators.staging import staging_upsert as upsert
 from ledgerflow.sinks import RunStore, write_table
+from ledgerflow.sources.current import CurrentTables
+from ledgerflow.sources.tables import Tables
 
 RESERVE_COLUMNS = (
     "project_id bigint, outcome string, cost_budget decimal(18,2), revenue_budget decimal(18,2), "
@@ -176,3 +179,20 @@ def provision_restart(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     folder = run_folder(spark, "provision_restart")
     result = R.provision_restart(t, context(**ctx), store=RunStore(folder))
     return write_table(result.actions, folder, "actions")
+
+
+def provision_restart_actions(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
+    """What a restart does to each provision posting: status before and after, and the action; writes what the restart writes."""
+    return provision_restart(spark, data_dir, **ctx).drop("project_id").select(
+        "orig_transaction_reference", "batch_name", "status_before", "status_after", "action")
+
+
+def posting_cycle(spark: SparkSession, data_dir: str | Tables, folder: str | None = None, **ctx) -> DataFrame:
+    """Reconcile, accrue, reclassify and export in one go, each job starting from what the one before wrote.
+
+    ``folder`` keeps the current interface and outbound tables from one cycle
+    to the next; without it the cycle starts from the tables given.
+    """
+    current = CurrentTables(spark, folder or run_folder(spark, "posting_cycle"))
+    return typed(cycle(tables(spark, data_dir), context(**ctx), current),
+                 "source string, project_id bigint, outcome string, amount decimal(18,2), transfer_status string")

@@ -64,7 +64,8 @@ def uncounted_invoices(invoices: DataFrame, projects: DataFrame, ref_codes: Data
     sources = ref_kind(ref_codes, "INVOICE_SOURCE").where(F.col("name") != F.lit(ctx.excluded_invoice_source)).select(
         F.col("code_id").alias("batch_source_id"), F.lit(True).alias("_source")).distinct()
     excluded = excluded_invoice_types(ref_codes, lookups, ctx).withColumn("_excluded", F.lit(True))
-    exact = projects.select("project_number", F.col("org_id").alias("_project_org"))
+    numbers = projects.select("project_number", F.lit(True).alias("_known")).distinct()
+    own = projects.select("project_number", "org_id", F.lit(True).alias("_own")).distinct()
     alike = projects.groupBy(F.lower(F.trim("project_number")).alias("_alike")).agg(
         F.min("project_id").alias("_id"), F.count(F.lit(1)).alias("_several"))
     amount = F.aggregate(
@@ -75,12 +76,12 @@ def uncounted_invoices(invoices: DataFrame, projects: DataFrame, ref_codes: Data
             "customer_trx_id", "org_id", "project_number", "batch_source_id", "cust_trx_type_id", "complete_flag",
             F.coalesce(amount, zero_money()).cast(MONEY).alias("amount"), F.lower(F.trim("project_number")).alias("_alike"))
         .join(sources, "batch_source_id", "left").join(excluded, ["cust_trx_type_id", "org_id"], "left")
-        .join(exact, "project_number", "left").join(alike, "_alike", "left")
+        .join(numbers, "project_number", "left").join(own, ["project_number", "org_id"], "left").join(alike, "_alike", "left")
     )
     reason = (
         F.when(~F.col("complete_flag").eqNullSafe(F.lit("Y")), "INCOMPLETE").when(F.col("_source").isNull(), "SOURCE")
-        .when(F.col("_excluded").isNotNull(), "EXCLUDED_TYPE").when(F.col("_project_org").isNull(), "NO_PROJECT")
-        .when(F.col("_project_org") != F.col("org_id"), "OTHER_ORG")
+        .when(F.col("_excluded").isNotNull(), "EXCLUDED_TYPE").when(F.col("_known").isNull(), "NO_PROJECT")
+        .when(F.col("_own").isNull(), "OTHER_ORG")
     )
     return rows.select(
         "customer_trx_id", reason.alias("reason"), F.when(F.col("_several") == 1, F.col("_id")).alias("likely_project_id"), "amount"

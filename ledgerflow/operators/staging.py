@@ -365,14 +365,16 @@ def posted_items(items: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def reconcile_ready_rows(rows: DataFrame, run_requests: DataFrame, items: DataFrame,
-                         rejection_text: DataFrame) -> DataFrame:
+                         rejection_text: DataFrame, posted_is_created: bool = False) -> DataFrame:
     """READY rows of imported batches with their reconciled state.
 
     ``rejection_text`` maps ``transaction_rejection_code`` to ``reason``.
     Failed import: ERROR 'Import failed'. Clean import: CREATED, code S, ids
     of the posted item. Import with rejections: rows still in the outbound
     table take its status and rejection; rows the importer consumed are
-    CREATED when their item exists, else ERROR.
+    CREATED when their item exists, else ERROR. With ``posted_is_created`` that
+    last rule also holds for a failed import, which may have posted some rows
+    before it failed: as errors they would be posted a second time.
     """
     verdicts = import_verdicts(run_requests)
     ready = rows.where(status_is(READY)).join(verdicts.drop("request_id"), BATCH_KEY)
@@ -387,13 +389,14 @@ def reconcile_ready_rows(rows: DataFrame, run_requests: DataFrame, items: DataFr
     )
     joined = joined.join(reasons, "outbound_rejection_code", "left")
 
-    failed = ~F.col("import_ok")
     clean = F.col("import_ok") & ~F.col("_rejected")
     in_outbound = F.col("outbound_txn_interface_id").isNotNull()
+    kept = ~in_outbound & F.col("_item_id").isNotNull() & F.lit(posted_is_created)
+    failed = ~F.col("import_ok") & ~kept
     left_behind = F.col("import_ok") & F.col("_rejected") & in_outbound
     consumed = F.col("import_ok") & F.col("_rejected") & ~in_outbound
     has_item = F.col("_item_id").isNotNull()
-    created = clean | (consumed & has_item)
+    created = clean | (consumed & has_item) | kept
     return joined.withColumns({
         "status": F.when(failed, F.lit(ERROR)).when(created, F.lit(CREATED)).otherwise(F.lit(ERROR)),
         "transaction_status_code": F.when(created, F.lit("S"))
@@ -404,8 +407,7 @@ def reconcile_ready_rows(rows: DataFrame, run_requests: DataFrame, items: DataFr
         .when(left_behind, F.col("_reason")).otherwise(F.lit("Not posted by the import")),
         "expenditure_id": F.when(created, F.col("_expenditure_id")).otherwise(F.col("expenditure_id")),
         "expenditure_item_id": F.when(created, F.col("_item_id")).otherwise(F.col("expenditure_item_id")),
-        "_purge": failed | F.col("_rejected"),
-    }).drop("_item_id", "_expenditure_id", "_reason", "_ref_text", "import_ok")
+    }).drop("_item_id", "_expenditure_id", "_reason", "_ref_text", "import_ok", "_rejected")
 
 
 def outbound_purge(rows: DataFrame, run_requests: DataFrame) -> DataFrame:
@@ -457,6 +459,26 @@ def apply_rejections(rows: DataFrame, rejection_text: DataFrame) -> DataFrame:
     }).drop("_reason")
 
 
+def confirm_posted_rows(rows: DataFrame, items: DataFrame, ctx: RunContext) -> DataFrame:
+    """The snapshot in which ELIGIBLE rows that were posted after all are CREATED, with the ids of their item.
+
+    Such a row has no outbound row but a matching item: a run stopped after its
+    import and before its status was written.
+    """
+    waiting = rows.where(status_is(ELIGIBLE) & F.col("outbound_txn_interface_id").isNull()).select(
+        "orig_transaction_reference", *BATCH_KEY, F.col("orig_transaction_reference").cast("string").alias("_ref_text"))
+    found = waiting.join(posted_items(items, waiting), [*BATCH_KEY, "_ref_text"]).select(
+        "orig_transaction_reference", "_item_id", "_expenditure_id")
+    posted = F.col("_item_id").isNotNull()
+    changes = {
+        "status": F.lit(CREATED), "transaction_status_code": F.lit("S"), "transaction_rejection_code": F.lit(None).cast("string"),
+        "status_message": F.lit(None).cast("string"), "expenditure_id": F.col("_expenditure_id"),
+        "expenditure_item_id": F.col("_item_id"), "last_updated_by": F.lit(ctx.user_id).cast("long"), "last_update_date": ctx.as_of_col(),
+    }
+    joined = rows.join(found, "orig_transaction_reference", "left")
+    return joined.withColumns({c: F.when(posted, new).otherwise(F.col(c)) for c, new in changes.items()}).select(*rows.columns)
+
+
 def backfill_posted_ids(rows: DataFrame, run_requests: DataFrame, items: DataFrame) -> DataFrame:
     """READY rows of cleanly imported batches with the ids of the item the import created.
 

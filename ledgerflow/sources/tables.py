@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.schemas import TABLE_SCHEMAS
+from ledgerflow.sources.schemas import TABLE_SCHEMAS, ddl_fields
 
 
 def table_path(root: str, name: str, exists=os.path.exists) -> str:
@@ -34,21 +34,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name, exists))
 
 
+def catalog_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """A catalog table with the columns and types of ``schema``; further columns are left out."""
+    return spark.table(name).select(*[F.col(c).cast(t).alias(c) for c, t in ddl_fields(schema)])
+
+
 class Tables:
-    """The input tables of one data folder, read lazily with fixed schemas.
+    """The input tables of one data folder, or of one catalog schema, read lazily with fixed schemas.
 
-    Any table can be replaced by passing a DataFrame, e.g. a snapshot written
+    ``Tables(spark, "/data/ledger")`` reads Parquet, ``Tables(spark,
+    catalog="finance")`` the catalog tables finance.projects and so on, in any
+    format that Spark's catalog knows. Every job takes a ``Tables`` in place of
+    its data folder. Any table can be replaced by passing a DataFrame, e.g. a snapshot written
     by an earlier run: ``Tables(spark, root, interface_rows=new_snapshot)``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **overrides: DataFrame):
+    def __init__(self, spark: SparkSession, root: str | None = None, catalog: str | None = None, **overrides: DataFrame):
         self.spark = spark
         self.root = root
+        self.catalog = catalog
         self._overrides = overrides
 
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
+        if self.catalog is not None:
+            return catalog_table(self.spark, f"{self.catalog}.{name}", TABLE_SCHEMAS[name])
         if self.root is None:
             raise KeyError(f"table {name!r} was not given and no data folder is set")
         return read_table(self.spark, self.root, name)
@@ -56,7 +67,7 @@ class Tables:
     def replace(self, **overrides: DataFrame) -> "Tables":
         merged = dict(self._overrides)
         merged.update(overrides)
-        return Tables(self.spark, self.root, **merged)
+        return Tables(self.spark, self.root, self.catalog, **merged)
 
     @cached_property
     def lookups(self) -> DataFrame:

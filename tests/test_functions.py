@@ -95,7 +95,7 @@ def test_parse_amount(spark):
     cases = {
         " 12.345 ": (Decimal("12.35"), False), "-0.005": (Decimal("-0.01"), False), "7": (Decimal("7.00"), False),
         ".5": (Decimal("0.50"), False), "abc": (None, True), "1e3": (None, True), "1,000": (None, True),
-        "": (Decimal("0.00"), False), "  ": (Decimal("0.00"), False), None: (Decimal("0.00"), False),
+        "": (None, True), "  ": (None, True), None: (Decimal("0.00"), False),
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: (r["v"], r["bad"]) for r in df.select(
