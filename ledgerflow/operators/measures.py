@@ -120,12 +120,13 @@ def revenue_status(drafts: DataFrame) -> DataFrame:
     return unique_drafts(drafts).select("project_id", "draft_revenue_num", revenue_status_col().alias("status"))
 
 
-def project_revenue_sums(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
+def project_revenue_sums(drafts: DataFrame, lookups: DataFrame, *by: Column) -> DataFrame:
     """Revenue to date per project that has a draft in a status meaning Released or Accepted.
 
     The status code list has no enabled or date test. A draft delivered twice
     counts once; each draft's items are summed inside its row first, so the
-    de-duplication shuffle carries one amount per draft.
+    de-duplication shuffle carries one amount per draft. Named columns ``by``
+    split the sums further.
     """
     counted_status = lookups.where(
         (F.col("lookup_type") == F.lit("INVOICE/REVENUE STATUS")) & F.col("meaning").isin("Released", "Accepted")
@@ -135,10 +136,11 @@ def project_revenue_sums(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
         lambda acc, item: (acc + F.coalesce(item["amount"], zero_money())).cast(WIDE_MONEY),
     )
     per_draft = unique_drafts(drafts.select(
-        "project_id", "draft_revenue_num", revenue_status_col().alias("status"), draft_amount.alias("_amount")
+        "project_id", "draft_revenue_num", revenue_status_col().alias("status"), draft_amount.alias("_amount"), *by
     ))
     counted = per_draft.join(counted_status, "status", "left_semi")
-    return counted.groupBy("project_id").agg(F.sum("_amount").cast(MONEY).alias("revenue"))
+    further = [c for c in per_draft.columns if c not in ("project_id", "draft_revenue_num", "status", "_amount")]
+    return counted.groupBy("project_id", *further).agg(F.sum("_amount").cast(MONEY).alias("revenue"))
 
 
 def project_revenue(drafts: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def excluded_invoice_types(ref_codes: DataFrame, lookups: DataFrame, ctx: RunCon
 
 
 def countable_invoices(invoices: DataFrame, ref_codes: DataFrame, lookups: DataFrame, ctx: RunContext,
-                       with_distributions: bool = False) -> DataFrame:
+                       with_distributions: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Complete invoices not from the excluded source and not of an excluded type.
 
     One row per invoice and matching source row: a source id named twice
@@ -175,7 +177,7 @@ def countable_invoices(invoices: DataFrame, ref_codes: DataFrame, lookups: DataF
     sources = ref_kind(ref_codes, "INVOICE_SOURCE").select(
         F.col("code_id").alias("batch_source_id"), F.col("name").alias("source_name")
     )
-    cols = ["customer_trx_id", "org_id", "project_number", "cust_trx_type_id", "batch_source_id"]
+    cols = ["customer_trx_id", "org_id", "project_number", "cust_trx_type_id", "batch_source_id", *extra]
     if with_distributions:
         cols.append("distributions")
     complete = invoices.where(F.col("complete_flag") == F.lit("Y")).select(*cols)
@@ -186,9 +188,9 @@ def countable_invoices(invoices: DataFrame, ref_codes: DataFrame, lookups: DataF
     )
 
 
-def invoice_revenue(invoices: DataFrame, ref_codes: DataFrame, lookups: DataFrame, ctx: RunContext) -> DataFrame:
-    """REV distribution amounts of countable invoices per (org, project number)."""
-    countable = countable_invoices(invoices, ref_codes, lookups, ctx, with_distributions=True).where(
+def invoice_revenue(invoices: DataFrame, ref_codes: DataFrame, lookups: DataFrame, ctx: RunContext, *by: str) -> DataFrame:
+    """REV distribution amounts of countable invoices per (org, project number), and per invoice columns ``by``."""
+    countable = countable_invoices(invoices, ref_codes, lookups, ctx, with_distributions=True, extra=by).where(
         F.col("project_number").isNotNull()
     )
     rev = F.aggregate(
@@ -196,7 +198,7 @@ def invoice_revenue(invoices: DataFrame, ref_codes: DataFrame, lookups: DataFram
         F.lit(Decimal("0.00")).cast(WIDE_MONEY),
         lambda acc, d: (acc + F.coalesce(d["amount"], zero_money())).cast(WIDE_MONEY),
     )
-    return countable.groupBy("org_id", "project_number").agg(F.sum(rev).cast(MONEY).alias("revenue"))
+    return countable.groupBy("org_id", "project_number", *by).agg(F.sum(rev).cast(MONEY).alias("revenue"))
 
 
 def own_revenue(projects: DataFrame, project_rev: DataFrame, invoice_rev: DataFrame) -> DataFrame:
