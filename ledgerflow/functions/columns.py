@@ -152,6 +152,21 @@ def provision_comment(cost_budget: str | Column, revenue_budget: str | Column,
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
+def parse_date(c: str | Column) -> Column:
+    """Day, month name and year text as a date: '06-MAR-25', ' 6-mar-2025 '.
+
+    A two-digit year falls in this century (97 is 2097). Text of any other form
+    and days that do not exist give NULL.
+    """
+    text = F.upper(F.trim(col_(c)))
+    form = r"^([0-9]{1,2})-([A-Z]{3})-([0-9]{4}|[0-9]{2})$"
+    day, name, year = (F.regexp_extract(text, form, i) for i in (1, 2, 3))
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), name).cast("string")
+    full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
+    iso = F.concat_ws("-", full_year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(text.rlike(form), iso.try_cast("date"))
+
+
 def parse_day_month_year(value) -> "dt.date | None":
     """A report date parameter as a date.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import normalise_code
+from ledgerflow.functions.columns import normalise_code, parse_date
 from ledgerflow.jobs.common import context, run_folder, tables, typed
 from ledgerflow.operators import enrichment as E
 from ledgerflow.operators import staging as S
@@ -161,3 +161,9 @@ def import_reconcile(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
                                              "transaction_status_code string, transaction_rejection_code string, "
                                              "status_message string, expenditure_id bigint, "
                                              "expenditure_item_id bigint"), folder, "results")
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first day of each posting's accounting period, read from its period label as day-month-year text."""
+    text = F.concat(F.lit("01-"), F.col("attribute8"))
+    return tables(spark, data_dir).interface_rows.select("orig_transaction_reference", text.alias("date_text"), parse_date(text).alias("parsed"))

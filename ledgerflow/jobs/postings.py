@@ -59,8 +59,9 @@ def reserve_amount(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
 
 def ordered_project_cutoff(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:
     """The stop-at-first-failure rule: projects after the first failed one are HALTED."""
-    today = PV.project_reserve_today(tables(spark, data_dir), context(**ctx))
-    return PV.ordered_project_cutoff(today).select("project_id", "outcome")
+    today = PV.project_reserve_today(tables(spark, data_dir), context(**ctx)).select("project_id", "outcome")
+    # Stored, because the first failed project and the result both need every outcome.
+    return PV.ordered_project_cutoff(write_table(today, run_folder(spark, "ordered_project_cutoff"), "outcomes"))
 
 
 def provision_formula_text(spark: SparkSession, data_dir: str, **ctx) -> DataFrame:

@@ -293,9 +293,12 @@ def accumulated_reserve(interface_rows: DataFrame, items: DataFrame, projects: D
         F.coalesce(F.round(F.sum(exact_amount("attribute10")), 2), F.lit(0)).cast(MONEY).alias("_posted"),
         F.max(amount_malformed("attribute10")).alias("_bad"),
     )
-    manual = manual_reserve_items(items, projects, expenditure_type, source).groupBy(*POSTING_KEY).agg(
-        F.round(money_sum("raw_cost"), 2).cast(MONEY).alias("_manual")
-    )
+    # Summed by the stamped project number before projects are joined, so that a project with very many items is small by then.
+    stamped = unique_items(items.where(_key_filter(expenditure_type, source)).select(
+        "expenditure_item_id", *POSTING_KEY, "raw_cost", F.coalesce("attribute1", F.lit("X")).alias("_stamp")
+    )).groupBy(*POSTING_KEY, "_stamp").agg(F.sum("raw_cost").alias("_cost"))
+    by_hand = stamped.join(projects.select("project_id", "project_number"), "project_id").where(F.col("_stamp") != F.col("project_number"))
+    manual = by_hand.groupBy(*POSTING_KEY).agg(F.round(money_sum("_cost"), 2).cast(MONEY).alias("_manual"))
     both = created.join(manual, POSTING_KEY, "full")
     bad = F.coalesce(F.col("_bad"), F.lit(False))
     booked = (F.coalesce("_posted", zero_money()) + F.coalesce("_manual", zero_money())).cast(MONEY)

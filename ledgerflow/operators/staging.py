@@ -206,12 +206,15 @@ def staging_retry_update(rows: DataFrame, retries: DataFrame, ctx: RunContext) -
     return interface_layout(joined.withColumns(updates))
 
 
-def staging_upsert(rows: DataFrame, staged: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame]:
+def staging_upsert(rows: DataFrame, staged: DataFrame, ctx: RunContext, store=None) -> tuple[DataFrame, DataFrame]:
     """Stage posting rows: retry the failed row of the same posting key, else insert.
 
     ``staged`` holds interface-layout rows without references. Returns the
     new snapshot and one row per staged row with ``action`` (UPDATE or
-    INSERT), ``is_retry`` and its ``orig_transaction_reference``.
+    INSERT), ``is_retry`` and its ``orig_transaction_reference``. ``store``,
+    when given, keeps the staged rows (``retried_rows``, ``inserted_rows``); the
+    snapshot is then a scan of ``rows`` joined to these few, cheap enough to be
+    read several times without being written.
     """
     retry = retry_reference(rows).withColumnRenamed("orig_transaction_reference", "_retry_ref")
     keyed = staged.drop("orig_transaction_reference").join(retry, POSTING_KEY, "left")
@@ -220,6 +223,8 @@ def staging_upsert(rows: DataFrame, staged: DataFrame, ctx: RunContext) -> tuple
         keyed.where(F.col("_retry_ref").isNull()).drop("_retry_ref"), rows,
         ["transaction_source", "batch_name", "project_id", "task_id", "expenditure_type"],
     ).withColumn("orig_transaction_reference", F.col("new_reference")).drop("position", "new_reference")
+    if store:
+        updates, inserts = store.keep(updates, "retried_rows"), store.keep(inserts, "inserted_rows")
     snapshot = staging_insert(staging_retry_update(rows, updates, ctx), inserts)
     actions = updates.select(
         "project_id", "task_id", "expenditure_type", "transaction_source",

@@ -248,7 +248,7 @@ def warranty_provision_run(tables: Tables, ctx: RunContext, filters: ProjectFilt
     store = store or RunStore(new_run_folder(tables.spark, "warranty_provision_run"))
     today = store.keep(apply_skips(project_reserve_today(tables, ctx, filters), ctx, skip_projects, halt_on), "reserve")
     staged = provision_rows(today, tables.ref_codes, ctx)
-    snapshot, actions = staging_upsert(tables.interface_rows, staged, ctx)
+    snapshot, actions = staging_upsert(tables.interface_rows, staged, ctx, store)
     outcomes = today.join(
         actions.select("project_id", "is_retry", "orig_transaction_reference", F.col("raw_cost").alias("_posted")),
         "project_id", "left",

@@ -72,19 +72,14 @@ def child_projects(tables: Tables, filters: ProjectFilters, rng: ReportRange) ->
     return children.join(with_items, "parent_project_number", "left_semi").select("project_id")
 
 
-def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange, collapse_copies: bool = True) -> DataFrame:
-    """One row per cost line of the in-range items of ``project_ids``.
+def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange) -> DataFrame:
+    """One row per cost line of the in-range items of ``project_ids``, re-delivered items once."""
+    items = unique_items(_items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS))
+    return _cost_lines(E.with_supplier_name(items.join(project_ids, "project_id", "left_semi"), tables.ref_codes, "vendor_name"))
 
-    With ``collapse_copies`` re-delivered item rows count once. A caller that
-    makes its rows distinct afterwards anyway can skip that shuffle: copies
-    give identical lines, which the final distinct removes.
-    """
-    items = _items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS)
-    if collapse_copies:
-        items = unique_items(items)
-    scoped = items.join(project_ids, "project_id", "left_semi")
-    lines = scoped.select(*[c for c in ITEM_COLUMNS if c != "cost_lines"], F.inline("cost_lines"))
-    return E.with_supplier_name(lines, tables.ref_codes, "vendor_name")
+
+def _cost_lines(items: DataFrame) -> DataFrame:
+    return items.select(*[c for c in items.columns if c != "cost_lines"], F.inline("cost_lines"))
 
 
 def report_direct_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
@@ -99,11 +94,16 @@ def report_child_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange
 
 def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
     """The 28 report columns of raw report lines (row count unchanged)."""
+    return _enrich_cost_lines(_enrich_items(lines, tables, ctx), tables, ctx)
+
+
+def _enrich_items(items: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
+    """Adds what depends on the item alone."""
     projects = tables.projects.select(
         "project_id", "project_number", "gl_project_segment", "parent_project_number",
         E.project_class_code(ctx.product_line_category).alias("product_line"),
     )
-    df = lines.join(projects, "project_id", "left")
+    df = items.join(projects, "project_id", "left")
     df = E.with_task_number(df, tables.projects, "task_number")
     df = E.with_job_name(df, tables.ref_codes, "job_name")
     df = E.with_person_name(df, tables.people, "_person")
@@ -111,11 +111,15 @@ def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame
         "supplier_name",
         F.when(F.col("system_linkage_function").isin("ST", "OT", "PJ"), F.col("_person")).otherwise(F.col("vendor_name")),
     )
-    df = E.with_po_number(df, tables.ref_codes, ctx, "po_number")
     df = E.with_po_line_number(df, tables.ref_codes, "po_line_number")
     df = E.with_wip_resource(df, tables.ref_codes, "wip_resource")
     df = E.with_item_number(df, tables.ref_codes, "item_number")
-    df = E.with_cost_error(df, tables.lookups, ctx, "cost_dist_rejection_code_text")
+    return E.with_cost_error(df, tables.lookups, ctx, "cost_dist_rejection_code_text")
+
+
+def _enrich_cost_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
+    """Adds what depends on the cost line, and selects the report's columns."""
+    df = E.with_po_number(lines, tables.ref_codes, ctx, "po_number")
     df = E.with_account_string(df, tables.gl_accounts, "dr_code_combination_id", "debit_code_combination")
     df = E.with_account_string(df, tables.gl_accounts, "cr_code_combination_id", "credit_code_combination")
     return df.select(
@@ -134,12 +138,16 @@ def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame
 def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
     """The 28-column report, rows equal in all columns once.
 
-    Re-delivered item rows are not collapsed first: their lines are identical
-    in all 28 columns, so the final distinct removes them, and the items are
-    shuffled once (for the distinct) instead of twice.
+    Names and codes of an item are looked up once, before its cost lines are
+    unnested; only order numbers and accounts are looked up by line. Items are
+    spread by their id first: where the lookups are small enough to broadcast,
+    the final distinct, which also removes re-delivered items, then needs no
+    further shuffle of the 28 columns.
     """
     scope = selected_projects(tables, filters).select("project_id").union(child_projects(tables, filters, rng)).distinct()
-    return enrich_lines(_lines(tables, scope, rng, collapse_copies=False), tables, ctx).distinct()
+    items = _items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS).join(scope, "project_id", "left_semi")
+    named = E.with_supplier_name(items.repartition("expenditure_item_id"), tables.ref_codes, "vendor_name")
+    return _enrich_cost_lines(_cost_lines(_enrich_items(named, tables, ctx)), tables, ctx).distinct()
 
 
 def report_totals(report: DataFrame) -> DataFrame:
@@ -161,8 +169,8 @@ def report_union(direct: DataFrame, child: DataFrame, tables: Tables, ctx: RunCo
 
 
 def _xml_text(c):
-    """Element text: '&', '<' and '>' escaped; NULL as empty."""
-    s = F.coalesce(c.cast("string"), F.lit(""))
+    """Element text: '&', '<' and '>' escaped; NULL as empty. Control characters that XML does not allow are left out."""
+    s = F.regexp_replace(F.coalesce(c.cast("string"), F.lit("")), r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "")
     return F.replace(F.replace(F.replace(s, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
 
 

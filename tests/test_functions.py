@@ -103,6 +103,14 @@ def test_parse_amount(spark):
     assert got == cases
 
 
+def test_parse_date(spark):
+    cases = {"06-MAR-25": dt.date(2025, 3, 6), " 6-mar-2025 ": dt.date(2025, 3, 6), "01-JAN-97": dt.date(2097, 1, 1), "29-FEB-24": dt.date(2024, 2, 29),
+             "29-FEB-23": None, "31-APR-25": None, "00-MAR-25": None, "06-XYZ-25": None, "6/3/2025": None, "06-MAR-025": None,
+             "06 -MAR-25": None, "": None, None: None}
+    found = spark.createDataFrame([(k,) for k in cases], "t string").select("t", C.parse_date("t").alias("d")).collect()
+    assert {r["t"]: r["d"] for r in found} == cases
+
+
 def test_positions_follow_the_order_whatever_the_partitioning(spark):
     rng = random.Random(3)
     rows = []

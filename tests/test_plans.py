@@ -51,6 +51,19 @@ def test_plans_stay_in_the_jvm_and_partitioned(spark, sf_small, name):
         assert keys, "window without a partition key"
 
 
+def test_report_looks_items_up_before_their_lines(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = plan_text(plans(spark, sf_small)["report"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    steps = [(int(n), name) for n, name in re.findall(r"^\((\d+)\) (\w+)", text, re.M)]
+    unnest = max(n for n, name in steps if name == "Generate")
+    assert sum(name == "SortMergeJoin" for n, name in steps if n > unnest) == 3  # the order and both accounts
+    assert sum(name == "SortMergeJoin" for n, name in steps if n < unnest) > 8
+
+
 def window_partition_keys(text: str) -> list[str]:
     """The partition-key list of every Window node in a formatted plan."""
     found = []

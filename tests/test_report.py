@@ -52,7 +52,7 @@ def test_xml_reads_back_with_one_record_per_row(spark, sf_small):
 def test_xml_escapes_markup(spark):
     # A made-up report row whose text holds markup characters.
     report = spark.createDataFrame(
-        [(1, "P&<1>")], "expenditure_item_id long, project_number string"
+        [(1, "P&<\x011\x1f>")], "expenditure_item_id long, project_number string"
     )
     for c in RP.REPORT_COLUMNS:
         if c not in report.columns:
