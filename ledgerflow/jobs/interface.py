@@ -10,8 +10,10 @@ from ledgerflow.jobs.common import context, run_folder, tables, typed
 from ledgerflow.operators import enrichment as E
 from ledgerflow.operators import staging as S
 from ledgerflow.plans.reconcile import import_reconcile as reconcile
+from ledgerflow.plans.reconcile import update_batch_store
 from ledgerflow.plans.transfer import batch_transfer as transfer
 from ledgerflow.sinks import RunStore, write_table
+from ledgerflow.sources.batch_store import BatchStore
 
 
 def retry_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +169,18 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day of each posting's accounting period, read from its period label as day-month-year text."""
     text = F.concat(F.lit("01-"), F.col("attribute8"))
     return tables(spark, data_dir).interface_rows.select("orig_transaction_reference", text.alias("date_text"), parse_date(text).alias("parsed"))
+
+
+def interface_store_update(spark: SparkSession, data_dir: str, folder: str | None = None, **ctx) -> DataFrame:
+    """Fold import results into an interface table stored by batch, rewriting only the batches that change.
+
+    ``folder`` keeps the stored table between updates; it is filled from the
+    given interface rows first if it holds none.
+    """
+    t = tables(spark, data_dir)
+    store = BatchStore(spark, folder or run_folder(spark, "interface_store"))
+    if store.is_empty():
+        store.write(t.interface_rows)
+    return typed(update_batch_store(store, t.run_requests, t.expenditure_items, t.lookups, context(**ctx)),
+                 "transaction_source string, batch_name string, n_rows bigint, n_changed bigint, n_created bigint, "
+                 "n_error bigint, rewritten boolean")
