@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import (
-    MONEY, number_text, period_label, provision_comment, reserve_amount, text_or_empty, week_ending, zero_money,
+    MONEY, exact_amount, is_plain_number, number_text, period_label, provision_comment, reserve_amount, text_or_empty, week_ending, zero_money,
 )
 from ledgerflow.operators import measures as M
 from ledgerflow.operators.enrichment import project_class_code, with_project_org
@@ -141,6 +141,29 @@ def reserve_by_product_line(today: DataFrame, projects: DataFrame, ref_codes: Da
     )
 
 
+def reserve_change_explained(tables: Tables, ctx: RunContext) -> DataFrame:
+    """How far each project's required reserve moved since its last created posting, and which input moved it.
+
+    The inputs of that posting are the texts stored on it. They are replaced by
+    today's one after the other, cost budget first, so the effects add up to
+    the whole change. Texts that are no plain number leave the effects NULL.
+    """
+    posted = tables.interface_rows.where(
+        (F.col("status") == F.lit("CREATED")) & (F.col("transaction_source") == F.lit(ctx.provision_source)))
+    texts = {"c0": "attribute6", "b0": "attribute5", "r0": "attribute4"}
+    last = posted.groupBy("project_id").agg(F.max(F.struct("expenditure_item_date", "orig_transaction_reference", *texts.values())).alias("last"))
+    old = last.select("project_id", "last.orig_transaction_reference", *[
+        F.when(is_plain_number(f"last.{column}"), exact_amount(f"last.{column}")).alias(name) for name, column in texts.items()])
+    now = provision_measures(tables, ctx).where("task_id is not null").select(
+        "project_id", F.col("_c").alias("c1"), F.col("_b").alias("b1"), (F.col("_pa") + F.col("_ar") + F.col("_child")).cast(MONEY).alias("r1"))
+    required = lambda c, b, r: F.coalesce(reserve_amount(c, b, r, zero_money()), zero_money())
+    before, step, other, after = required("c0", "b0", "r0"), required("c1", "b0", "r0"), required("c1", "b1", "r0"), required("c1", "b1", "r1")
+    readable = F.col("c0").isNotNull() & F.col("b0").isNotNull() & F.col("r0").isNotNull()
+    changes = {"required_before": before, "cost_budget_effect": step - before, "revenue_budget_effect": other - step, "revenue_effect": after - other}
+    return now.join(old, "project_id").select(
+        "project_id", "orig_transaction_reference", *[F.when(readable, v).cast(MONEY).alias(k) for k, v in changes.items()], after.alias("required_now"))
+
+
 def halt_after_first(outcomes: DataFrame, failed: Column) -> DataFrame:
     """Projects after the first one matching ``failed``, in project id order, become HALTED.
 
