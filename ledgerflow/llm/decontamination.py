@@ -3,7 +3,8 @@
 An item of m characters may differ in at most k = m * ``error_rate`` edits.
 Cut into k + 1 pieces, at least one piece then occurs unchanged, so exact
 piece hits (one Aho-Corasick scan of each text) find every candidate place,
-and Myers' bit-parallel edit distance decides.
+and Myers' bit-parallel edit distance decides. Short items are everyday phrases
+once edited, so they must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import ROW_KEY, read_table, with_row_key
+from ledgerflow.llm.common import ROW_KEY, read_table, stored, with_row_key
 from ledgerflow.llm.words import text_slices
 
 ERROR_RATE = 0.08  # edits allowed per character of an item
-MIN_CHARS = 30  # a shorter item is an everyday phrase and identifies no leak
+MIN_CHARS = 30  # a shorter item must occur exactly
 BLOCK_CHARS = 500_000  # items searched in one scan; more items take more scans
 
 
@@ -61,11 +62,13 @@ def best_distance(item: str, text: str) -> int:
 class ItemIndex:
     """Piece automaton of one block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int = MIN_CHARS):
+        # A short item goes by with the spaces around it.
+        self.items = [
+            (key, text, int(len(text) * error_rate)) if len(text) >= min_chars else (key, f" {text} ", 0) for key, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
-        for n, (_, text, _) in enumerate(self.items):
-            for offset, piece in pieces(text, error_rate):
+        for n, (_, text, budget) in enumerate(self.items):
+            for offset, piece in pieces(text, error_rate if budget else 0):
                 places.setdefault(piece, []).append((n, offset + len(piece)))
         self.automaton = ahocorasick.Automaton()
         for piece, found in places.items():
@@ -73,7 +76,8 @@ class ItemIndex:
         self.automaton.make_automaton()
 
     def matches(self, text: str) -> Iterator[tuple[int, int]]:
-        """(item id, edit distance) of each item that ``text`` contains."""
+        """(item id, edit distance) of each item that the normalised ``text`` contains."""
+        text = f" {text} "
         starts: dict[int, set[int]] = {}
         for end, found in self.automaton.iter(text):
             for n, reach in found:
@@ -82,6 +86,7 @@ class ItemIndex:
             key, item, budget = self.items[n]
             if item in text:
                 yield key, 0
+            if item in text or not budget:
                 continue
             best, done = budget + 1, -1
             for start in sorted(at):
@@ -93,12 +98,12 @@ class ItemIndex:
                 yield key, best
 
 
-def _blocks(items: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """Distinct normalised items in blocks of bounded size, streamed through the driver one partition at a time."""
     block, size = [], 0
     for row in items.select("item_id", "text").toLocalIterator():
         text = normalised(row.text)
-        if len(text) >= min_chars:
+        if text:
             if block and size + len(text) > block_chars:
                 yield block
                 block, size = [], 0
@@ -119,17 +124,18 @@ def find_leaks(
 
     ``documents`` has doc_id and text, ``items`` item_id and text; other
     columns are ignored. Case and white space do not count. Null and empty
-    texts match nothing; items under ``min_chars`` characters are skipped.
+    texts match nothing; items under ``min_chars`` characters must occur
+    unchanged, as whole words. Without documents or items there are no rows.
     Repeated documents or items each give their own rows. The items are held
-    in blocks of at most ``block_chars`` characters, and each block is
-    searched in all documents in its own scan.
+    in blocks of at most ``block_chars`` characters. Each block is searched in
+    all documents, and its result stored, before the next one is read.
     """
     schema = "doc_id long, item_id long, n_edits int"
     arrow = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_edits", pa.int32())])
 
     def scan(block: list[tuple[int, str]]):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(block, error_rate)
+            index = ItemIndex(block, error_rate, min_chars)
             for batch in batches:
                 for part in text_slices(batch):
                     found = [
@@ -144,8 +150,8 @@ def find_leaks(
         return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
 
     found = documents.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items, min_chars, block_chars):
-        found = found.unionByName(scan(block))
+    for block in _blocks(items, block_chars):
+        found = found.unionByName(stored(scan(block), "leaks"))
     return found
 
 
