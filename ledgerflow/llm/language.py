@@ -145,5 +145,7 @@ def keep_known_language(documents: DataFrame, min_score: float = MIN_SCORE) -> D
     model = fit_language_model(documents)
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_language(documents, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*documents.columns)
+    # Under names of their own, no column of the documents is taken for a result.
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)]
+    found = predict_language(documents.toDF(*names), model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*names).toDF(*documents.columns)
