@@ -26,10 +26,13 @@ BANDS, ROWS = 32, 4  # a pair of similarity 0.8 shares no band once in 20 millio
 WORDS = MINIMA // 64
 #: How far the estimate may lie below the similarity asked for: 4 standard deviations at 0.8, and more.
 MARGIN = 0.11
+#: Documents that are still unconnected get that many more minima, of one bit each. Their estimate lies 4 standard deviations below at most.
+MORE_MINIMA, MORE_MARGIN = 4096, 0.04
 SHINGLE_WORDS = 5
 PERCENT = 80
 
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS, _MORE_FACTORS = (
+    np.random.default_rng(seed).integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for seed, n in ((11, MINIMA), (12, MORE_MINIMA)))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,20 +42,29 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, hashes[:0]]), np.cumsum([0, *map(len, sets)])
 
 
-def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys (set, band) and bit planes (set, bit * words + word) of non-empty sets."""
-    minima = np.empty((MINIMA, len(first) - 1), np.uint64)
+def _minima(hashes: np.ndarray, first: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Minimum hashes (factor, set) of non-empty sets."""
+    minima = np.empty((len(factors), len(first) - 1), np.uint64)
     part = np.empty_like(hashes)
-    for i, factor in enumerate(_FACTORS):
+    for i, factor in enumerate(factors):
         np.multiply(hashes, factor, out=part)
         np.minimum.reduceat(part, first[:-1], out=minima[i])
+    return minima
+
+
+def _plane(minima: np.ndarray, bit: int) -> np.ndarray:
+    """One bit of each minimum, packed: (set, word)."""
+    return np.packbits((minima >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=0).T.copy().view("<i8")
+
+
+def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys (set, band) and bit planes (set, bit * words + word) of non-empty sets."""
+    minima = _minima(hashes, first, _FACTORS)
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones((1, minima.shape[1]), np.uint64)
     for row in minima[: BANDS * ROWS].reshape(BANDS, ROWS, -1).transpose(1, 0, 2):
         bands = mix(bands + row)
     low = mix(minima)  # minima are small numbers; their mixed bits are even
-    planes = [
-        np.packbits((low >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=0).T.copy().view("<i8") for bit in range(BITS)
-    ]
+    planes = [_plane(low, bit) for bit in range(BITS)]
     return bands.T.astype(np.int64), np.concatenate(planes, axis=1)
 
 
@@ -92,6 +104,20 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return ((1 - sum(differ[1:], differ[0]) / F.lit(float(MINIMA))) - chance) / (1 - chance)
 
 
+def _more_bits(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """One bit of ``MORE_MINIMA`` further minima for the documents ``ids``, which have words: id, more."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                bits = _plane(mix(_minima(*shingle_sets(part.column("text"), words), _MORE_FACTORS)), 0)
+                starts = pa.array(np.arange(len(bits) + 1) * bits.shape[1], pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(starts, pa.array(bits.ravel()))], ["id", "more"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
+    return texts.mapInArrow(compute, "id long, more array<long>")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
@@ -122,12 +148,15 @@ def _unconnected_pairs(rest: DataFrame, percent: int) -> DataFrame:
     left, right = (rest.select("key", *[F.col(c).alias(f"{x}_{c}") for c in rest.columns if c != "key"]) for x in "ab")
     likeness = estimated_similarity(F.col("a_planes"), F.col("b_planes"))
     shared = F.filter(F.zip_with("a_bands", "b_bands", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
+    differ = F.aggregate(F.zip_with("a_more", "b_more", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    sharper = 1 - differ * 2 / F.lit(float(MORE_MINIMA))  # half of the differing minima agree in one bit
     allowed = (
         (F.col("a_id") < F.col("b_id")) & (F.col("a_group") != F.col("b_group"))
         & (F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * percent)
         & (likeness >= percent / 100 - MARGIN)
     )
-    return left.join(right, (left.key == right.key) & allowed & (shared[0] == left.key)).select(
+    near = F.when(allowed, (shared[0] == F.col("a_key")) & (sharper >= percent / 100 - MORE_MARGIN))  # the costly tests last
+    return left.withColumnRenamed("key", "a_key").join(right, (F.col("a_key") == right.key) & near).select(
         F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_group", "b_group", likeness.alias("likeness"))
 
 
@@ -151,7 +180,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     that looks most similar, and hubs with all of theirs, which joins large
     groups in a step. What shares a band and is still unconnected after that is
     then compared pair by pair, the best of any two groups first, so that no
-    link is lost.
+    link is lost. These documents get sharper signatures, so that in and around
+    a large group the many pairs just below the limit are told apart without
+    their full sets.
     """
     sketches = stored(_sketched(documents, words), "sketches")
     filled = sketches.where("n_shingles > 0")
@@ -177,7 +208,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
 
     named = bands.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     apart = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = stored(named.join(apart.select("key"), "key", "left_semi").join(classes, "id"), "unconnected")
+    rest = stored(named.join(apart.select("key"), "key", "left_semi"), "unconnected")
+    rest = rest.join(classes, "id").join(stored(_more_bits(documents, rest.select("id").distinct(), words), "more_bits"), "id")
     pairs = stored(_unconnected_pairs(rest, percent), "pairs")
     if not pairs.isEmpty():
         # One link between two groups saves all their other pairs.

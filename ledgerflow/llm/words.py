@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21  # texts are hashed in slices of about this size, a longer text alone
+SLICE_BYTES = 1 << 19  # texts are hashed in slices of about this size, a longer text alone
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
