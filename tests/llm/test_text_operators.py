@@ -321,6 +321,68 @@ def test_mix_meets_targets(documents, rows):
         assert abs(sum(r.size * r.copies for r in own) - target) <= 0.15 * target
 
 
+def test_larger_documents_are_likelier_in_the_mix(spark):
+    """Inclusion rates over 600 sources of equal documents, each a draw of its own, against the chances asked for."""
+    sizes, need = [400, 100, 100, 50, 50, 50, 25, 25, 10, 10, 0], 600
+    sized = spark.range(600).select(F.col("id").alias("source"), F.posexplode(F.array(*map(F.lit, sizes))).alias("nth", "size")).withColumn(
+        "draw", mixing.draw("source", "nth"))
+    targets = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("target", F.col("source_size") + F.lit(float(need)))
+    plan = mixing.sampling_plan(sized, targets)
+    taken = sized.join(plan, "source").withColumn("rank", mixing.rank()).withColumn("taken", mixing.sampled().cast("int"))
+    rates = {r.nth: r.rate for r in taken.groupBy("nth").agg(F.avg("taken").alias("rate")).collect()}
+    scale = (need - 400) / sum(s * s for s in sizes[1:])  # the largest is certain
+    assert rates[0] == 1 and rates[10] == 0
+    for nth, size in enumerate(sizes[1:10], 1):
+        assert rates[nth] == pytest.approx(min(1, size * scale), abs=0.12)
+    words = taken.groupBy("source").agg(F.sum(F.col("taken") * F.col("size")).alias("words")).collect()
+    assert max(abs(r.words - need) for r in words) <= 25
+
+
+def test_a_single_document_comes_as_near_as_copies_allow(spark):
+    sized = spark.createDataFrame([("a", 500, 0.7), ("b", 500, 0.2)], "source string, size long, draw double")
+    targets = spark.createDataFrame([("a", 500, 970.0), ("b", 500, 600.0)], "source string, source_size long, target double")
+    taken = sized.join(mixing.sampling_plan(sized, targets), "source").withColumn("rank", mixing.rank())
+    assert {r.source: r.copies for r in taken.select("source", (F.col("certain") + mixing.sampled().cast("int")).alias("copies")).collect()} == {"a": 2, "b": 1}
+
+
+def test_stages_keep_all_columns_as_they_are(spark, documents):
+    names = ("score", "lang_pred", "rank", "certain", "copies", "target", "row", "cut")
+    given = documents.withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    rows = set(map(tuple, given.collect()))
+    for stage in (language.keep_known_language, mixing.mixed_documents):
+        found = stage(given)
+        assert found.columns == given.columns
+        assert set(map(tuple, found.collect())) <= rows and found.count() > 50
+
+
+def test_short_items_must_occur_exactly(spark):
+    texts = [(1, "say Twenty  letters here now"), (2, "say twenty letters heres"), (3, "twenty letters here"), (4, "twenty leters here")]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, "twenty letters here")], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (3, 1, 0)]
+
+
+def test_near_copies_around_a_large_group(spark):
+    """Edited copies of one text on both sides of the limit: most pairs are near it, and no link may be lost."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        edited = base[:]
+        for at in rng.sample(range(120), rng.choice([3, 6, 9, 12, 15])):
+            edited[at] = f"e{i}x{at}"
+        texts.append((i, " ".join(edited)))
+    sets = {i: {tuple(t.split()[k : k + 2]) for k in range(119)} for i, t in texts}
+    group = dict(zip(sets, sets))
+    for i in sets:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = {k: new if g == old else g for k, g in group.items()}
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == group and len(set(group.values())) > 5
+
+
 def test_stages_keep_clean_rows_with_null_and_repeated_ids(spark):
     item = "which of these rivers flows through the largest number of countries on its way to the sea"
     clean, other = ("".join(f"{w}{i} " for i in range(30)) for w in "ab")
