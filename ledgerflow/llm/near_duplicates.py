@@ -209,7 +209,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     named = bands.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     apart = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rest = stored(named.join(apart.select("key"), "key", "left_semi"), "unconnected")
-    rest = rest.join(classes, "id").join(stored(_more_bits(documents, rest.select("id").distinct(), words), "more_bits"), "id")
+    ids = stored(rest.select("id").distinct(), "unconnected_ids")  # so that the join with the texts is planned with their size
+    rest = rest.join(classes, "id").join(stored(_more_bits(documents, ids, words), "more_bits"), "id")
     pairs = stored(_unconnected_pairs(rest, percent), "pairs")
     if not pairs.isEmpty():
         # One link between two groups saves all their other pairs.
