@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import MONEY
 from ledgerflow.operators.measures import item_cost_amount
 from ledgerflow.session import new_run_folder
-from ledgerflow.sources.schemas import EXPENDITURE_ITEMS
-from ledgerflow.sources.tables import table_path
+from ledgerflow.streaming.inputs import table_stream
 
 
 def cost_total_stream(items: DataFrame, source: str, first_type: str) -> DataFrame:
@@ -54,13 +53,7 @@ def streaming_cost_totals(spark: SparkSession, data_dir: str, source: str = "War
     folder = new_run_folder(spark, "streaming_cost_totals")
     results = os.path.join(folder, "totals")
     checkpoint = os.path.join(folder, "checkpoint")
-    stream_dir, pattern = _stream_source(data_dir, "expenditure_items")
-    reader = spark.readStream.schema(EXPENDITURE_ITEMS)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if pattern is not None:
-        reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(stream_dir)
+    stream = table_stream(spark, data_dir, "expenditure_items", max_files_per_trigger)
     totals = cost_total_stream(stream, source, first_type)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -79,11 +72,3 @@ def current_totals(spark: SparkSession, results: str) -> DataFrame:
     """The latest total per project over all written micro-batches."""
     written = spark.read.parquet(results)
     return written.groupBy("project_id").agg(F.max_by("total", "batch_id").cast(MONEY).alias("total"))
-
-
-def _stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
-    """Folder to watch and file-name filter: a table folder as is, a one-file table by name."""
-    path = table_path(data_dir, name)
-    if "://" not in path and os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
-    return path, None
