@@ -28,28 +28,25 @@ class Totals:
 
 
 def sample_tables(customers: np.ndarray, odds: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables after seating each dish's customers one by one.
+    """Tables after seating each dish's customers.
 
     With t tables and n customers seated, the next one opens a table with odds
-    ``odds`` to n - discount * t. The run until that happens is drawn in one
-    step, from the product of the staying chances (a ratio of gamma functions).
-    For odds of 20 and more the number of tables is drawn from its normal limit.
+    ``odds`` to n - discount * t. The first customers are seated one by one.
+    Later ones come in groups of a sixteenth of those seated, over which that
+    chance hardly changes: a group opens tables with the chance at its middle.
     """
     tables = np.minimum(customers, 1).astype(np.float64)
-    many = (odds >= 20) & (customers > 1)
-    mean = odds[many] * np.log1p((customers[many] - 1) / odds[many])
-    spread = np.sqrt(np.maximum(mean - odds[many] * (customers[many] - 1) / (odds[many] + customers[many]), 0))
-    tables[many] = np.clip(np.rint(1 + mean + spread * rng.standard_normal(len(mean))), 1, customers[many])
-    left = np.flatnonzero(~many & (customers > 1))
-    seated = np.ones(len(left))
-    with np.errstate(over="ignore", divide="ignore"):
-        while len(left):
-            a, taken = odds[left], discount * tables[left]
-            free = seated - taken + a / 2
-            reach = np.floor(free * rng.random(len(left)) ** (-1 / a) - a / 2 + taken)
-            opened = np.maximum(reach, seated) + 1 <= customers[left]
-            left, seated = left[opened], np.maximum(reach, seated)[opened] + 1
-            tables[left] += 1
+    left, seated = np.flatnonzero(customers > 1), 1
+    while len(left):
+        group = max(1, seated // 16)
+        arriving = np.minimum(group, customers[left] - seated)
+        a, middle = odds[left], (arriving - 1) / 2
+        free = seated - discount * tables[left]
+        opened = middle * a / (a + free)  # by the middle of the group
+        free = free + middle - discount * opened
+        tables[left] += rng.binomial(arriving.astype(np.int64), a / (a + free))
+        seated += group
+        left = left[customers[left] > seated]
     return tables
 
 
