@@ -9,6 +9,8 @@ pattern are personal data of its kind, whatever they look like.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,25 +34,47 @@ MIN_SCORE = 0.8
 MIN_VALUES = 5  # known values that a pattern needs
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into blocks as long as there are blocks, so that work on whole blocks stays small in long texts."""
+    size = F.greatest(F.lit(16), F.ceil(F.sqrt(F.size(values))).cast("int"))
+    last = F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / size).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * size + 1, size))
+
+
+def _running_sums(values: Column) -> Column:
+    """The sums of the first 0, 1, 2 and so on values; each step copies the array, so it must be short."""
+    return F.aggregate(values, F.array(F.lit(0)).cast("array<int>"), lambda done, x: F.concat(
+        done, F.array(F.element_at(done, -1) + x)).cast("array<int>"))
+
+
+def _ends(lengths: Column) -> Column:
+    """Where each of consecutive parts ends."""
+
+    def joined(sums: Column) -> Column:
+        return _named(_running_sums(F.transform(sums, lambda s: F.element_at(s, -1))), lambda before: F.flatten(F.transform(
+            sums, lambda s, i: F.transform(F.slice(s, F.lit(2), F.size(s)), lambda x: x + F.get(before, i)))))
+
+    return _named(lengths, lambda parts: _named(F.transform(_blocks(parts), _running_sums), joined))
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap: array of (start, end, value, before, after), in code points."""
-    kind = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
-    none = F.array().cast(kind)
 
     def places(cut: Column) -> Column:
-        def place(done: Column, i: Column) -> Column:
-            gap, value = F.get(cut["gaps"], i), F.get(cut["found"], i)
-            start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(gap)
-            return F.concat(done, F.array(F.struct(
-                start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-                F.substring(F.get(cut["gaps"], i + 1), 1, CONTEXT_CHARS).alias("after"))).cast(kind))
-
-        return F.when(F.size(cut["found"]) > 0, F.aggregate(F.sequence(F.lit(0), F.size(cut["found"]) - 1), none, place)).otherwise(none)
+        gap = lambda i: F.get(cut["gaps"], i)
+        lengths = F.transform(cut["found"], lambda value, i: F.length(gap(i)) + F.length(value))
+        return _named(_ends(lengths), lambda ends: F.transform(cut["found"], lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"),
+            F.right(gap(i), F.lit(CONTEXT_CHARS)).alias("before"), F.substring(gap(i + 1), 1, CONTEXT_CHARS).alias("after"))))
 
-    # the gaps between matches give their places; the one-element array has both lists computed once
-    cut = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    return F.transform(F.array(cut), places)[0]
+    # the gaps between matches give their places
+    return _named(F.struct(
+        F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")), places)
 
 
 def _luhn(digits: Column) -> Column:
@@ -140,8 +164,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found = stored(documents.select(
         F.col("doc_id").cast("long"), F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text")).alias("row_key"),
         base_spans(text).alias("base"), number_like.alias("candidates")), "base_spans")
-    each = found.select("row_key", "base", F.explode("candidates").alias("c")).distinct()
-    covering = F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
+    meeting = lambda spans, start, end: F.filter(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+    block = found.select("row_key", "base", F.explode(_blocks(F.col("candidates"))).alias("block")).where(F.size("block") > 0)
+    near = meeting("base", F.col("block")[0]["start"], F.element_at("block", -1)["end"])
+    each = block.select("row_key", near.alias("base"), "block").select("row_key", "base", F.explode("block").alias("c")).distinct()
+    covering = meeting("base", F.col("c.start"), F.col("c.end"))
     words = lambda side: F.split(F.lower(F.trim(F.regexp_replace(f"c.{side}", r"\s+", " "))), " ")
     candidates = stored(each.select(
         "row_key", "c.start", "c.end", F.lower("c.value").alias("value"), F.get(covering, F.lit(0))["kind"].alias("kind"),

@@ -159,6 +159,16 @@ def test_personal_data(spark):
     assert found[rows[-1][0]].spans == "email:20:32"  # by its neighbours alone
 
 
+def test_personal_data_in_long_texts(spark):
+    """Many matches in one text: their places are right, and the time stays near the text's length."""
+    numbers, mails = " ".join(f"n{i}x" for i in range(100_000)), " ".join(f"user{i}@example.org" for i in range(5000))
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(
+        [(1, numbers), (2, mails)], "doc_id long, text string")).select(
+            "doc_id", personal_data.spans_text(F.col("base")).alias("base"), personal_data.spans_text(F.col("spans")).alias("spans")).collect()}
+    assert found[1].spans == ""
+    assert found[2].base == found[2].spans == plain_spans(mails)
+
+
 def test_packed_integers_come_back():
     rng = np.random.default_rng(0)
     size = np.array([1, 0, 300, 256, 64, 5000, 1])
