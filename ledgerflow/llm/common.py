@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_run_folder(df.sparkSession, name), name)
 
 
+def stored_by(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """``df`` stored in buckets of ``key``: joins on it with as many shuffle partitions leave its rows in place."""
+    folder = new_run_folder(df.sparkSession, name)
+    table = f"{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).option("path", f"{folder}/{name}").saveAsTable(table)
+    found = df.sparkSession.table(table)
+    df.sparkSession.sql(f"DROP TABLE {table}")  # only its name; the files have a path of their own and stay
+    return found
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """``df`` stored with a number of its own for each row, the same at every read."""
     return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import in_fold, read_table, stored
+from ledgerflow.llm.common import in_fold, read_table, stored, stored_by
 from ledgerflow.llm.pitman_yor import Totals, WordRange
 from ledgerflow.llm.words import text_slices, word_hashes
 
@@ -208,8 +208,9 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     chunks = stored(texts.mapInArrow(_chunks(ranges), CHUNKS), "chunks")
     keyed = chunks.where("range is not null").select("chunk", "range", "keys", "contexts", "counts")
-    merged = stored(keyed.groupBy("range").applyInArrow(
-        _merge_range, "range int, keys binary, context binary, contexts binary, counts binary, chunks array<long>, places array<binary>"), "word_ranges")
+    merged = stored_by(keyed.groupBy("range").applyInArrow(
+        _merge_range, "range int, keys binary, context binary, contexts binary, counts binary, chunks array<long>, places array<binary>"), "word_ranges",
+        "range", ranges)
 
     history: list[Totals] = []
     pairs = seated = merged.drop("chunks", "places")
