@@ -122,3 +122,9 @@ def account_code_string(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = E.with_account_string(lines, t.gl_accounts, "dr_code_combination_id", "debit_code_combination")
     lines = E.with_account_string(lines, t.gl_accounts, "cr_code_combination_id", "credit_code_combination")
     return lines.select("expenditure_item_id", "line_num", "debit_code_combination", "credit_code_combination")
+
+
+def item_person_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name of the person who incurred each item, as it was on the item's day."""
+    t = tables(spark, data_dir)
+    return E.person_name_on_date(t.expenditure_items, t.people)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.jobs.common import context, tables
+from ledgerflow.jobs.common import context, run_folder, tables
 from ledgerflow.operators import measures as M
+from ledgerflow.sources.item_store import store_items
 
 
 def latest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +89,18 @@ def project_cost_total(spark: SparkSession, data_dir: str, source: str = "Warran
                        first_type: str = "Warranty Charge") -> DataFrame:
     """Project cost not yet reclassified by the cost job."""
     return M.project_cost_total(tables(spark, data_dir).expenditure_items, source, first_type)
+
+
+def stored_items_cost_total(spark: SparkSession, data_dir: str, table: str | None = None, **types: str) -> DataFrame:
+    """Project cost not yet reclassified, from items stored in buckets of their id.
+
+    ``table`` names a catalog table that ``store_items`` has filled. Without
+    one, the given items are stored for this run alone.
+    """
+    given = tables(spark, data_dir)
+    if table is not None:
+        return project_cost_total(spark, given.replace(expenditure_items=spark.table(table)), **types)
+    name = f"expenditure_items_{uuid.uuid4().hex}"
+    stored = store_items(given.expenditure_items, name, path=f"{run_folder(spark, 'item_store')}/items")
+    spark.sql(f"DROP TABLE {name}")  # only its name; the files have a path of their own and stay
+    return project_cost_total(spark, given.replace(expenditure_items=stored), **types)

@@ -15,7 +15,7 @@ from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import text_or_empty
 from ledgerflow.functions.lookups import active_day, exactly_one, lookup
 from ledgerflow.operators.projects import only_match
-from ledgerflow.sources.tables import project_tasks, ref_kind
+from ledgerflow.sources.tables import project_tasks, ref_kind, unique_items
 
 
 def with_project_org(df: DataFrame, ref_codes: DataFrame, org_col: str = "carrying_out_organization_id",
@@ -111,6 +111,20 @@ def with_person_name(items: DataFrame, people: DataFrame, out: str = "person_nam
     return lookup(items, people, {"incurred_by_person_id": "person_id"}, {"full_name": out})
 
 
+def person_name_on_date(items: DataFrame, people: DataFrame) -> DataFrame:
+    """Each item with the name that the person who incurred it had on the item's day; NULL before their first row.
+
+    A person's dated rows are few and travel as one list, so items meet them in
+    a plain join on the person and never as a range join or a group.
+    """
+    history = people.groupBy("person_id").agg(F.array_sort(F.collect_set(F.struct(
+        F.to_date("effective_start_date").alias("since"), "effective_start_date", "full_name"))).alias("_names"))
+    dated = unique_items(items.select("expenditure_item_id", F.col("incurred_by_person_id").alias("person_id"), "expenditure_item_date"))
+    begun = F.filter("_names", lambda n: n["since"] <= F.to_date("expenditure_item_date"))
+    return dated.join(history, "person_id", "left").select(
+        "expenditure_item_id", F.try_element_at(begun, F.lit(-1))["full_name"].alias("person_name"))
+
+
 def account_strings(accounts: DataFrame) -> DataFrame:
     """Account id -> segments 1-11 joined by '-', NULL segments as empty (always ten hyphens)."""
     segments = [text_or_empty(f"segment{i}") for i in range(1, 12)]
