@@ -79,7 +79,7 @@ class ImportFollower:
             events = events.withColumn("batch", batch_digest())
             events.drop(*BATCH_KEY).write.mode("append").partitionBy("batch").parquet(f"{self.folder}/arrived")
             changed = run.keep(events.select("batch").distinct(), "changed_batches")
-            batch_rows, requests = self.arrived(changed)
+            batch_rows, requests = (run.keep(found, name) for found, name in zip(self.arrived(changed), ("changed_rows", "requests")))
             with_result = batch_states(batch_rows, requests, self.ctx).where(F.col("state").isin(*WITH_RESULT))
             results = requests.join(with_result, "request_id", "left_semi")
             applied = import_reconcile(batch_rows, results, items, lookups, self.ctx, store=run, posted_is_created=True).interface_rows
