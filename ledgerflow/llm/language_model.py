@@ -1,6 +1,6 @@
 """Score texts with a hierarchical Pitman-Yor language model of words in context.
 
-A word's context is the word before it. Texts are cut into chunks of a few million words. A chunk sends each
+A word's context is the word before it. Texts are cut into chunks of a million words. A chunk sends each
 distinct pair of word and context once, to the task of the word's hash range;
 the model is counted, sampled and asked there, and the answers go back to the
 chunk. What a context has in all ranges together is added up in the task of the
@@ -22,7 +22,9 @@ from ledgerflow.llm.common import in_fold, read_table, stored, stored_by
 from ledgerflow.llm.pitman_yor import Totals, WordRange
 from ledgerflow.llm.words import text_slices, word_hashes
 
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 1_000_000
+RANGE_BYTES = 4 << 20  # text for each hash range of words: what a task holds stays the same however large the corpus is
+RANGES_OF_PART = 16  # hash ranges of words for each one of contexts, if the corpus has many
 SWEEPS, KEPT = 3, 2  # Gibbs sweeps, and how many of the last ones predictions are averaged over
 END = np.uint64(0x5DEECE66D5DEECC0)  # stands for the end of a text
 FOLDS, HELD_OUT = 7, 2
@@ -148,7 +150,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 SUMS = "part int, range int, contexts binary, customers binary, tables binary, sums array<double>"
 
 
-def _sweep(word_ranges: DataFrame, history: list[Totals], ranges: int) -> tuple[Totals, DataFrame]:
+def _sweep(word_ranges: DataFrame, history: list[Totals], parts: int) -> tuple[Totals, DataFrame]:
     """The totals after the sweeps of ``history``, and those of each range's contexts.
 
     One short row for each range comes to the driver; contexts are added up by Spark.
@@ -160,7 +162,7 @@ def _sweep(word_ranges: DataFrame, history: list[Totals], ranges: int) -> tuple[
             words, contexts = _words(row), from_steps(row["contexts"], np.uint64)
             tables, parent, _ = words.sample(history, *_seated(row))
             customers, seated = (words.by_context(x).astype(np.int64) for x in (words.customers, tables))
-            cuts = _cuts(contexts, ranges)
+            cuts = _cuts(contexts, parts)
             out = [
                 {"part": i, "range": row["range"], "contexts": steps(contexts[a:b]), "customers": None if sweep else by_place(customers[a:b]),
                  "tables": by_place(seated[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -193,6 +195,14 @@ def _sweep(word_ranges: DataFrame, history: list[Totals], ranges: int) -> tuple[
         add_up, "range int, part int, sweep int, customers binary, tables binary"), "contexts")
 
 
+def range_counts(documents: DataFrame) -> tuple[int, int]:
+    """How many hash ranges share the words of the texts, and how many their contexts: by size, at least one for each shuffle partition."""
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(partitions, -(-size // RANGE_BYTES))
+    return ranges, max(partitions, ranges // RANGES_OF_PART)
+
+
 def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) -> DataFrame:
     """Per text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
@@ -203,8 +213,7 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
     ``score`` that of the Pitman-Yor model; both treat all unknown words as one
     type. Without training texts all scores are 0. Repeated rows are scored alike.
     """
-    spark = documents.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))  # set with the size of the data
+    ranges, parts = range_counts(documents)
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     chunks = stored(texts.mapInArrow(_chunks(ranges), CHUNKS), "chunks")
     keyed = chunks.where("range is not null").select("chunk", "range", "keys", "contexts", "counts")
@@ -216,7 +225,7 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
     pairs = seated = merged.drop("chunks", "places")
     totals = None
     for _ in range(sweeps + 1):
-        now, found = _sweep(seated, history, ranges)
+        now, found = _sweep(seated, history, parts)
         history.append(now)
         totals = totals.unionByName(found) if totals else found
         by_range = totals.groupBy("range").agg(F.collect_list(F.struct("sweep", "part", "customers", "tables")).alias("totals"))

@@ -287,6 +287,19 @@ def test_scores(documents, rows):
     assert 0 > sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_words_of_more_text_are_shared_over_more_ranges(documents, rows, monkeypatch):
+    few = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") % 5 == 0).collect()}
+    size = sum(len((t or "").encode()) for _, t, *_ in rows)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", size // 40)
+    monkeypatch.setattr(language_model, "RANGES_OF_PART", 3)
+    ranges, parts = language_model.range_counts(documents)
+    assert 40 <= ranges <= 42 and parts == ranges // 3
+    for r in language_model.score_texts(documents, F.col("doc_id") % 5 == 0).collect():
+        one = few[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (one.n_tokens, one.n_known, one.train_tokens)
+        assert r.base_score == pytest.approx(one.base_score) and r.score == pytest.approx(one.score, rel=0.1)
+
+
 def test_each_word_is_a_context_of_its_own(spark):
     rng, n = random.Random(3), 400
     pair = lambda i: f"first{i} second{i}"
