@@ -65,9 +65,9 @@ def expenditure_report(spark: SparkSession, data_dir: str, date_from: dt.date |
 
 
 def _write_xml(spark: SparkSession, written: DataFrame, folder: str) -> str:
-    """The report as one XML document: head, one record line per row, tail (see ``write_document``)."""
+    """The report as one XML document, compressed as its tags outweigh its values: head, one record line per row, tail."""
     records = RP.report_xml_records(written).select("record")
-    return write_document(spark, RP.xml_head(), records, RP.xml_tail(), folder, "report_xml")
+    return write_document(spark, RP.xml_head(), records, RP.xml_tail(), folder, "report_xml", "gzip")
 
 
 def report_totals(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
 import os
 import tempfile
 import xml.etree.ElementTree as ET
@@ -80,3 +81,13 @@ def test_union_has_no_more_rows_than_its_parts(spark, odd_dir):
     assert union.count() == union.distinct().count()
     report = RP.expenditure_report(t, RunContext(), ProjectFilters(), rng)
     assert Counter(map(tuple, union.collect())) == Counter(map(tuple, report.collect()))
+
+
+def test_compressed_document_is_one_gzip_file(spark):
+    folder = tempfile.mkdtemp(prefix="report-gzip-")
+    body = spark.range(1000).selectExpr("concat('<r>', id, '</r>') AS record").repartition(3)
+    path = write_document(spark, "<doc>", body, "</doc>", folder, "doc", "gzip")
+    data = b"".join(open(p, "rb").read() for p in sorted(glob.glob(os.path.join(path, "*", "part-*"))))
+    root = ET.fromstring(gzip.decompress(data))
+    assert sorted(int(r.text) for r in root) == list(range(1000))
+    assert len(data) < 10_000
