@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.columns import parse_day_month_year
 from ledgerflow.jobs.common import context, run_folder, tables
 from ledgerflow.jobs.items import FIRST_DAY, LAST_DAY
+from ledgerflow.operators.enrichment import with_supplier_name
 from ledgerflow.plans import report as RP
 from ledgerflow.plans.provision import ProjectFilters
 from ledgerflow.sinks import write_document, write_table
+from ledgerflow.sources.tables import Tables
 
-LINE_COLUMNS = ["expenditure_item_id", "line_num", "project_id", "amount", "burdened_cost", "vendor_name"]
+LINE_COLUMNS = ["expenditure_item_id", "line_num", "project_id", "amount", "burdened_cost"]
 
 
 def _scope(project_number, project_type, unit, date_from, date_to):
@@ -22,12 +24,18 @@ def _scope(project_number, project_type, unit, date_from, date_to):
     return ProjectFilters(project_number, project_type, unit), rng
 
 
+def _with_vendor(lines: DataFrame, t: Tables) -> DataFrame:
+    named = with_supplier_name(lines.select(*LINE_COLUMNS, "vendor_id"), t.ref_codes, "vendor_name")
+    return named.select(*LINE_COLUMNS, "vendor_name")
+
+
 def report_direct_lines(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,
                         date_to: dt.date | None = LAST_DAY, project_number: str | None = None,
                         project_type: str | None = None, unit: str | None = None) -> DataFrame:
     """Raw cost lines of the selected projects' items in the range."""
     f, r = _scope(project_number, project_type, unit, date_from, date_to)
-    return RP.report_direct_lines(tables(spark, data_dir), f, r).select(*LINE_COLUMNS)
+    t = tables(spark, data_dir)
+    return _with_vendor(RP.report_direct_lines(t, f, r), t)
 
 
 def report_child_lines(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,
@@ -35,7 +43,8 @@ def report_child_lines(spark: SparkSession, data_dir: str, date_from: dt.date |
                        project_type: str | None = None, unit: str | None = None) -> DataFrame:
     """Raw cost lines of the child projects of selected parents with items in the range."""
     f, r = _scope(project_number, project_type, unit, date_from, date_to)
-    return RP.report_child_lines(tables(spark, data_dir), f, r).select(*LINE_COLUMNS)
+    t = tables(spark, data_dir)
+    return _with_vendor(RP.report_child_lines(t, f, r), t)
 
 
 def report_union(spark: SparkSession, data_dir: str, date_from: dt.date | None = FIRST_DAY,

@@ -11,18 +11,21 @@ identical rows that the distinct removes anyway.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.columns import report_date_label
+from ledgerflow.functions.lookups import exactly_one
 from ledgerflow.operators import enrichment as E
 from ledgerflow.operators.items import date_in_range
 from ledgerflow.operators.projects import of_unit, operating_units, project_selection
 from ledgerflow.plans.provision import ProjectFilters
-from ledgerflow.sources.tables import Tables, unique_items
+from ledgerflow.sources.tables import Tables, project_tasks, ref_kind, unique_items
 
 REPORT_COLUMNS = [
     "expenditure_item_id", "project_number", "gl_project_segment", "parent_project_number", "product_line",
@@ -45,6 +48,16 @@ ITEM_COLUMNS = [
     "attribute6", "incurred_by_person_id", "cost_lines",
 ]
 
+COST_LINE_COLUMNS = [
+    "denom_currency_code", "burdened_cost", "system_reference2", "gl_period_name", "dr_code_combination_id", "cr_code_combination_id",
+]
+
+# What the keys of each kind of name start with: short, as every item sends several.
+KEY_LETTERS = {
+    "TASK": "T", "JOB": "J", "PERSON": "E", "SUPPLIER": "S", "PO_HEADER": "H", "PO_LINE": "L", "WIP_RESOURCE": "W",
+    "INVENTORY_ITEM": "I", "COST_ERROR": "R", "ACCOUNT": "A",
+}
+
 
 @dataclass(frozen=True)
 class ReportRange:
@@ -74,8 +87,11 @@ def child_projects(tables: Tables, filters: ProjectFilters, rng: ReportRange) ->
 
 def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange) -> DataFrame:
     """One row per cost line of the in-range items of ``project_ids``, re-delivered items once."""
-    items = unique_items(_items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS))
-    return _cost_lines(E.with_supplier_name(items.join(project_ids, "project_id", "left_semi"), tables.ref_codes, "vendor_name"))
+    return _cost_lines(unique_items(_items_of(tables, project_ids, rng)))
+
+
+def _items_of(tables: Tables, project_ids: DataFrame, rng: ReportRange) -> DataFrame:
+    return _items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS).join(project_ids, "project_id", "left_semi")
 
 
 def _cost_lines(items: DataFrame) -> DataFrame:
@@ -93,61 +109,101 @@ def report_child_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange
 
 
 def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
-    """The 28 report columns of raw report lines (row count unchanged)."""
-    return _enrich_cost_lines(_enrich_items(lines, tables, ctx), tables, ctx)
-
-
-def _enrich_items(items: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
-    """Adds what depends on the item alone."""
-    projects = tables.projects.select(
+    """The 28 report columns of raw report lines, rows equal in all columns once."""
+    return _report_rows(lines.withColumn("cost_lines", F.array(F.struct(*COST_LINE_COLUMNS))), tables, ctx)
+
+
+def _item_keys() -> dict[str, Column]:
+    """Keys of the names that depend on the item alone."""
+    person = F.col("system_linkage_function").isin("ST", "OT", "PJ")
+    return {
+        "task_number": code_key("TASK", "task_id"),
+        "job_name": code_key("JOB", "job_id"),
+        "supplier_name": F.when(person, code_key("PERSON", "incurred_by_person_id")).otherwise(code_key("SUPPLIER", "vendor_id")),
+        "po_line_number": code_key("PO_LINE", "po_line_id"),
+        "wip_resource": code_key("WIP_RESOURCE", "wip_resource_id"),
+        "item_number": code_key("INVENTORY_ITEM", "inventory_item_id", "org_id"),
+        "cost_error": code_key("COST_ERROR", "cost_dist_rejection_code"),
+    }
+
+
+def _line_keys(line: Callable[[str], Column], ctx: RunContext) -> dict[str, Column]:
+    """Keys of the names that depend on the cost line; ``line`` gives its columns."""
+    order_id = F.when(F.col("transaction_source").isin(*ctx.po_sources), line("system_reference2").try_cast("long"))
+    return {
+        "po_number": code_key("PO_HEADER", order_id),
+        "debit_code_combination": code_key("ACCOUNT", line("dr_code_combination_id")),
+        "credit_code_combination": code_key("ACCOUNT", line("cr_code_combination_id")),
+    }
+
+
+def _report_rows(items: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
+    """The 28 report columns of items with their cost lines, rows equal in all columns once.
+
+    Items are spread by their id once and stay there. Their keys alone travel
+    to the names and codes, all in one join, and what they found comes back by
+    item, so no lookup shuffles whole items and no task gets all items without
+    some key. The last distinct finds equal rows in place, too. The items feed
+    three branches; ``_item`` is never null and no branch drops items early, so
+    that Spark sees the same shuffle in each and runs it once.
+    """
+    needed = F.transform("cost_lines", lambda line: F.struct(*[line[c].alias(c) for c in COST_LINE_COLUMNS]))
+    item_columns = [c for c in ITEM_COLUMNS if c not in ("expenditure_id", "cost_lines")]
+    spread = items.select(
+        F.coalesce("expenditure_item_id", F.lit(0)).alias("_item"), *item_columns, needed.alias("cost_lines")).repartition("_item").distinct()
+    of_lines = F.flatten(F.transform("cost_lines", lambda line: F.array(*_line_keys(line.getField, ctx).values())))
+    keys = F.array_distinct(F.array_compact(F.concat(F.array(*_item_keys().values()), of_lines)))
+    asked = spread.select("_item", F.explode_outer(keys).alias("key"))
+    projects = tables.projects.select("project_id", F.struct(
         "project_id", "project_number", "gl_project_segment", "parent_project_number",
-        E.project_class_code(ctx.product_line_category).alias("product_line"),
-    )
-    df = items.join(projects, "project_id", "left")
-    df = E.with_task_number(df, tables.projects, "task_number")
-    df = E.with_job_name(df, tables.ref_codes, "job_name")
-    df = E.with_person_name(df, tables.people, "_person")
-    df = df.withColumn(
-        "supplier_name",
-        F.when(F.col("system_linkage_function").isin("ST", "OT", "PJ"), F.col("_person")).otherwise(F.col("vendor_name")),
-    )
-    df = E.with_po_line_number(df, tables.ref_codes, "po_line_number")
-    df = E.with_wip_resource(df, tables.ref_codes, "wip_resource")
-    df = E.with_item_number(df, tables.ref_codes, "item_number")
-    return E.with_cost_error(df, tables.lookups, ctx, "cost_dist_rejection_code_text")
-
-
-def _enrich_cost_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
-    """Adds what depends on the cost line, and selects the report's columns."""
-    df = E.with_po_number(lines, tables.ref_codes, ctx, "po_number")
-    df = E.with_account_string(df, tables.gl_accounts, "dr_code_combination_id", "debit_code_combination")
-    df = E.with_account_string(df, tables.gl_accounts, "cr_code_combination_id", "credit_code_combination")
+        E.project_class_code(ctx.product_line_category).alias("product_line")).alias("project"))
+    found = asked.join(report_names(tables, ctx), "key").select("_item", F.struct("key", "name").alias("named")).unionByName(
+        spread.select("_item", "project_id").join(projects, "project_id").select("_item", "project"),
+        allowMissingColumns=True)
+    by_item = found.repartition("_item").groupBy("_item").agg(
+        F.map_from_entries(F.collect_set("named")).alias("_names"), F.collect_set("project").alias("_projects"))
+    name = lambda keys: [F.try_element_at("_names", key).alias(out) for out, key in keys.items()]
+    own_project = F.filter("_projects", lambda p: p["project_id"] == F.col("project_id"))
+    named = spread.join(by_item, "_item", "left").select(
+        "_item", *[c for c in item_columns if c not in ("project_id", "cost_dist_rejection_code")], *name(_item_keys()),
+        "_names", "cost_lines", F.inline_outer(own_project))
+    df = _cost_lines(named).select("*", *name(_line_keys(F.col, ctx)))
     return df.select(
-        "expenditure_item_id", "project_number", "gl_project_segment", "parent_project_number", "product_line",
+        "_item", "expenditure_item_id", "project_number", "gl_project_segment", "parent_project_number", "product_line",
         "task_number", "expenditure_item_date", "expenditure_type", "transaction_source", "quantity", "job_name",
         "raw_cost_rate", "supplier_name", F.col("attribute6").alias("misc_credit_account"),
         F.col("denom_currency_code").alias("currency"), F.col("burdened_cost").alias("cost_amount"),
         F.col("acct_currency_code").alias("accounted_currency"), F.col("acct_burdened_cost").alias("accounted_cost"),
         "po_number", "po_line_number", "wip_resource", "item_number",
-        F.col("cost_dist_rejection_code_text").alias("cost_dist_rejection_code"),
+        F.col("cost_error").alias("cost_dist_rejection_code"),
         "cost_distributed_flag", "gl_period_name", "debit_code_combination", "credit_code_combination",
         "orig_transaction_reference",
-    )
+    ).distinct().drop("_item")
 
 
-def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
-    """The 28-column report, rows equal in all columns once.
+def code_key(kind: str, *ids: str | Column) -> Column:
+    """Text key of a name or code among all kinds of them; NULL if any of its ids is."""
+    return F.concat(F.lit(KEY_LETTERS[kind]), *[x for i in ids for x in (F.lit(" "), (F.col(i) if isinstance(i, str) else i).cast("string"))])
 
-    Names and codes of an item are looked up once, before its cost lines are
-    unnested; only order numbers and accounts are looked up by line. Items are
-    spread by their id first: where the lookups are small enough to broadcast,
-    the final distinct, which also removes re-delivered items, then needs no
-    further shuffle of the 28 columns.
-    """
+
+def report_names(tables: Tables, ctx: RunContext) -> DataFrame:
+    """Key and name of everything that the report looks up by id, where exactly one row has the key."""
+    ref = lambda kind, name, *ids: ref_kind(tables.ref_codes, kind).select(code_key(kind, *ids).alias("key"), F.col(name).cast("string").alias("name"))
+    kinds = [
+        project_tasks(tables.projects).select(code_key("TASK", "task_id").alias("key"), F.col("task_number").alias("name")),
+        tables.people.select(code_key("PERSON", "person_id").alias("key"), F.col("full_name").alias("name")),
+        E.account_strings(tables.gl_accounts).select(code_key("ACCOUNT", "code_combination_id").alias("key"), F.col("_account").alias("name")),
+        E.cost_errors(tables.lookups, ctx).select(code_key("COST_ERROR", "lookup_code").alias("key"), F.col("description").alias("name")),
+        ref("JOB", "name", "code_id"), ref("SUPPLIER", "name", "code_id"), ref("PO_HEADER", "code", "code_id"),
+        ref("PO_LINE", "code", "code_id"), ref("WIP_RESOURCE", "code", "code_id"), ref("INVENTORY_ITEM", "code", "code_id", "org_id"),
+    ]
+    return exactly_one(reduce(DataFrame.unionByName, kinds).where("key is not null"), ["key"], ["name"])
+
+
+def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
+    """The 28-column report, rows equal in all columns once, which also removes re-delivered items."""
     scope = selected_projects(tables, filters).select("project_id").union(child_projects(tables, filters, rng)).distinct()
-    items = _items_in_range(tables.expenditure_items, rng).select(*ITEM_COLUMNS).join(scope, "project_id", "left_semi")
-    named = E.with_supplier_name(items.repartition("expenditure_item_id"), tables.ref_codes, "vendor_name")
-    return _enrich_cost_lines(_cost_lines(_enrich_items(named, tables, ctx)), tables, ctx).distinct()
+    return _report_rows(_items_of(tables, scope, rng), tables, ctx)
 
 
 def report_totals(report: DataFrame) -> DataFrame:
@@ -165,7 +221,7 @@ def report_totals(report: DataFrame) -> DataFrame:
 
 def report_union(direct: DataFrame, child: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
     """Distinct union of enriched direct and child lines over the 28 output columns."""
-    return enrich_lines(direct.unionByName(child), tables, ctx).distinct()
+    return enrich_lines(direct.unionByName(child), tables, ctx)
 
 
 def _xml_text(c):

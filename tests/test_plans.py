@@ -60,8 +60,11 @@ def test_report_looks_items_up_before_their_lines(spark, sf_small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     steps = [(int(n), name) for n, name in re.findall(r"^\((\d+)\) (\w+)", text, re.M)]
     unnest = max(n for n, name in steps if name == "Generate")
-    assert sum(name == "SortMergeJoin" for n, name in steps if n > unnest) == 3  # the order and both accounts
+    assert sum(name == "SortMergeJoin" for n, name in steps if n > unnest) == 0  # orders and accounts are found with the rest
     assert sum(name == "SortMergeJoin" for n, name in steps if n < unnest) > 8
+    whole = {re.search(r"Arguments: hashpartitioning\((\w+)#", b).group(1) for b in text.split("\n\n")
+             if re.match(r"\s*\(\d+\) Exchange", b) and "raw_cost_rate" in b}
+    assert whole == {"project_id", "_item"}  # no lookup shuffles whole items
 
 
 def window_partition_keys(text: str) -> list[str]:
