@@ -62,9 +62,25 @@ def test_report_looks_items_up_before_their_lines(spark, sf_small):
     unnest = max(n for n, name in steps if name == "Generate")
     assert sum(name == "SortMergeJoin" for n, name in steps if n > unnest) == 0  # orders and accounts are found with the rest
     assert sum(name == "SortMergeJoin" for n, name in steps if n < unnest) > 8
-    whole = {re.search(r"Arguments: hashpartitioning\((\w+)#", b).group(1) for b in text.split("\n\n")
-             if re.match(r"\s*\(\d+\) Exchange", b) and "raw_cost_rate" in b}
-    assert whole == {"project_id", "_item"}  # no lookup shuffles whole items
+    assert keys_of_whole_items(text) == {"project_id", "_item"}  # no lookup shuffles whole items
+
+
+def keys_of_whole_items(text: str) -> set[str]:
+    """The keys by which a formatted plan shuffles rows that hold more than ids."""
+    return {re.search(r"Arguments: hashpartitioning\((\w+)#", b).group(1) for b in text.split("\n\n")
+            if re.match(r"\s*\(\d+\) Exchange", b) and "raw_cost_rate" in b}
+
+
+def test_report_union_shuffles_whole_lines_by_project_and_item_only(spark, sf_small):
+    t, rng = tables(spark, sf_small), RP.ReportRange(FIRST_DAY, LAST_DAY)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        direct, child = (lines(t, ProjectFilters(), rng) for lines in (RP.report_direct_lines, RP.report_child_lines))
+        text = plan_text(RP.report_union(direct, child, t, RunContext()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert keys_of_whole_items(text) == {"project_id", "_item"}
 
 
 def window_partition_keys(text: str) -> list[str]:
