@@ -10,6 +10,7 @@ once edited, so they must occur unchanged and as whole words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -149,14 +150,16 @@ def find_leaks(
 
         return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
 
-    found = documents.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items, block_chars):
-        found = found.unionByName(stored(scan(block), "leaks"))
-    return found
+    found = [stored(scan(block), "leaks") for block in _blocks(items, block_chars)]
+    # Spark knows the size of stored tables, but not that of an empty one made here, so the latter stands alone.
+    return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no test item. A doc_id may be null or repeated."""
+    """The documents that contain no test item. A doc_id may be null or repeated.
+
+    The few rows with leaks are sent to the documents, whose texts stay in place.
+    """
     rows = with_row_key(documents)
     leaks = find_leaks(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(ROW_KEY)).distinct()
     return rows.join(leaks, ROW_KEY, "left_anti").select(*documents.columns)

@@ -23,6 +23,7 @@ from ledgerflow.llm import (
     personal_data, repeated_passages, token_store)
 from ledgerflow.llm.chat_template import TemplateError, compile_template, fold_body, parse
 from ledgerflow.llm.compact_windows import _FACTORS, compact_windows
+from tests.test_plans import plan_text
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru", "ne", "so", "ha"], "bb": ["ström", "glø", "vard", "fjel", "skø", "brek"]}
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
@@ -114,6 +115,15 @@ def test_benchmark_items_with_edits(spark, documents):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_texts_without_leaks_stay_in_place(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, "twenty letters here")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "twenty letters here")], "item_id long, text string")
+    kept = decontamination.without_leaks(docs, items)
+    assert [r.doc_id for r in kept.collect()] == [1]
+    shuffles = [step for step in plan_text(kept).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert not [step for step in shuffles if "text#" in step]
+
+
 def edit_distance_inside(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
