@@ -55,9 +55,12 @@ COST_LINE_COLUMNS = [
 # What the keys of each kind of name start with: short, as every item sends several.
 KEY_LETTERS = {
     "TASK": "T", "JOB": "J", "PERSON": "E", "SUPPLIER": "S", "PO_HEADER": "H", "PO_LINE": "L", "WIP_RESOURCE": "W",
-    "INVENTORY_ITEM": "I", "COST_ERROR": "R", "ACCOUNT": "A",
+    "INVENTORY_ITEM": "I", "COST_ERROR": "R", "ACCOUNT": "A", "PROJECT": "P",
 }
 
+# Most items that one task should spread, join and make distinct: it holds them several times over.
+ITEMS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class ReportRange:
@@ -144,30 +147,30 @@ def _report_rows(items: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame
     to the names and codes, all in one join, and what they found comes back by
     item, so no lookup shuffles whole items and no task gets all items without
     some key. The last distinct finds equal rows in place, too. The items feed
-    three branches; ``_item`` is never null and no branch drops items early, so
-    that Spark sees the same shuffle in each and runs it once.
+    two branches; ``_item`` is never null and no branch drops items early, so
+    that Spark sees the same shuffle in each and runs it once. Every item must
+    have lines, of ``COST_LINE_COLUMNS`` alone.
     """
-    needed = F.transform("cost_lines", lambda line: F.struct(*[line[c].alias(c) for c in COST_LINE_COLUMNS]))
+    by_id = (*_more_partitions(tables.expenditure_items), "_item")
     item_columns = [c for c in ITEM_COLUMNS if c not in ("expenditure_id", "cost_lines")]
     spread = items.select(
-        F.coalesce("expenditure_item_id", F.lit(0)).alias("_item"), *item_columns, needed.alias("cost_lines")).repartition("_item").distinct()
+        F.coalesce("expenditure_item_id", F.lit(0)).alias("_item"), *item_columns, "cost_lines").repartition(*by_id).distinct()
     of_lines = F.flatten(F.transform("cost_lines", lambda line: F.array(*_line_keys(line.getField, ctx).values())))
-    keys = F.array_distinct(F.array_compact(F.concat(F.array(*_item_keys().values()), of_lines)))
+    keys = F.array_distinct(F.array_compact(F.concat(F.array(code_key("PROJECT", "project_id"), *_item_keys().values()), of_lines)))
     asked = spread.select("_item", F.explode_outer(keys).alias("key"))
-    projects = tables.projects.select("project_id", F.struct(
+    projects = tables.projects.select(code_key("PROJECT", "project_id").alias("key"), F.struct(
         "project_id", "project_number", "gl_project_segment", "parent_project_number",
         E.project_class_code(ctx.product_line_category).alias("product_line")).alias("project"))
-    found = asked.join(report_names(tables, ctx), "key").select("_item", F.struct("key", "name").alias("named")).unionByName(
-        spread.select("_item", "project_id").join(projects, "project_id").select("_item", "project"),
-        allowMissingColumns=True)
-    by_item = found.repartition("_item").groupBy("_item").agg(
+    names = report_names(tables, ctx).select("key", F.struct("key", "name").alias("named")).unionByName(projects, allowMissingColumns=True)
+    by_item = asked.join(names, "key").repartition(*by_id).groupBy("_item").agg(
         F.map_from_entries(F.collect_set("named")).alias("_names"), F.collect_set("project").alias("_projects"))
     name = lambda keys: [F.try_element_at("_names", key).alias(out) for out, key in keys.items()]
     own_project = F.filter("_projects", lambda p: p["project_id"] == F.col("project_id"))
     named = spread.join(by_item, "_item", "left").select(
         "_item", *[c for c in item_columns if c not in ("project_id", "cost_dist_rejection_code")], *name(_item_keys()),
         "_names", "cost_lines", F.inline_outer(own_project))
-    df = _cost_lines(named).select("*", *name(_line_keys(F.col, ctx)))
+    # A plain inline would have Spark drop items without lines early, in this branch alone.
+    df = named.select(*[c for c in named.columns if c != "cost_lines"], F.inline_outer("cost_lines")).select("*", *name(_line_keys(F.col, ctx)))
     return df.select(
         "_item", "expenditure_item_id", "project_number", "gl_project_segment", "parent_project_number", "product_line",
         "task_number", "expenditure_item_date", "expenditure_type", "transaction_source", "quantity", "job_name",
@@ -181,6 +184,12 @@ def _report_rows(items: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame
     ).distinct().drop("_item")
 
 
+def _more_partitions(items: DataFrame) -> tuple[int, ...]:
+    """The number of partitions for very many items; nothing where the session's own number, which Spark may lower, will do."""
+    needed = -(-items.count() // ITEMS_PER_TASK)
+    return (needed,) if needed > int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")) else ()
+
+
 def code_key(kind: str, *ids: str | Column) -> Column:
     """Text key of a name or code among all kinds of them; NULL if any of its ids is."""
     return F.concat(F.lit(KEY_LETTERS[kind]), *[x for i in ids for x in (F.lit(" "), (F.col(i) if isinstance(i, str) else i).cast("string"))])
@@ -203,7 +212,9 @@ def report_names(tables: Tables, ctx: RunContext) -> DataFrame:
 def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
     """The 28-column report, rows equal in all columns once, which also removes re-delivered items."""
     scope = selected_projects(tables, filters).select("project_id").union(child_projects(tables, filters, rng)).distinct()
-    return _report_rows(_items_of(tables, scope, rng), tables, ctx)
+    needed = F.transform("cost_lines", lambda line: F.struct(*[line[c].alias(c) for c in COST_LINE_COLUMNS]))
+    items = _items_of(tables, scope, rng).where(F.size("cost_lines") > 0).withColumn("cost_lines", needed)
+    return _report_rows(items, tables, ctx)
 
 
 def report_totals(report: DataFrame) -> DataFrame:

@@ -83,6 +83,28 @@ def test_report_union_shuffles_whole_lines_by_project_and_item_only(spark, sf_sm
     assert keys_of_whole_items(text) == {"project_id", "_item"}
 
 
+def shuffles_of_whole_items_by_id(df) -> list[int]:
+    """The partition numbers of the shuffles by item that ran for ``df`` on rows with more than ids."""
+    df.collect()
+    text = plan_text(df)
+    ran = set(re.findall(r"\bExchange \((\d+)\)", text.split("Initial Plan")[0]))
+    blocks = [b for b in text.split("\n\n") if "raw_cost_rate" in b and (m := re.match(r"\s*\((\d+)\) Exchange", b)) and m.group(1) in ran]
+    return [int(n) for b in blocks for n in re.findall(r"hashpartitioning\(_item#\w+, (\d+)\)", b)]
+
+
+def test_report_shuffles_whole_items_by_id_once(spark, sf_small):
+    assert len(shuffles_of_whole_items_by_id(plans(spark, sf_small)["report"])) == 1
+
+
+def test_report_gives_a_task_a_bounded_number_of_items(spark, odd_dir, monkeypatch):
+    few = plans(spark, odd_dir)["report"].collect()
+    monkeypatch.setattr(RP, "ITEMS_PER_TASK", 500)
+    report = plans(spark, odd_dir)["report"]
+    n_items = tables(spark, odd_dir).expenditure_items.count()
+    assert set(shuffles_of_whole_items_by_id(report)) == {-(-n_items // 500)} and n_items > 8 * 500
+    assert sorted(map(str, report.collect())) == sorted(map(str, few))
+
+
 def window_partition_keys(text: str) -> list[str]:
     """The partition-key list of every Window node in a formatted plan."""
     found = []
