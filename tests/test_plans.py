@@ -96,6 +96,13 @@ def test_report_shuffles_whole_items_by_id_once(spark, sf_small):
     assert len(shuffles_of_whole_items_by_id(plans(spark, sf_small)["report"])) == 1
 
 
+def test_report_union_shuffles_whole_lines_by_id_twice(spark, sf_small):
+    """Once for the lines and once for their keys: Spark does not share a shuffle of unnested rows."""
+    t, rng = tables(spark, sf_small), RP.ReportRange(FIRST_DAY, LAST_DAY)
+    direct, child = (lines(t, ProjectFilters(), rng) for lines in (RP.report_direct_lines, RP.report_child_lines))
+    assert len(shuffles_of_whole_items_by_id(RP.report_union(direct, child, t, RunContext()))) == 2
+
+
 def test_report_gives_a_task_a_bounded_number_of_items(spark, odd_dir, monkeypatch):
     few = plans(spark, odd_dir)["report"].collect()
     monkeypatch.setattr(RP, "ITEMS_PER_TASK", 500)
