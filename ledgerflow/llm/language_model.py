@@ -3,7 +3,7 @@
 A word's context is the word before it. Texts are cut into chunks of a million words. A chunk sends each
 distinct pair of word and context once, to the task of the word's hash range;
 the model is counted, sampled and asked there, and the answers go back to the
-chunk. What a context has in all ranges together is added up in the task of the
+chunk. Nothing is stored before pairs of all chunks are merged. What a context has in all ranges together is added up in the task of the
 context's own hash range and sent back after each sweep. So the words of the corpus are shared out over the tasks, and what is
 sent grows with distinct words, not with all.
 """
@@ -29,21 +29,34 @@ SWEEPS, KEPT = 3, 2  # Gibbs sweeps, and how many of the last ones predictions a
 END = np.uint64(0x5DEECE66D5DEECC0)  # stands for the end of a text
 FOLDS, HELD_OUT = 7, 2
 
-CHUNKS = "chunk long, range int, keys binary, contexts binary, counts binary, doc_id array<long>, held_out array<boolean>, size array<long>, words binary"
+# A context goes by the first 48 bits of its word's hash: of a hundred million words, some twenty pairs share them.
+CONTEXT = ~np.uint64(0xFFFF)
+
+# The words of a chunk's texts travel among the ranges, as a range of their own below 0.
+TEXTS = "chunk long, doc_id array<long>, held_out array<boolean>, size array<long>, words binary"
+CHUNKS = f"range long, keys binary, contexts binary, counts binary, {TEXTS}"
+MERGED = f"range long, keys binary, context binary, contexts binary, counts binary, chunks array<long>, places array<binary>, {TEXTS}"
 
 
 def by_place(values: np.ndarray) -> bytes:
-    """All first bytes of the values, then all second ones and so on: Spark's compression then finds the zeros of high bytes."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The values' size in bytes, then all their first bytes, all second ones and so on, compressed: that finds the zeros of high bytes."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(places).to_bytes(8, "little") + pa.compress(places, codec="zstd", asbytes=True)
+
+
+def size_in_bytes(data: bytes) -> int:
+    """How many bytes the values that ``by_place`` wrote take."""
+    return int.from_bytes(data[:8], "little")
 
 
 def from_places(data: bytes, kind: type) -> np.ndarray:
     """The values that ``by_place`` wrote."""
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    places = pa.decompress(data[8:], size_in_bytes(data), codec="zstd", asbytes=True)
+    return np.frombuffer(places, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def steps(ascending: np.ndarray) -> bytes:
-    """Ascending unsigned values as their differences, by place."""
+    """Unsigned values, ascending at least in parts, as their differences, by place."""
     return by_place(np.diff(ascending, prepend=ascending.dtype.type(0)))
 
 
@@ -74,23 +87,23 @@ def _chunks(ranges: int):
 
     def flush(chunk: int, texts: list[tuple]) -> pa.RecordBatch:
         doc_id, held_out, size, tokens = (np.concatenate(x) for x in zip(*texts))
-        before = np.concatenate([[END], tokens[:-1]])  # a text starts after an end
+        before = np.concatenate([[END], tokens[:-1]]) & CONTEXT  # a text starts after an end
         (keys, contexts), words = _distinct(tokens, before)
         counts = np.bincount(words, np.repeat(~held_out, size), len(keys)).astype(np.uint32)
         cuts = _cuts(keys, ranges)
         rows = [
-            {"chunk": chunk, "range": i, "keys": steps(keys[a:b]), "contexts": by_place(contexts[a:b]), "counts": by_place(counts[a:b])}
+            {"chunk": chunk, "range": i, "keys": steps(keys[a:b]), "contexts": steps(contexts[a:b]), "counts": by_place(counts[a:b])}
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
         ]
         rows.append({
-            "chunk": chunk, "doc_id": doc_id.tolist(), "held_out": held_out.tolist(), "size": size.tolist(),
+            "chunk": chunk, "range": -1 - chunk, "doc_id": doc_id.tolist(), "held_out": held_out.tolist(), "size": size.tolist(),
             "words": by_place(words.astype(np.uint32))})
         ids = pa.array([[None if i == NO_ID else i for i in r.pop("doc_id")] if "doc_id" in r else None for r in rows], pa.list_(pa.int64()))
         table = pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("chunk", pa.int64()), ("range", pa.int32()), ("keys", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary()),
+            ("range", pa.int64()), ("keys", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary()), ("chunk", pa.int64()),
             ("held_out", pa.list_(pa.bool_())), ("size", pa.list_(pa.int64())), ("words", pa.binary())]))
         return pa.RecordBatch.from_arrays([*table.columns[:5], ids, *table.columns[5:]], names=[
-            "chunk", "range", "keys", "contexts", "counts", "doc_id", "held_out", "size", "words"])
+            "range", "keys", "contexts", "counts", "chunk", "doc_id", "held_out", "size", "words"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held, total = TaskContext.get().partitionId() << 32, [], 0
@@ -114,24 +127,30 @@ NO_ID = -(1 << 63)  # marks a null doc_id inside a chunk
 
 
 def _merge_range(table: pa.Table) -> pa.Table:
-    """All chunks' keys of one range as one list with summed counts, and each chunk's places in it."""
+    """All chunks' keys of one range as one list with summed counts, and each chunk's places in it; a chunk's texts as they are."""
+    kinds = pa.schema([
+        *((x, pa.binary()) for x in ("keys", "context", "contexts", "counts")), ("chunks", pa.list_(pa.int64())), ("places", pa.list_(pa.binary()))])
+    texts = table.select(["chunk", "doc_id", "held_out", "size", "words"])
+    if table.column("range")[0].as_py() < 0:
+        own = [pa.nulls(len(table), kind) for kind in kinds.types]
+        return pa.table([table.column("range"), *own, *texts.columns], names=["range", *kinds.names, *texts.column_names])
     chunks, keys = table.column("chunk").to_pylist(), [from_steps(x, np.uint64) for x in table.column("keys").to_pylist()]
     counts = np.concatenate([from_places(x, np.uint32) for x in table.column("counts").to_pylist()])
-    before = np.concatenate([from_places(x, np.uint64) for x in table.column("contexts").to_pylist()])
+    before = np.concatenate([from_steps(x, np.uint64) for x in table.column("contexts").to_pylist()])
     (merged, before), at = _distinct(np.concatenate(keys), before)
     contexts, context = np.unique(before, return_inverse=True)
     size = np.cumsum([0, *map(len, keys)])
-    return pa.table({
-        "range": table.column("range")[:1], "keys": pa.array([steps(merged)]), "context": pa.array([by_place(context.astype(np.uint32))]),
-        "contexts": pa.array([steps(contexts)]), "counts": pa.array([by_place(np.bincount(at, counts, len(merged)).astype(np.int64))]),
-        "chunks": pa.array([chunks], pa.list_(pa.int64())),
-        "places": pa.array([[steps(at[a:b].astype(np.uint32)) for a, b in zip(size, size[1:])]], pa.list_(pa.binary())),
-    })
+    own = [
+        steps(merged), by_place(context.astype(np.uint32)), steps(contexts), by_place(np.bincount(at, counts, len(merged)).astype(np.int64)),
+        chunks, [steps(at[a:b].astype(np.uint32)) for a, b in zip(size, size[1:])]]
+    return pa.table(
+        [table.column("range")[:1], *(pa.array([x], kind) for x, kind in zip(own, kinds.types)), *(pa.nulls(1, c.type) for c in texts.columns)],
+        names=["range", *kinds.names, *texts.column_names])
 
 
 def _words(row: dict) -> WordRange:
     return WordRange(from_steps(row["keys"], np.uint64), from_places(row["context"], np.uint32), from_places(row["counts"], np.int64),
-                     len(row["contexts"]) // 8)
+                     size_in_bytes(row["contexts"]) // 8)
 
 
 def _seated(row: dict) -> tuple[np.ndarray | None, list[np.ndarray]]:
@@ -147,13 +166,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
 
 
-SUMS = "part int, range int, contexts binary, customers binary, tables binary, sums array<double>"
+SUMS = "part int, range long, contexts binary, customers binary, tables binary, sums array<double>"
+TOTALS = "part int, range long, sweep int, customers binary, tables binary, sums array<double>"
 
 
 def _sweep(word_ranges: DataFrame, history: list[Totals], parts: int) -> tuple[Totals, DataFrame]:
     """The totals after the sweeps of ``history``, and those of each range's contexts.
 
-    One short row for each range comes to the driver; contexts are added up by Spark.
+    Spark adds up both; one row of sums, a part of its own below 0, comes to the driver.
     """
     sweep = len(history)
 
@@ -166,11 +186,20 @@ def _sweep(word_ranges: DataFrame, history: list[Totals], parts: int) -> tuple[T
             out = [
                 {"part": i, "range": row["range"], "contexts": steps(contexts[a:b]), "customers": None if sweep else by_place(customers[a:b]),
                  "tables": by_place(seated[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_pylist([*out, {"sums": words.sums(tables, parent)}], pa.schema([
-                ("part", pa.int32()), ("range", pa.int32()), ("contexts", pa.binary()), ("customers", pa.binary()),
+            yield pa.RecordBatch.from_pylist([*out, {"part": -1, "range": row["range"], "sums": words.sums(tables, parent)}], pa.schema([
+                ("part", pa.int32()), ("range", pa.int64()), ("contexts", pa.binary()), ("customers", pa.binary()),
                 ("tables", pa.binary()), ("sums", pa.list_(pa.float64()))]))
 
     def add_up(table: pa.Table) -> pa.Table:
+        def result(rows: pa.Table, customers: pa.Array, tables: pa.Array, sums: pa.Array) -> pa.Table:
+            return pa.table({
+                "part": rows.column("part"), "range": rows.column("range"), "sweep": pa.array([sweep] * len(rows), pa.int32()),
+                "customers": customers, "tables": tables, "sums": sums})
+
+        if table.column("part")[0].as_py() < 0:
+            by_range = table.sort_by("range").column("sums").to_pylist()  # in one order, so that reruns agree
+            total = pa.array([np.sum(by_range, axis=0).tolist()], pa.list_(pa.float64()))
+            return result(table.slice(0, 1), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), total)
         contexts = [from_steps(x, np.uint64) for x in table.column("contexts").to_pylist()]
         size = np.cumsum([0, *map(len, contexts)])
         _, at = np.unique(np.concatenate(contexts), return_inverse=True)
@@ -181,18 +210,15 @@ def _sweep(word_ranges: DataFrame, history: list[Totals], parts: int) -> tuple[T
             total = np.bincount(at, np.concatenate([from_places(x, np.int64) for x in table.column(name).to_pylist()])).astype(np.int64)
             return pa.array([by_place(total[at[a:b]]) for a, b in zip(size, size[1:])], pa.binary())
 
-        return pa.table({
-            "range": table.column("range"), "part": table.column("part"), "sweep": pa.array([sweep] * len(contexts), pa.int32()),
-            "customers": summed("customers"), "tables": summed("tables")})
+        return result(table, summed("customers"), summed("tables"), pa.nulls(len(table), pa.list_(pa.float64())))
 
-    found = stored(word_ranges.mapInArrow(sums, SUMS), "sums")
-    rows = [r.sums for r in found.where("sums is not null").select("sums").collect()]
-    customers, tables, parent_tables, types, ones, twos, parent_ones, parent_twos = np.sum(rows, axis=0).tolist() if rows else [0.0] * 8
+    found = stored(word_ranges.mapInArrow(sums, SUMS).groupBy("part").applyInArrow(add_up, TOTALS), "contexts")
+    total = found.where("part < 0").select("sums").first()
+    customers, tables, parent_tables, types, ones, twos, parent_ones, parent_twos = total.sums if total else [0.0] * 8
     discount = lambda one, two: min(0.95, max(0.05, one / max(1.0, one + 2 * two)))  # from how many occur once and twice
     now = Totals(customers, tables, parent_tables, types, discount(ones, twos),
                  history[-1].parent_discount if len(history) > 1 else discount(parent_ones, parent_twos))
-    return now, stored(found.where("sums is null").drop("sums").groupBy("part").applyInArrow(
-        add_up, "range int, part int, sweep int, customers binary, tables binary"), "contexts")
+    return now, found.where("part >= 0").drop("sums")
 
 
 def range_counts(documents: DataFrame) -> tuple[int, int]:
@@ -215,14 +241,11 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
     """
     ranges, parts = range_counts(documents)
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
-    chunks = stored(texts.mapInArrow(_chunks(ranges), CHUNKS), "chunks")
-    keyed = chunks.where("range is not null").select("chunk", "range", "keys", "contexts", "counts")
-    merged = stored_by(keyed.groupBy("range").applyInArrow(
-        _merge_range, "range int, keys binary, context binary, contexts binary, counts binary, chunks array<long>, places array<binary>"), "word_ranges",
-        "range", ranges)
+    merged = stored_by(texts.mapInArrow(_chunks(ranges), CHUNKS).groupBy("range").applyInArrow(_merge_range, MERGED), "word_ranges", "range", ranges)
+    words = merged.where("range >= 0")
 
     history: list[Totals] = []
-    pairs = seated = merged.drop("chunks", "places")
+    pairs = seated = words.select("range", "keys", "context", "contexts", "counts")
     totals = None
     for _ in range(sweeps + 1):
         now, found = _sweep(seated, history, parts)
@@ -241,7 +264,7 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
             for chunk, places in zip(row["chunks"], row["places"]):
                 at = from_steps(places, np.uint32)
                 yield pa.RecordBatch.from_pydict({
-                    "chunk": [chunk], "range": pa.array([row["range"]], pa.int32()),
+                    "chunk": [chunk], "range": [row["range"]],
                     "keys": [by_place(score[at])], "counts": [by_place(count[at])]})
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -260,8 +283,9 @@ def score_texts(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS) ->
             "base_score": add(base), "score": add(score.astype(np.float64)) if tokens else np.zeros(len(size)),
         })
 
-    answers = merged.join(by_range, "range").mapInArrow(answer, "chunk long, range int, keys binary, counts binary")
-    texts = chunks.where("range is null").drop("range", "keys", "contexts", "counts")
+    asked = words.select(*pairs.columns, "chunks", "places").join(by_range, "range")
+    answers = asked.mapInArrow(answer, "chunk long, range long, keys binary, counts binary")
+    texts = merged.where("range < 0").select("chunk", "doc_id", "held_out", "size", "words")
     return answers.unionByName(texts, allowMissingColumns=True).groupBy("chunk").applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

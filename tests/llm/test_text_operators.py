@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,7 @@ from ledgerflow.llm import (
     chat_format, decontamination, fingerprints, language, language_model, mixing, near_duplicates, packed_integers,
     personal_data, repeated_passages, token_store)
 from ledgerflow.llm.chat_template import TemplateError, compile_template, fold_body, parse
+from ledgerflow.llm.common import stored
 from ledgerflow.llm.compact_windows import _FACTORS, compact_windows
 from tests.test_plans import plan_text
 
@@ -297,6 +299,25 @@ def test_scores(documents, rows):
     assert 0 > sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    files = lambda: set(re.findall(r"shuffle_\d+", spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")))
+    before = files()
+    found = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.monotonic() + 1
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before and found.count() == 1000
+
+
+def test_values_come_back_from_their_places():
+    rng = np.random.default_rng(1)
+    in_parts = np.concatenate([np.sort(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (5, 0, 900)]) & language_model.CONTEXT
+    for values in (in_parts, in_parts[:0]):
+        coded = language_model.steps(values)
+        assert language_model.size_in_bytes(coded) == values.nbytes
+        assert (language_model.from_steps(coded, np.uint64) == values).all()
+
+
 def test_words_of_more_text_are_shared_over_more_ranges(documents, rows, monkeypatch):
     few = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") % 5 == 0).collect()}
     size = sum(len((t or "").encode()) for _, t, *_ in rows)
