@@ -193,8 +193,9 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     # the partition count is set with the size of the data; a task takes several ranges, one after the other
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = _windows(texts, width, ranges).groupBy("range").applyInArrow(_links(width), LINK)
-    copies = copied_runs(texts, min_words, ranges).withColumns({"number": F.lit(COPIED), "end": F.col("end") - (SHINGLE_WORDS - 1)})
+    # each is stored, so that what was shuffled for one is deleted before the next takes its disk
+    copies = stored(copied_runs(texts, min_words, ranges), "copies").withColumns({"number": F.lit(COPIED), "end": F.col("end") - (SHINGLE_WORDS - 1)})
+    links = stored(_windows(texts, width, ranges).groupBy("range").applyInArrow(_links(width), LINK), "links")
     ordered = links.unionByName(copies).repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "start")
     spans = ordered.mapInArrow(overlaps(width, AGREEING), SPANS)
     down = lambda c, slack: F.greatest(F.lit(0), F.floor((F.col(c) - slack) / ROUND) * ROUND).cast("int")
@@ -203,10 +204,14 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
         "doc_id", "source_id", down("start", 0).alias("start"), up("end", 0).alias("end"),
         down("source_start", ROUND).alias("source_start"), up("source_end", ROUND).alias("source_end")).distinct(), "candidates")
 
-    own = candidates.select("doc_id", "start", "end")
-    other = candidates.select(F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), F.col("source_end").alias("end"))
+    # whether a passage is compared as a copy, as a source or as both: only those are sent to either side
+    own = candidates.select("doc_id", "start", "end", F.lit(True).alias("copy"), F.lit(False).alias("source"))
+    other = candidates.select(
+        F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), F.col("source_end").alias("end"),
+        F.lit(False).alias("copy"), F.lit(True).alias("source"))
+    passages = own.unionByName(other).groupBy("doc_id", "start", "end").agg(F.max("copy").alias("copy"), F.max("source").alias("source"))
     # stored, so that Spark knows its size when it plans the join with the texts
-    wanted = stored(own.unionByName(other).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "wanted")
+    wanted = stored(passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "copy", "source")).alias("spans")), "wanted")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,20 +219,23 @@ def find_repeated_passages(documents: DataFrame, min_words: int = PASSAGE_WORDS,
                 hashes, first = shingle_hashes(*word_hashes(part.column("text")), SHINGLE_WORDS)
                 short = hashes.astype(np.uint32)  # enough to compare two passages
                 rows = [
-                    (doc, s["start"], s["end"], short[a:b][s["start"] : s["end"]].tobytes())
+                    (doc, s["start"], s["end"], s["copy"], s["source"], short[a:b][s["start"] : s["end"]].tobytes())
                     for doc, spans, a, b in zip(part.column("doc_id").to_pylist(), part.column("spans").to_pylist(), first, first[1:])
                     for s in spans
                 ]
                 for at in range(0, len(rows), 1000):
-                    doc, start, end, found = zip(*rows[at : at + 1000])
+                    doc, start, end, copy, source, found = zip(*rows[at : at + 1000])
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": doc, "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()), "shingles": found})
+                        "doc_id": doc, "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()), "copy": copy, "source": source,
+                        "shingles": found})
 
-    fetched = stored(texts.join(wanted, "doc_id").mapInArrow(fetch, "doc_id long, start int, end int, shingles binary"), "passages")
-    source = fetched.select(
+    fetched = stored(texts.join(wanted, "doc_id").mapInArrow(
+        fetch, "doc_id long, start int, end int, copy boolean, source boolean, shingles binary"), "passages")
+    copy = fetched.where("copy").drop("copy", "source")
+    source = fetched.where("source").select(
         F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"), F.col("end").alias("source_end"),
         F.col("shingles").alias("source_shingles"))
-    pairs = candidates.join(fetched, ["doc_id", "start", "end"]).join(source, ["source_id", "source_start", "source_end"])
+    pairs = candidates.join(copy, ["doc_id", "start", "end"]).join(source, ["source_id", "source_start", "source_end"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -239,6 +239,17 @@ def passage_places(spark, texts: list[list[str]]) -> dict[tuple[int, int], list[
     return found
 
 
+def test_passages_go_only_where_they_are_compared(spark, monkeypatch):
+    """Each step is stored by itself, and a source's passage is not sent to the side of the copies."""
+    kept = {}
+    monkeypatch.setattr(repeated_passages, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    text = sentence(random.Random(8), "aa", 80)
+    table = spark.createDataFrame([(1, text), (2, text), (3, f"b {text}")], "doc_id long, text string")
+    assert {(r.doc_id, r.source_id) for r in repeated_passages.find_repeated_passages(table).collect()} == {(2, 1), (3, 1)}
+    assert {"copies", "links"} <= set(kept)
+    assert {(r.doc_id, r.copy, r.source) for r in kept["passages"].collect()} == {(1, False, True), (2, True, False), (3, True, False)}
+
+
 def test_exact_copies_behind_fragments(spark):
     texts = []
     for i in range(30):
