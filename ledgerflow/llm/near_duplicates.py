@@ -68,6 +68,12 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return bands.T.astype(np.int64), np.concatenate(planes, axis=1)
 
 
+def further_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One bit of each of the ``MORE_MINIMA`` further minima, packed: (set, word). Few are held at a time, as short texts come by the thousand."""
+    factors = np.split(_MORE_FACTORS, MORE_MINIMA // MINIMA)
+    return np.concatenate([_plane(mix(_minima(hashes, first, some)), 0) for some in factors], axis=1)
+
+
 def _sketched(documents: DataFrame, words: int) -> DataFrame:
     """Per document: doc_id, n_shingles, set_key (equal for equal sets), and the signature of a non-empty set."""
 
@@ -110,7 +116,7 @@ def _more_bits(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                bits = _plane(mix(_minima(*shingle_sets(part.column("text"), words), _MORE_FACTORS)), 0)
+                bits = further_bits(*shingle_sets(part.column("text"), words))
                 starts = pa.array(np.arange(len(bits) + 1) * bits.shape[1], pa.int32())
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(starts, pa.array(bits.ravel()))], ["id", "more"])
 
@@ -210,7 +216,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     apart = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rest = stored(named.join(apart.select("key"), "key", "left_semi"), "unconnected")
     ids = stored(rest.select("id").distinct(), "unconnected_ids")  # so that the join with the texts is planned with their size
-    rest = rest.join(classes, "id").join(stored(_more_bits(documents, ids, words), "more_bits"), "id")
+    # one row for each document, not one for each band, meets its further minima
+    rest = rest.join(stored(_more_bits(documents, ids, words).join(classes, "id"), "more_bits"), "id")
     pairs = stored(_unconnected_pairs(rest, percent), "pairs")
     if not pairs.isEmpty():
         # One link between two groups saves all their other pairs.

@@ -11,6 +11,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -296,6 +297,17 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_further_minima_of_many_short_texts_take_little_memory():
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, 30_000, dtype=np.uint64)
+    first = np.arange(0, 30_001, 10)
+    tracemalloc.start()
+    bits = near_duplicates.further_bits(hashes, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bits.shape == (3000, near_duplicates.MORE_MINIMA // 64) and peak < 40 << 20  # all minima at once are 94 MB, and are mixed in copies
+    assert (bits[7] == near_duplicates.further_bits(hashes[70:80], np.array([0, 10]))[0]).all()
+
+
 def test_scores(documents, rows):
     found = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") % 5 == 0).collect()}
     count = Counter(w for i, t, *_ in rows if i % 5 for w in [*words(t), None])
