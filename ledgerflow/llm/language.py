@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerflow.llm.byte_gru import ByteGRU
-from ledgerflow.llm.common import in_fold, read_table
+from ledgerflow.llm.common import in_fold, limit_batches, read_table
 from ledgerflow.llm.words import text_bytes, text_slices
 
 UNKNOWN = "und"
@@ -120,6 +120,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     [*part.columns, languages.take(pa.array(scores.argmax(axis=1))), pa.array(scores.max(axis=1))],
                     names=[*part.schema.names, "lang_pred", "score"])
 
+    limit_batches(documents.sparkSession)
     labelled = kept.mapInArrow(label, schema)
     return labelled.withColumns({
         "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(F.lit(UNKNOWN)),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import ROW_KEY, read_table, stored, with_row_key
+from ledgerflow.llm.common import ROW_KEY, limit_batches, read_table, stored, with_row_key
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
@@ -190,6 +190,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     a large group the many pairs just below the limit are told apart without
     their full sets.
     """
+    limit_batches(documents.sparkSession)
     sketches = stored(_sketched(documents, words), "sketches")
     filled = sketches.where("n_shingles > 0")
     members = stored(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "members")

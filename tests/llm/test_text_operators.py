@@ -15,6 +15,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,8 +24,9 @@ import corpus_pipeline
 from ledgerflow.llm import (
     chat_format, decontamination, fingerprints, language, language_model, mixing, near_duplicates, packed_integers,
     personal_data, repeated_passages, token_store)
+from ledgerflow.llm.byte_gru import ByteGRU
 from ledgerflow.llm.chat_template import TemplateError, compile_template, fold_body, parse
-from ledgerflow.llm.common import stored
+from ledgerflow.llm.common import BATCH_BYTES, BATCH_LIMIT, stored
 from ledgerflow.llm.compact_windows import _FACTORS, compact_windows
 from tests.test_plans import plan_text
 
@@ -478,3 +480,21 @@ def test_pipeline_runs_on_odd_documents(spark, sf_small, documents):
         docs = stage(spark, docs, sf_small)
         assert docs.columns == documents.columns, name
     assert stage(spark, documents.limit(0), sf_small).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    before = spark.conf.get(BATCH_LIMIT, None)
+    spark.conf.unset(BATCH_LIMIT)
+    documents = spark.range(0, 100, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 20000)").alias("text"))
+    try:
+        language.predict_language(documents, language.LanguageModel(["de", "en"], ByteGRU(2, 12)))
+        assert documents.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < BATCH_BYTES + 200_000
+        spark.conf.set(BATCH_LIMIT, "5000000")
+        language.predict_language(documents, language.LanguageModel(["de", "en"], ByteGRU(2, 12)))
+        assert spark.conf.get(BATCH_LIMIT) == "5000000"  # the session's own limit stays
+    finally:
+        spark.conf.unset(BATCH_LIMIT) if before is None else spark.conf.set(BATCH_LIMIT, before)
