@@ -53,7 +53,8 @@ def report_union(spark: SparkSession, data_dir: str, date_from: dt.date | None =
     """Distinct union of enriched direct and child lines (three of its 28 columns shown)."""
     t = tables(spark, data_dir)
     f, r = _scope(project_number, project_type, unit, date_from, date_to)
-    union = RP.report_union(RP.report_direct_lines(t, f, r), RP.report_child_lines(t, f, r), t, context(**ctx))
+    direct, child = (lines(t, f, r, nested=True) for lines in (RP.report_direct_lines, RP.report_child_lines))
+    union = RP.report_union(direct, child, t, context(**ctx))
     return union.select("expenditure_item_id", "project_number", "cost_amount")
 
 

@@ -88,9 +88,21 @@ def child_projects(tables: Tables, filters: ProjectFilters, rng: ReportRange) ->
     return children.join(with_items, "parent_project_number", "left_semi").select("project_id")
 
 
-def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange) -> DataFrame:
-    """One row per cost line of the in-range items of ``project_ids``, re-delivered items once."""
-    return _cost_lines(unique_items(_items_of(tables, project_ids, rng)))
+def _lines(tables: Tables, project_ids: DataFrame, rng: ReportRange, nested: bool) -> DataFrame:
+    """One row per cost line of the in-range items of ``project_ids``, re-delivered items once.
+
+    With ``nested``, one row per delivery of an item with its lines in an
+    array: nothing is shuffled to find re-delivered items, which the report
+    removes anyway.
+    """
+    items = _items_of(tables, project_ids, rng)
+    return _with_report_lines(items) if nested else _cost_lines(unique_items(items))
+
+
+def _with_report_lines(items: DataFrame) -> DataFrame:
+    """Items that have cost lines, with the columns of these that the report needs."""
+    needed = F.transform("cost_lines", lambda line: F.struct(*[line[c].alias(c) for c in COST_LINE_COLUMNS]))
+    return items.where(F.size("cost_lines") > 0).withColumn("cost_lines", needed)
 
 
 def _items_of(tables: Tables, project_ids: DataFrame, rng: ReportRange) -> DataFrame:
@@ -101,14 +113,14 @@ def _cost_lines(items: DataFrame) -> DataFrame:
     return items.select(*[c for c in items.columns if c != "cost_lines"], F.inline("cost_lines"))
 
 
-def report_direct_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
-    """Cost lines of the selected projects' items in range, before enrichment."""
-    return _lines(tables, selected_projects(tables, filters).select("project_id"), rng)
+def report_direct_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange, nested: bool = False) -> DataFrame:
+    """Cost lines of the selected projects' items in range, before enrichment; ``nested`` leaves them in their items."""
+    return _lines(tables, selected_projects(tables, filters).select("project_id"), rng, nested)
 
 
-def report_child_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
-    """Cost lines of child projects' items in range, before enrichment."""
-    return _lines(tables, child_projects(tables, filters, rng), rng)
+def report_child_lines(tables: Tables, filters: ProjectFilters, rng: ReportRange, nested: bool = False) -> DataFrame:
+    """Cost lines of child projects' items in range, before enrichment; ``nested`` leaves them in their items."""
+    return _lines(tables, child_projects(tables, filters, rng), rng, nested)
 
 
 def enrich_lines(lines: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
@@ -212,9 +224,7 @@ def report_names(tables: Tables, ctx: RunContext) -> DataFrame:
 def expenditure_report(tables: Tables, ctx: RunContext, filters: ProjectFilters, rng: ReportRange) -> DataFrame:
     """The 28-column report, rows equal in all columns once, which also removes re-delivered items."""
     scope = selected_projects(tables, filters).select("project_id").union(child_projects(tables, filters, rng)).distinct()
-    needed = F.transform("cost_lines", lambda line: F.struct(*[line[c].alias(c) for c in COST_LINE_COLUMNS]))
-    items = _items_of(tables, scope, rng).where(F.size("cost_lines") > 0).withColumn("cost_lines", needed)
-    return _report_rows(items, tables, ctx)
+    return _report_rows(_with_report_lines(_items_of(tables, scope, rng)), tables, ctx)
 
 
 def report_totals(report: DataFrame) -> DataFrame:
@@ -231,8 +241,12 @@ def report_totals(report: DataFrame) -> DataFrame:
 
 
 def report_union(direct: DataFrame, child: DataFrame, tables: Tables, ctx: RunContext) -> DataFrame:
-    """Distinct union of enriched direct and child lines over the 28 output columns."""
-    return enrich_lines(direct.unionByName(child), tables, ctx)
+    """Distinct union of enriched direct and child lines over the 28 output columns.
+
+    Both may be nested in their items, which are then shuffled once instead of every line with a copy of its item.
+    """
+    lines = direct.unionByName(child)
+    return _report_rows(lines, tables, ctx) if "cost_lines" in lines.columns else enrich_lines(lines, tables, ctx)
 
 
 def _xml_text(c):

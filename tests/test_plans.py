@@ -10,6 +10,7 @@ import re
 import pytest
 
 from ledgerflow.context import RunContext
+from ledgerflow.jobs import report
 from ledgerflow.jobs.common import tables
 from ledgerflow.jobs.items import FIRST_DAY, LAST_DAY
 from ledgerflow.operators import accounts as A
@@ -103,6 +104,17 @@ def test_report_union_shuffles_whole_lines_by_id_twice(spark, sf_small):
     assert len(shuffles_of_whole_items_by_id(RP.report_union(direct, child, t, RunContext()))) == 2
 
 
+def test_report_union_shuffles_whole_items_once(spark, sf_small):
+    """Not before their lines are enriched, to find re-delivered items, nor once for each line."""
+    found = report.report_union(spark, sf_small)
+    assert len(shuffles_of_whole_items_by_id(found)) == 1
+    t, rng = tables(spark, sf_small), RP.ReportRange(FIRST_DAY, LAST_DAY)
+    direct, child = (lines(t, ProjectFilters(), rng) for lines in (RP.report_direct_lines, RP.report_child_lines))
+    unnested = RP.report_union(direct, child, t, RunContext()).select(*found.columns)
+    assert "hashpartitioning(expenditure_item_id" not in plan_text(found) and "hashpartitioning(expenditure_item_id" in plan_text(unnested)
+    assert sorted(map(str, found.collect())) == sorted(map(str, unnested.collect()))
+
+
 def test_report_gives_a_task_a_bounded_number_of_items(spark, odd_dir, monkeypatch):
     few = plans(spark, odd_dir)["report"].collect()
     monkeypatch.setattr(RP, "ITEMS_PER_TASK", 500)
